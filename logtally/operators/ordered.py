@@ -142,10 +142,11 @@ def rolling(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     dedup: bool = True,
 ) -> DataFrame:
-    """Add the columns of ``aggs(frame)``, where frame is each row and the ``n - 1`` rows before it.
+    """Add the columns of ``aggs(w)`` computed over frames reaching at most ``n - 1`` rows back.
 
-    Rows are ordered by ``order`` within each key of ``by`` (the whole log when
-    ``by`` is empty). With ``dedup``, rows repeating (key, order) count once.
+    ``w`` is the window ordered by ``order`` within each key of ``by`` (the
+    whole log when ``by`` is empty); ``aggs`` builds its frames from it, such
+    as ``w.rowsBetween(-(n - 1), 0)`` for the row and the ``n - 1`` before it. With ``dedup``, rows repeating (key, order) count once.
     The full rows are shuffled once, on (key, bucket); rows at position ``n``
     or later of their bucket are final after that one window. The first
     ``n - 1`` rows of each bucket are recomputed in a small second window
@@ -157,8 +158,7 @@ def rolling(
     a = assign_buckets(df, order, by, rows_per_bucket)
     b = _partitioned(a, order, by, dedup)
     w = Window.partitionBy(*part).orderBy(order)
-    frame = w.rowsBetween(-(n - 1), 0)
-    main = b.select(*cols, BUCKET, F.row_number().over(w).alias("_pos"), *[e.alias(k) for k, e in aggs(frame).items()])
+    main = b.select(*cols, BUCKET, F.row_number().over(w).alias("_pos"), *[e.alias(k) for k, e in aggs(w).items()])
     if n <= 1:
         return main.drop("_pos", BUCKET)
     done = main.where(F.col("_pos") >= n).drop("_pos", BUCKET)
@@ -166,7 +166,7 @@ def rolling(
     cand = _edge_rows(a, order, by, n - 1, cols, False, dedup)
     halo = _halo(cand, order, by, n - 1, cols).withColumn("_halo", F.lit(True))
     small = heads.unionByName(halo)
-    fixed = small.select(*cols, "_halo", *[e.alias(k) for k, e in aggs(frame).items()]).where(~F.col("_halo")).drop("_halo")
+    fixed = small.select(*cols, "_halo", *[e.alias(k) for k, e in aggs(w).items()]).where(~F.col("_halo")).drop("_halo")
     return done.unionByName(fixed)
 
 
@@ -181,8 +181,9 @@ def previous(
 ) -> DataFrame:
     """Add ``prev_<v>`` for each value column: its value on the previous row of the same key (lag 1)."""
 
-    def lag1(frame: WindowSpec) -> dict[str, Column]:
+    def lag1(w: WindowSpec) -> dict[str, Column]:
         # first() over a two-row frame is the previous row's value, or this row's on a key's first row.
+        frame = w.rowsBetween(-1, 0)
         out = {f"{prefix}{v}": F.first(F.col(v)).over(frame) for v in values}
         out["_frame_rows"] = F.count(F.lit(1)).over(frame)
         return out

@@ -19,7 +19,7 @@ def rolling_mean(readings: DataFrame, n: int = 10, by: Sequence[str] = (), rows_
     """Mean of each reading's frame: the reading and the ``n - 1`` before it (of all senders, or per ``by``)."""
 
     def aggs(w):
-        return {"mean": F.avg(F.nullif(F.col("reading"), F.lit(0))).over(w)}
+        return {"mean": F.avg(F.nullif(F.col("reading"), F.lit(0))).over(w.rowsBetween(-(n - 1), 0))}
 
     out = ordered.rolling(readings.select("seq", "sender", "reading"), "seq", n, aggs, by=by, rows_per_bucket=rows_per_bucket)
     return out.select("seq", "sender", "reading", F.col("mean").cast("double").alias("mean"))

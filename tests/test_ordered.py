@@ -27,7 +27,7 @@ def test_rolling_matches_brute_force(spark, seed, rpb, by):
     sdf, pdf = _log(spark, seed)
     n = 4
     got = ordered.rolling(
-        sdf, "seq", n, lambda w: {"s": F.sum("v").over(w), "c": F.count(F.lit(1)).over(w)}, by=by, rows_per_bucket=rpb
+        sdf, "seq", n, lambda w: {"s": F.sum("v").over(w.rowsBetween(-(n - 1), 0)), "c": F.count(F.lit(1)).over(w.rowsBetween(-(n - 1), 0))}, by=by, rows_per_bucket=rpb
     )
     got = {r["seq"]: (r["s"], r["c"]) for r in got.collect()}
     pdf = pdf.drop_duplicates(["seq"]).sort_values("seq")
