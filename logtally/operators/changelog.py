@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators import ordered
-from logtally.session import ensure_checkpoint_dir
 
 LOG_COLUMNS = ["seq", "key", "value", "partition", "offset", "ts"]
 
@@ -100,9 +99,7 @@ def running_mean_of_latest(log: DataFrame, rows_per_bucket: int = ordered.ROWS_P
     the global running sums read them from storage instead of recomputing
     the per-key pass.
     """
-    deltas = latest_deltas(log, rows_per_bucket)
-    ensure_checkpoint_dir(log.sparkSession)
-    deltas = deltas.checkpoint(eager=True)
+    deltas = ordered.materialize(latest_deltas(log, rows_per_bucket))
     sums = ordered.running_sums(
         deltas, "seq", {"S": F.col("ds"), "N": F.col("dn")}, rows_per_bucket=rows_per_bucket, dedup=False
     )

@@ -71,7 +71,7 @@ def roster_as_of(intents: DataFrame, chunk: int = ROSTER_CHUNK, rows_per_bucket:
     rather than one per question and name. K comes from a running count
     over registrations and questions in seq order.
     """
-    registry = registered_names(intents).select("name", "first_seq")
+    registry = ordered.materialize(registered_names(intents).select("name", "first_seq"))
     ranked = ordered.running_sums(registry, "first_seq", {"rank": F.lit(1)}, rows_per_bucket=rows_per_bucket)
     slices = (
         ranked.groupBy(F.call_function("div", F.col("rank") - 1, F.lit(chunk).cast("long")).alias("slice"))
@@ -104,8 +104,8 @@ def stats_as_of(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per
     takes those of the latest value row before it, carried forward per
     (city, metric) in seq order.
     """
-    values = wx.metric_values(metrics_df).withColumn("_city", F.lower("city"))
-    stats = wx.recent_stats(values, n, rows_per_bucket).select(
+    values = ordered.materialize(wx.metric_values(metrics_df).withColumn("_city", F.lower("city")))
+    stats = ordered.materialize(wx.recent_stats(values, n, rows_per_bucket)).select(
         "seq", "_city", "metric", F.struct("mean", "lo", "hi").alias("s"), F.lit(None).cast("long").alias("chat_id"), F.lit(None).cast("string").alias("city")
     )
     q = intents.where(F.col("intent").isin("temperature", "humidity"))
@@ -141,29 +141,24 @@ def answer_log(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per_
 
     The answers of each kind come from their own distributed job and are
     brought together with a union; replies are rendered with column functions.
+    The chat intents feed four branches, so they are materialized once.
     """
+    intents = ordered.materialize(intents)
     stats = stats_as_of(intents, metrics_df, n, rows_per_bucket)
-    temp = stats.where(F.col("intent") == "temperature").select(
-        "seq",
-        "chat_id",
-        "intent",
-        F.when(
-            F.col("mean_temperature").isNull(), F.concat(F.lit("I have no temperature data for "), F.col("city"), F.lit(" yet."))
-        )
-        .otherwise(F.concat(F.lit("The average temperature in "), F.col("city"), F.lit(" is "), text.format_number(F.col("mean_temperature")), F.lit(".")))
-        .alias("reply"),
+    is_t = F.col("intent") == "temperature"
+    no_data = F.concat(F.lit("I have no "), F.col("intent"), F.lit(" data for "), F.col("city"), F.lit(" yet."))
+    temp_text = F.concat(F.lit("The average temperature in "), F.col("city"), F.lit(" is "), text.format_number(F.col("mean_temperature")), F.lit("."))
+    hum_text = F.concat(
+        F.lit("In "), F.col("city"), F.lit(" the maximum humidity is "), text.format_number(F.col("max_humidity")),
+        F.lit(" and the minimum is "), text.format_number(F.col("min_humidity")), F.lit("."),
     )
-    hum = stats.where(F.col("intent") == "humidity").select(
+    weather = stats.select(
         "seq",
         "chat_id",
         "intent",
-        F.when(F.col("max_humidity").isNull(), F.concat(F.lit("I have no humidity data for "), F.col("city"), F.lit(" yet.")))
-        .otherwise(
-            F.concat(
-                F.lit("In "), F.col("city"), F.lit(" the maximum humidity is "), text.format_number(F.col("max_humidity")),
-                F.lit(" and the minimum is "), text.format_number(F.col("min_humidity")), F.lit("."),
-            )
-        )
+        F.when(is_t & F.col("mean_temperature").isNotNull(), temp_text)
+        .when(~is_t & F.col("max_humidity").isNotNull(), hum_text)
+        .otherwise(no_data)
         .alias("reply"),
     )
     roster = roster_as_of(intents, rows_per_bucket=rows_per_bucket).select(
@@ -185,4 +180,4 @@ def answer_log(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per_
     fixed = intents.where(F.col("intent").isin("help", "unknown")).select(
         "seq", "chat_id", "intent", F.when(F.col("intent") == "help", F.lit(HELP_TEXT)).otherwise(F.lit(UNKNOWN_TEXT)).alias("reply")
     )
-    return temp.unionByName(hum).unionByName(roster).unionByName(member).unionByName(fixed)
+    return weather.unionByName(roster).unionByName(member).unionByName(fixed)

@@ -28,12 +28,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logtally.session import ensure_checkpoint_dir
+
 # Target number of rows of one key sorted in one task.
 ROWS_PER_BUCKET = 1_000_000
 
 BUCKET = "_bucket"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a checkpoint in the shared checkpoint folder.
+
+    Used where one ordered scan feeds another: each scan reads its input
+    several times (bounds, buckets, halos), and without this every read would
+    recompute the whole upstream plan. A lost executor re-reads the files
+    instead of recomputing that plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_bucket``: consecutive ranges of ``order`` holding about ``rows_per_bucket`` rows per key.
 

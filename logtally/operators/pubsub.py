@@ -36,7 +36,7 @@ def release_times(pubs: DataFrame, controls: DataFrame, rows_per_bucket: int = o
     p = pubs.dropDuplicates(["seq"]).select("seq", "topic", "value", F.lit(None).cast("boolean").alias("is_on"), F.lit(True).alias("_pub"))
     c = controls.select("seq", F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("value"), "is_on", F.lit(False).alias("_pub"))
     log = p.unionByName(c)
-    gate = ordered.carry(log, "seq", F.col("is_on"), "_gate", inclusive=False, rows_per_bucket=rows_per_bucket)
+    gate = ordered.materialize(ordered.carry(log, "seq", F.col("is_on"), "_gate", inclusive=False, rows_per_bucket=rows_per_bucket))
     off = F.when(~F.col("_pub") & ~F.col("is_on"), F.col("seq"))
     nxt = ordered.carry(gate, "seq", off, "_next_off", inclusive=False, forward=False, rows_per_bucket=rows_per_bucket)
     release = F.when(F.coalesce(F.col("_gate"), F.lit(False)), F.col("_next_off")).otherwise(F.col("seq"))
@@ -94,7 +94,7 @@ def deliveries_per_subscriber(released: DataFrame, subs: DataFrame, rows_per_buc
     """
     r = released.where(F.col("release_seq").isNotNull()).select("topic", F.col("release_seq").alias("at"), F.lit(1).alias("_rel"), F.lit(None).cast("string").alias("subscriber"))
     s = subs.select("topic", F.col("seq").alias("at"), F.lit(0).alias("_rel"), "subscriber")
-    both = r.unionByName(s)
+    both = ordered.materialize(r.unionByName(s))
     counted = ordered.running_sums(both, "at", {"_before": F.col("_rel")}, by=["topic"], inclusive=False, rows_per_bucket=rows_per_bucket)
     totals = r.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     per_sub = counted.where(F.col("_rel") == 0).join(totals, "topic", "left")
