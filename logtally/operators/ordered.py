@@ -59,11 +59,13 @@ def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_b
     by = list(by)
     if not by:
         stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if stats["n"] <= rows_per_bucket or stats["lo"] is None:
-            return df.withColumn(BUCKET, F.lit(0).cast("long"))
-        span = stats["hi"] - stats["lo"] + 1
-        width = max(1, -(-span * rows_per_bucket // stats["n"]))
-        return df.withColumn(BUCKET, F.call_function("div", F.col(order) - F.lit(stats["lo"]), F.lit(width).cast("long")))
+        lo = stats["lo"] if stats["lo"] is not None else 0
+        span = (stats["hi"] - lo + 1) if stats["hi"] is not None else 1
+        # One bucket spans everything when the log is small. The bucket stays an expression
+        # of the order column even then, so joins on it remain equi-joins.
+        width = span if stats["n"] <= rows_per_bucket else max(1, -(-span * rows_per_bucket // stats["n"]))
+        bucket = F.coalesce(F.call_function("div", F.col(order) - F.lit(lo), F.lit(width).cast("long")), F.lit(0).cast("long"))
+        return df.withColumn(BUCKET, bucket)
     heavy = (
         df.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
