@@ -63,3 +63,21 @@ def alerts_per_recipient(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("recipient").agg(
         F.count(F.lit(1)).alias("alerts"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
+
+
+def alert_episodes(readings: DataFrame, n: int = 10, threshold: float = 19, rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
+    """Runs of consecutive readings whose rolling mean is above ``threshold``.
+
+    Each reading's episode number is the count of non-alerting readings
+    before it (a running sum over the whole log in seq order), so the
+    alerting readings of one run share it. One row per run: its first and
+    last seq, the number of readings and the highest mean.
+    """
+    means = ordered.materialize(rolling_mean(readings, n, rows_per_bucket=rows_per_bucket))
+    alerting = F.coalesce(F.col("mean") > F.lit(threshold), F.lit(False))
+    flagged = means.select("seq", "mean", alerting.alias("_on"))
+    counted = ordered.running_sums(flagged, "seq", {"_episode": F.when(F.col("_on"), F.lit(0)).otherwise(F.lit(1))}, rows_per_bucket=rows_per_bucket)
+    runs = counted.where(F.col("_on")).groupBy("_episode").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("readings"), F.max("mean").alias("peak_mean")
+    )
+    return runs.select("first_seq", "last_seq", "readings", "peak_mean")

@@ -99,3 +99,20 @@ def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The exact count that the estimate approximates.
 APPROX_DISTINCT_SENDERS_SQL = "select count(distinct sender)::double as approx_senders from readings"
+
+
+def alert_episodes(spark: SparkSession, data_dir: str, n: int = 10, threshold: float = 19) -> DataFrame:
+    """Runs of consecutive alerting readings: first and last seq, length and peak mean."""
+    return sn.alert_episodes(_readings(spark, data_dir), n, threshold)
+
+
+ALERT_EPISODES_SQL = (
+    "with means as ("
+    + ROLLING_MEAN_SQL
+    + """),
+flagged as (select seq, mean, coalesce(mean > 19, false) as alerting from means),
+numbered as (select *, sum(case when alerting then 0 else 1 end) over (order by seq) as episode from flagged)
+select min(seq) as first_seq, max(seq) as last_seq, count(*) as readings, max(mean) as peak_mean
+from numbered where alerting group by episode
+"""
+)

@@ -15,6 +15,7 @@ CASES = [
     ("admitted_senders", job.admitted_senders, job.ADMITTED_SENDERS_SQL, ["sender", "first_seq", "rank"]),
     ("alert_fan_out", job.alert_fan_out, job.ALERT_FAN_OUT_SQL, ["seq", "recipient", "mean"]),
     ("alerts_per_recipient", job.alerts_per_recipient, job.ALERTS_PER_RECIPIENT_SQL, ["recipient", "alerts", "first_seq", "last_seq"]),
+    ("alert_episodes", job.alert_episodes, job.ALERT_EPISODES_SQL, ["first_seq", "last_seq", "readings", "peak_mean"]),
 ]
 
 
@@ -50,3 +51,9 @@ def test_approx_distinct_senders_within_2_percent(spark, data_root):
     got = job.approx_distinct_senders(spark, d).first()["approx_senders"]
     exact = duck_rows(d, job.APPROX_DISTINCT_SENDERS_SQL)[0][0]
     assert abs(got - exact) <= 0.02 * exact
+
+
+def test_alert_episodes_in_small_buckets(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    out = sn.alert_episodes(read_table(spark, d, "readings"), rows_per_bucket=300)
+    assert_same(out, d, job.ALERT_EPISODES_SQL)
