@@ -132,19 +132,8 @@ def stats_as_of(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per
     )
 
 
-HELP_TEXT = "Ask me for the average temperature or the humidity range of a city, tell me your name, or ask who I talked to."
-UNKNOWN_TEXT = "Sorry, I did not understand that."
-
-
-def answer_log(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
-    """A reply to every message except registrations, from the state at its arrival.
-
-    The answers of each kind come from their own distributed job and are
-    brought together with a union; replies are rendered with column functions.
-    The chat intents feed four branches, so they are materialized once.
-    """
-    intents = ordered.materialize(intents)
-    stats = stats_as_of(intents, metrics_df, n, rows_per_bucket)
+def render_weather_reply(stats: DataFrame) -> DataFrame:
+    """Reply text for weather questions from :func:`stats_as_of` rows, or a no-data reply."""
     is_t = F.col("intent") == "temperature"
     no_data = F.concat(F.lit("I have no "), F.col("intent"), F.lit(" data for "), F.col("city"), F.lit(" yet."))
     temp_text = F.concat(F.lit("The average temperature in "), F.col("city"), F.lit(" is "), text.format_number(F.col("mean_temperature")), F.lit("."))
@@ -152,31 +141,46 @@ def answer_log(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per_
         F.lit("In "), F.col("city"), F.lit(" the maximum humidity is "), text.format_number(F.col("max_humidity")),
         F.lit(" and the minimum is "), text.format_number(F.col("min_humidity")), F.lit("."),
     )
-    weather = stats.select(
-        "seq",
-        "chat_id",
-        "intent",
+    reply = (
         F.when(is_t & F.col("mean_temperature").isNotNull(), temp_text)
         .when(~is_t & F.col("max_humidity").isNotNull(), hum_text)
         .otherwise(no_data)
-        .alias("reply"),
     )
-    roster = roster_as_of(intents, rows_per_bucket=rows_per_bucket).select(
-        "seq",
-        "chat_id",
-        F.lit("roster").alias("intent"),
-        F.when(F.size("names") == 0, F.lit("I have not talked to anyone yet."))
-        .otherwise(F.concat(F.lit("I talked to "), text.join_names(F.col("names")), F.lit(".")))
-        .alias("reply"),
+    return stats.select("seq", "chat_id", "intent", reply.alias("reply"))
+
+
+def render_roster_reply(rosters: DataFrame) -> DataFrame:
+    """Reply text for roster questions: nobody, 'A', 'A and B' or 'A, B, and C'."""
+    reply = F.when(F.size("names") == 0, F.lit("I have not talked to anyone yet.")).otherwise(
+        F.concat(F.lit("I talked to "), text.join_names(F.col("names")), F.lit("."))
     )
-    member = seen_before(intents).select(
-        "seq",
-        "chat_id",
-        F.lit("membership").alias("intent"),
-        F.when(F.col("seen"), F.concat(F.lit("Yes, I talked to "), F.coalesce("name", F.lit("them")), F.lit(".")))
-        .otherwise(F.concat(F.lit("No, I never talked to "), F.coalesce("name", F.lit("them")), F.lit(".")))
-        .alias("reply"),
+    return rosters.select("seq", "chat_id", F.lit("roster").alias("intent"), reply.alias("reply"))
+
+
+def render_membership_reply(answers: DataFrame) -> DataFrame:
+    """Reply text for membership questions: yes or no, naming the person."""
+    who = F.coalesce("name", F.lit("them"))
+    reply = F.when(F.col("seen"), F.concat(F.lit("Yes, I talked to "), who, F.lit("."))).otherwise(
+        F.concat(F.lit("No, I never talked to "), who, F.lit("."))
     )
+    return answers.select("seq", "chat_id", F.lit("membership").alias("intent"), reply.alias("reply"))
+
+
+HELP_TEXT = "Ask me for the average temperature or the humidity range of a city, tell me your name, or ask who I talked to."
+UNKNOWN_TEXT = "Sorry, I did not understand that."
+
+
+def answer_log(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
+    """A reply to every message except registrations, from the state at its arrival.
+
+    The answers of each kind come from their own distributed job and are
+    brought together with a union; replies are rendered with column functions.
+    The chat intents feed four branches, so they are materialized once.
+    """
+    intents = ordered.materialize(intents)
+    weather = render_weather_reply(stats_as_of(intents, metrics_df, n, rows_per_bucket))
+    roster = render_roster_reply(roster_as_of(intents, rows_per_bucket=rows_per_bucket))
+    member = render_membership_reply(seen_before(intents))
     fixed = intents.where(F.col("intent").isin("help", "unknown")).select(
         "seq", "chat_id", "intent", F.when(F.col("intent") == "help", F.lit(HELP_TEXT)).otherwise(F.lit(UNKNOWN_TEXT)).alias("reply")
     )

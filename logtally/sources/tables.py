@@ -62,3 +62,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_telemetry(spark: SparkSession, path: str, topics: list[str] | None = None, streaming: bool = False) -> DataFrame:
+    """Landed weather messages (seq, city, payload) of the weather topics, or of the listed ``topics`` only.
+
+    Weather topics are ``/smartcity/<name>`` with no further ``/``; the city is
+    the name as written in the topic. The payload stays JSON text for
+    :func:`logtally.operators.weather.parse_telemetry`-style parsing.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream if streaming else spark.read
+    raw = reader.schema(schemas.TELEMETRY).parquet(path)
+    weather = raw.where(F.col("topic").rlike(r"^/smartcity/[^/]+$"))
+    if topics is not None:
+        weather = weather.where(F.col("topic").isin(list(topics)))
+    return weather.select("seq", F.substring_index(F.col("topic"), "/", -1).alias("city"), "payload")

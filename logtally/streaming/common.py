@@ -54,6 +54,14 @@ def run_batches(
     return query
 
 
+def start_updates(df: DataFrame, fmt: str = "console", checkpoint: str | None = None, options: dict | None = None) -> StreamingQuery:
+    """Start a streaming aggregate that emits only the groups changed in each trigger (update mode)."""
+    writer = df.writeStream.outputMode("update").format(fmt).options(**(options or {}))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     """Write one batch's rows to its own folder; a replay of the batch replaces them."""
     df.write.mode("overwrite").parquet(f"{output}/{BATCH_COL}={batch_id}")
