@@ -56,8 +56,8 @@ def read_log(spark: SparkSession, path: str, schema: StructType, streaming: bool
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a result table as Parquet."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write a result table as Parquet; by default an existing folder is an error, never replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,9 +5,11 @@ a gate) process each micro-batch with the distributed batch operators inside
 ``foreachBatch`` and keep that state as small tables, one version per batch
 id. Batch ``b`` reads version ``b - 1`` and writes version ``b`` and its own
 output folder with ``overwrite``. Spark replays an uncommitted batch with the
-same id and data after a failure or restart, so a replay rewrites exactly
-what the failed attempt wrote: outputs are emitted once and state never
-counts a batch twice.
+same id and data after a failure or restart. Every per-batch folder is
+written once: a replay that finds it committed (``_SUCCESS`` present) leaves
+it as it is, and otherwise writes it afresh, since files of an attempt that
+never committed are invisible to readers. Outputs are emitted once and state
+never counts a batch twice, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -62,9 +64,16 @@ def start_updates(df: DataFrame, fmt: str = "console", checkpoint: str | None =
     return writer.start()
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it there."""
+    if _exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one batch's rows to its own folder; a replay of the batch replaces them."""
-    df.write.mode("overwrite").parquet(f"{output}/{BATCH_COL}={batch_id}")
+    """Write one batch's rows to its own folder, once per batch id."""
+    write_once(df, f"{output}/{BATCH_COL}={batch_id}")
 
 
 def read_output(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
@@ -102,7 +111,7 @@ class VersionedState:
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store the state after batch ``batch_id`` and return it as read back."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._version(batch_id))
+        write_once(df.select(*[f.name for f in self.schema.fields]), self._version(batch_id))
         return self.spark.read.schema(self.schema).parquet(self._version(batch_id))
 
 
@@ -128,7 +137,7 @@ class AppendLog:
         return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).select(*self.schema.fieldNames())
 
     def append(self, batch_id: int, df: DataFrame) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+        write_once(df.select(*self.schema.fieldNames()), f"{self.path}/{BATCH_COL}={batch_id}")
 
 
 def high_mark(state: VersionedState, batch_id: int) -> int | None:
