@@ -141,3 +141,40 @@ def test_answer_log_stream_matches_batch(spark, src):
     got = {tuple(r) for r in sd.stream_answer_log(spark, root, out_dir=out, max_files_per_trigger=1).collect()}
     want = {tuple(r) for r in dialog.answer_log(spark, src).collect()}
     assert got == want
+
+
+def _drop_last_commit(out):
+    """Made-up crash: the batch's outputs were written but Spark never recorded its commit."""
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_alerts_replayed_batch_is_written_once(spark, src):
+    root = new_landing(src)
+    cuts = boundaries(src, ("readings",), 4)
+    out = _out()
+    land_ranges(src, root, ("readings",), cuts, range(0, 2))
+    before = sorted(map(tuple, ss.stream_alerts(spark, root, out_dir=out, max_files_per_trigger=1).collect()))
+    _drop_last_commit(out)
+    replayed = sorted(map(tuple, ss.stream_alerts(spark, root, out_dir=out, max_files_per_trigger=1).collect()))
+    assert replayed == before
+    land_ranges(src, root, ("readings",), cuts, range(2, 4))
+    got = ss.stream_alerts(spark, root, out_dir=out, max_files_per_trigger=1)
+    assert_same(got, src, sensors.ALERT_FAN_OUT_SQL, columns=["seq", "recipient", "mean"])
+
+
+def test_mean_changes_replayed_batch_is_written_once(spark, src):
+    root = new_landing(src)
+    cuts = boundaries(src, ("keyed_log",), 3)
+    out = _out()
+    land_ranges(src, root, ("keyed_log",), cuts, range(0, 2))
+    sc.stream_mean_changes(spark, root, out, max_files_per_trigger=1)
+    _drop_last_commit(out)
+    land_ranges(src, root, ("keyed_log",), cuts, range(2, 3))
+    got = sc.stream_mean_changes(spark, root, out, max_files_per_trigger=1)
+    assert_same(got, src, changelog.MEAN_CHANGES_SQL, columns=["seq", "mean"])
