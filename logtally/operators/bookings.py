@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.regions import distinct_cities, region_pairs, region_totals, with_region
@@ -75,11 +75,13 @@ def booking_counts(bookings: DataFrame, population: DataFrame, regions: DataFram
 def busiest_regions(counts: DataFrame) -> DataFrame:
     """Per window, the region or regions with the most bookings (ties all kept).
 
-    The window's maximum comes from a grouped aggregate joined back, so each
-    window is one small group and no task holds more than one window's regions.
+    The window's maximum is a window function partitioned by window start:
+    each partition holds at most one row per region, and the counts are
+    computed once instead of once per side of a self-join.
     """
-    best = counts.groupBy("window_start").agg(F.max("bookings").alias("bookings"))
-    return counts.join(best, ["window_start", "bookings"], "inner").select("window_start", "window_end", "region", "bookings")
+    best = F.max("bookings").over(Window.partitionBy("window_start"))
+    ranked = counts.select("window_start", "window_end", "region", "bookings", best.alias("_best"))
+    return ranked.where(F.col("bookings") == F.col("_best")).drop("_best")
 
 
 def _bookings_per_value(bookings: DataFrame, matched: DataFrame) -> DataFrame:

@@ -48,24 +48,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: consecutive ranges of ``order`` holding about ``rows_per_bucket`` rows per key.
+def _bucketed(df: DataFrame, order: str, by: Sequence[str], rows_per_bucket: int) -> tuple[DataFrame, bool]:
+    """``df`` with ``_bucket`` added, and whether any key (or the whole log) spans several buckets.
 
     With no key the bounds come from one small aggregate (min, max, count).
-    With keys, only keys holding more than ``rows_per_bucket`` rows are split;
-    their bounds form a table of at most ``count / rows_per_bucket`` rows,
-    which is broadcast. All other keys keep bucket 0.
+    With keys, only keys holding more than ``rows_per_bucket`` rows are
+    split. Their bounds form a table of at most ``count / rows_per_bucket``
+    rows. It is collected once (so it is not recomputed) and broadcast back
+    as a literal table. All other keys keep bucket 0.
     """
     by = list(by)
+    spark = df.sparkSession
     if not by:
         stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
         lo = stats["lo"] if stats["lo"] is not None else 0
         span = (stats["hi"] - lo + 1) if stats["hi"] is not None else 1
+        split = stats["n"] > rows_per_bucket
         # One bucket spans everything when the log is small. The bucket stays an expression
         # of the order column even then, so joins on it remain equi-joins.
-        width = span if stats["n"] <= rows_per_bucket else max(1, -(-span * rows_per_bucket // stats["n"]))
+        width = max(1, -(-span * rows_per_bucket // stats["n"])) if split else span
         bucket = F.coalesce(F.call_function("div", F.col(order) - F.lit(lo), F.lit(width).cast("long")), F.lit(0).cast("long"))
-        return df.withColumn(BUCKET, bucket)
+        return df.withColumn(BUCKET, bucket), split
     heavy = (
         df.groupBy(*by)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
@@ -78,9 +81,19 @@ def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_b
             .alias("_w"),
         )
     )
+    rows = heavy.collect()
+    if not rows:
+        zero = F.coalesce(F.col(order) - F.col(order), F.lit(0)).cast("long")
+        return df.withColumn(BUCKET, zero), False
+    split_keys = spark.createDataFrame(rows, heavy.schema)
     cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(by)]
     bucket = F.coalesce(F.call_function("div", F.col(order) - F.col("_lo"), F.col("_w")), F.lit(0)).cast("long")
-    return df.join(F.broadcast(heavy), cond, "left").select(*df.columns, bucket.alias(BUCKET))
+    return df.join(F.broadcast(split_keys), cond, "left").select(*df.columns, bucket.alias(BUCKET)), True
+
+
+def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_bucket``: consecutive ranges of ``order`` holding about ``rows_per_bucket`` rows per key."""
+    return _bucketed(df, order, by, rows_per_bucket)[0]
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -171,11 +184,12 @@ def rolling(
     by = list(by)
     cols = list(df.columns)
     part = [*by, BUCKET]
-    a = assign_buckets(df, order, by, rows_per_bucket)
+    a, split = _bucketed(df, order, by, rows_per_bucket)
     b = _partitioned(a, order, by, dedup)
     w = Window.partitionBy(*part).orderBy(order)
     main = b.select(*cols, BUCKET, F.row_number().over(w).alias("_pos"), *[e.alias(k) for k, e in aggs(w).items()])
-    if n <= 1:
+    if n <= 1 or not split:
+        # Every key sits in one bucket, so every frame is complete after the one window.
         return main.drop("_pos", BUCKET)
     done = main.where(F.col("_pos") >= n).drop("_pos", BUCKET)
     heads = _edge_rows(a, order, by, n - 1, cols, True, dedup).select(*cols, BUCKET, F.lit(False).alias("_halo"))
@@ -230,12 +244,15 @@ def carry(
     by = list(by)
     cols = list(df.columns)
     part = [*by, BUCKET]
-    a = assign_buckets(df, order, by, rows_per_bucket).withColumn("_v", value)
+    a, split = _bucketed(df, order, by, rows_per_bucket)
+    a = a.withColumn("_v", value)
     b = _partitioned(a, order, by, dedup)
     o = F.col(order) if forward else F.col(order).desc()
     w = Window.partitionBy(*part).orderBy(o)
     w = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = b.select(*cols, BUCKET, F.last("_v", ignorenulls=True).over(w).alias("_local"))
+    if not split:
+        return local.select(*cols, F.col("_local").alias(name))
     pick = F.max_by if forward else F.min_by
     # The last value of each bucket is a partial aggregate over the input before the shuffle;
     # repeated rows are identical, so they do not change it.
@@ -263,10 +280,13 @@ def running_sums(
     by = list(by)
     cols = list(df.columns)
     part = [*by, BUCKET]
-    a = assign_buckets(df, order, by, rows_per_bucket).select(*cols, BUCKET, *[c.alias(f"_d_{k}") for k, c in sums.items()])
+    a, split = _bucketed(df, order, by, rows_per_bucket)
+    a = a.select(*cols, BUCKET, *[c.alias(f"_d_{k}") for k, c in sums.items()])
     b = _partitioned(a, order, by, dedup)
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = b.select(*cols, BUCKET, *[F.coalesce(F.sum(f"_d_{k}").over(w), F.lit(0)).alias(f"_l_{k}") for k in sums])
+    if not split:
+        return local.select(*cols, *[F.col(f"_l_{k}").alias(k) for k in sums])
     # Bucket totals are partial aggregates over the input before the shuffle (after
     # dropping repeated rows, which then shuffles only the narrow summed columns).
     src = a.select(*part, order, *[f"_d_{k}" for k in sums])

@@ -114,6 +114,29 @@ def growth_projection_by_region(spark: SparkSession, data_dir: str, threshold: i
     return gr.project_growth_by(_matched(spark, data_dir), ["region"], n_years).select("region", "year", "total_population")
 
 
+# Every matched city steps once a year; regions report the years the all-city projection reports.
+GROWTH_PROJECTION_BY_REGION_SQL = (
+    "with proj as ("
+    + GROWTH_PROJECTION_SQL
+    + "), "
+    + MATCHED_CTE.strip().removeprefix("with ")
+    + """,
+grouped as (select region, population::bigint as p, count(*) as w from matched where population is not null group by 1, 2),
+paths as (
+  with recursive steps(region, year, p, w) as (
+    select region, 0, p, w from grouped
+    union all
+    select region, year + 1, case when p > 1000 then (p * 101) // 100 else (p * 99) // 100 end, w
+    from steps where year < (select coalesce(max(year), 0) from proj)
+  )
+  select * from steps
+)
+select region, year::int as year, sum(p * w)::bigint as total_population
+from paths where year in (select year from proj) group by region, year
+"""
+)
+
+
 def cities_without_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return rg.cities_without_region(read_table(spark, data_dir, "cities_population"), read_table(spark, data_dir, "cities_regions"))
 
@@ -131,12 +154,8 @@ def region_report_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     also starts the windowed booking counts.
     """
     out_dir = out_dir or scratch_path(spark, "region_report")
-    matched = _matched(spark, data_dir).persist()
-    try:
-        write_table(rg.region_report(matched), f"{out_dir}/region_report")
-        write_table(growth_projection(spark, data_dir, threshold), f"{out_dir}/growth_totals")
-    finally:
-        matched.unpersist()
+    write_table(rg.region_report(_matched(spark, data_dir)), f"{out_dir}/region_report")
+    write_table(growth_projection(spark, data_dir, threshold), f"{out_dir}/growth_totals")
     return spark.read.parquet(f"{out_dir}/region_report")
 
 

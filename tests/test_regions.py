@@ -35,6 +35,12 @@ def test_growth_projection(spark, data_root, sf):
     assert_same(job.growth_projection(spark, d), d, job.GROWTH_PROJECTION_SQL, columns=["year", "total_population"])
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_growth_projection_by_region(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
+    assert_same(job.growth_projection_by_region(spark, d), d, job.GROWTH_PROJECTION_BY_REGION_SQL, columns=["region", "year", "total_population"])
+
+
 def test_approx_booked_cities_within_5_percent(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     got = {r["region"]: r["approx_cities"] for r in job.approx_booked_cities_per_region(spark, d).collect()}
