@@ -138,9 +138,36 @@ def unknown_city_bookings(bookings: DataFrame, population: DataFrame, regions: D
     return joined.select("value", reason.alias("reason"), "bookings", "first_ts", "last_ts").where(F.col("reason").isNotNull())
 
 
+def booking_surges(bookings: DataFrame, matched: DataFrame, trailing_hours: int = 24, factor: float = 3.0) -> DataFrame:
+    """Hours in which a region's bookings exceed ``factor`` times its mean over the previous ``trailing_hours``.
+
+    Bookings are counted per (booked city, hour) before the join to regions,
+    then per (region, hour). Each region gets a spine of every hour between
+    its first and last booking, so quiet hours count as zero in the trailing
+    mean; the window per region is bounded by the log's time span, not by its
+    size. Only hours with a full trailing period are judged.
+    """
+    hour = F.call_function("div", F.unix_micros(F.col("timestamp")), F.lit(3600 * MICROS).cast("long"))
+    per_value = bookings.where(F.col("value").isNotNull()).groupBy("value", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    cities = matched.select(F.col("id").alias("value"), "region")
+    per_region = per_value.join(cities, "value").groupBy("region", "hour").agg(F.sum("n").alias("n"))
+    spans = per_region.groupBy("region").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    spine = spans.select("region", F.explode(F.sequence("lo", "hi")).alias("hour"))
+    hourly = spine.join(per_region, ["region", "hour"], "left").select("region", "hour", F.coalesce("n", F.lit(0)).alias("bookings"))
+    w = Window.partitionBy("region").orderBy("hour")
+    trailing = F.avg("bookings").over(w.rowsBetween(-trailing_hours, -1))
+    judged = F.count(F.lit(1)).over(w.rowsBetween(-trailing_hours, -1))
+    scored = hourly.select("region", "hour", "bookings", trailing.alias("trailing_mean"), judged.alias("_k"))
+    surges = scored.where((F.col("_k") == trailing_hours) & (F.col("bookings") > F.col("trailing_mean") * F.lit(factor)))
+    return surges.select(
+        "region", F.timestamp_micros(F.col("hour") * F.lit(3600 * MICROS)).alias("hour_start"), "bookings", "trailing_mean"
+    )
+
+
 __all__ = [
     "approx_booked_cities",
     "booking_counts",
+    "booking_surges",
     "busiest_regions",
     "enrich_bookings",
     "region_booking_rate",

@@ -59,14 +59,22 @@ def growth_weights(cities: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def project_growth(cities: DataFrame, threshold: int = 100_000_000, max_years: int = 1000, block: int = YEAR_BLOCK) -> DataFrame:
     """Yearly totals (year, total_population) up to the first year reaching ``threshold``.
 
     ``cities`` has one row per city with a ``population`` column. Year 0 is
     the input; if it already reaches the threshold, or there are no cities,
     the result is empty. The total can fall before it rises, so the stop is the
-    first crossing, not a search on a monotone curve. Raises if no year up to
-    ``max_years`` reaches the threshold.
+    first crossing, not a search on a monotone curve: after each block Spark
+    finds the block's first year at or above the threshold, and only that
+    number reaches the driver. Raises if no year up to ``max_years`` does.
     """
     spark = cities.sparkSession
     schema = "year int, total_population bigint"
@@ -74,13 +82,12 @@ def project_growth(cities: DataFrame, threshold: int = 100_000_000, max_years: i
     first = state.agg(F.sum(F.col("cur") * F.col("w")).alias("t"), F.count(F.lit(1)).alias("n")).first()
     if first["n"] == 0 or first["t"] >= threshold:
         return spark.createDataFrame([], schema)
-    rows: list[tuple[int, int]] = []
+    parts: list[DataFrame] = []
     for _, sums in _blocks(state, (), max_years, block):
-        # At most ``block`` rows come back per job: the yearly totals.
-        for r in sorted(sums.collect(), key=lambda r: r["year"]):
-            rows.append((r["year"], r["total_population"]))
-            if r["total_population"] >= threshold:
-                return spark.createDataFrame(rows, schema)
+        parts.append(sums)
+        hit = sums.where(F.col("total_population") >= F.lit(threshold)).agg(F.min("year").alias("y")).first()["y"]
+        if hit is not None:
+            return _union(parts).where(F.col("year") <= F.lit(hit)).select("year", "total_population")
     raise RuntimeError(f"no year up to {max_years} reaches a total of {threshold}")
 
 
@@ -90,8 +97,28 @@ def project_growth_by(cities: DataFrame, keys: Sequence[str], n_years: int, bloc
     if n_years <= 0:
         schema = ", ".join([f"{k} string" for k in keys] + ["year int", "total_population bigint"])
         return spark.createDataFrame([], schema)
-    parts = [sums for _, sums in _blocks(growth_weights(cities, keys), keys, n_years, block)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union([sums for _, sums in _blocks(growth_weights(cities, keys), keys, n_years, block)])
+
+
+def doubling_year(cities: DataFrame, keys: Sequence[str], factor: int = 2, max_years: int = 1000, block: int = YEAR_BLOCK) -> DataFrame:
+    """Per group of ``keys``: year-0 total and the first year its total reaches ``factor`` times that.
+
+    Groups run through the blocked projection together. After each block
+    Spark keeps each group's first crossing in that block, and the only
+    number brought to the driver is how many groups have crossed so far, so
+    the iteration can stop early once all have. A group that never gets
+    there within ``max_years`` has a null year.
+    """
+    state = growth_weights(cities, keys)
+    start = state.groupBy(*keys).agg(F.sum(F.col("cur") * F.col("w")).alias("start_population"))
+    targets = start.select(*keys, (F.col("start_population") * F.lit(factor)).alias("_target"))
+    n_groups = start.count()
+    hits: list[DataFrame] = []
+    for _, sums in _blocks(state, keys, max_years, block):
+        crossed = sums.join(targets, list(keys)).where(F.col("total_population") >= F.col("_target"))
+        hits.append(crossed.groupBy(*keys).agg(F.min_by(F.struct("year", "total_population"), "year").alias("_h")))
+        if _union(hits).select(*keys).distinct().count() == n_groups:
+            break
+    first = _union(hits).groupBy(*keys).agg(F.min_by("_h", "_h.year").alias("_h"))
+    out = start.join(first, list(keys), "left")
+    return out.select(*keys, "start_population", F.col("_h.year").alias("year"), F.col("_h.total_population").alias("total_population"))

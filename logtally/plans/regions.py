@@ -137,6 +137,57 @@ from paths where year in (select year from proj) group by region, year
 )
 
 
+def region_doubling_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: today's matched population and the first projected year it has doubled (null if never within 1000 years)."""
+    return gr.doubling_year(_matched(spark, data_dir), ["region"])
+
+
+REGION_DOUBLING_YEAR_SQL = (
+    MATCHED_CTE
+    + """,
+grouped as (select region, population::bigint as p, count(*) as w from matched where population is not null group by 1, 2),
+paths as (
+  with recursive steps(region, year, p, w) as (
+    select region, 0, p, w from grouped
+    union all
+    select region, year + 1, case when p > 1000 then (p * 101) // 100 else (p * 99) // 100 end, w from steps where year < 1000
+  )
+  select * from steps
+),
+totals as (select region, year, sum(p * w)::bigint as total from paths group by region, year),
+start as (select region, total as start_population from totals where year = 0),
+hits as (
+  select t.region, min(t.year) as year from totals t join start s on s.region = t.region
+  where t.year > 0 and t.total >= 2 * s.start_population group by t.region
+)
+select s.region, s.start_population, h.year::int as year, t.total as total_population
+from start s left join hits h on h.region = s.region left join totals t on t.region = h.region and t.year = h.year
+"""
+)
+
+
+def booking_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a region's bookings exceed three times its mean over the previous 24 hours."""
+    return bk.booking_surges(read_table(spark, data_dir, "bookings"), _matched(spark, data_dir))
+
+
+BOOKING_SURGES_SQL = MATCHED_CTE + """,
+per_region as (
+  select m.region, epoch_us(b.timestamp) // 3600000000 as hour, count(*) as n
+  from bookings b join matched m on b.value = m.id group by 1, 2
+),
+spans as (select region, min(hour) lo, max(hour) hi from per_region group by region),
+spine as (select region, unnest(range(lo, hi + 1)) as hour from spans),
+hourly as (select s.region, s.hour, coalesce(p.n, 0) as bookings from spine s left join per_region p on p.region = s.region and p.hour = s.hour),
+scored as (
+  select *, avg(bookings) over w as trailing_mean, count(*) over w as k
+  from hourly window w as (partition by region order by hour rows between 24 preceding and 1 preceding)
+)
+select region, make_timestamp(hour * 3600000000) as hour_start, bookings, trailing_mean
+from scored where k = 24 and bookings > trailing_mean * 3
+"""
+
+
 def cities_without_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return rg.cities_without_region(read_table(spark, data_dir, "cities_population"), read_table(spark, data_dir, "cities_regions"))
 

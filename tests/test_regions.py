@@ -19,6 +19,8 @@ CASES = [
     ("unknown_city_bookings", job.unknown_city_bookings, job.UNKNOWN_CITY_BOOKINGS_SQL, ["value", "reason", "bookings", "first_ts", "last_ts"]),
     ("city_tables_ingest", job.city_tables_ingest, job.CITY_TABLES_INGEST_SQL, ["id", "city", "population"]),
     ("region_report_job", job.region_report_job, job.REGION_REPORT_JOB_SQL, ["region", "total_population", "max_population", "n_cities"]),
+    ("booking_surges", job.booking_surges, job.BOOKING_SURGES_SQL, ["region", "hour_start", "bookings", "trailing_mean"]),
+    ("region_doubling_year", job.region_doubling_year, job.REGION_DOUBLING_YEAR_SQL, ["region", "start_population", "year", "total_population"]),
 ]
 
 
