@@ -33,6 +33,10 @@ from logtally.session import ensure_checkpoint_dir
 # Target number of rows of one key sorted in one task.
 ROWS_PER_BUCKET = 1_000_000
 
+# Most split keys whose bounds are collected and broadcast; beyond this the
+# bounds table stays distributed and is joined like any other table.
+MAX_BROADCAST_SPLITS = 100_000
+
 BUCKET = "_bucket"
 
 
@@ -54,8 +58,9 @@ def _bucketed(df: DataFrame, order: str, by: Sequence[str], rows_per_bucket: int
     With no key the bounds come from one small aggregate (min, max, count).
     With keys, only keys holding more than ``rows_per_bucket`` rows are
     split. Their bounds form a table of at most ``count / rows_per_bucket``
-    rows. It is collected once (so it is not recomputed) and broadcast back
-    as a literal table. All other keys keep bucket 0.
+    rows. Up to ``MAX_BROADCAST_SPLITS`` rows it is collected once (so it is
+    not recomputed) and broadcast back; a larger one stays distributed. All
+    other keys keep bucket 0.
     """
     by = list(by)
     spark = df.sparkSession
@@ -81,14 +86,17 @@ def _bucketed(df: DataFrame, order: str, by: Sequence[str], rows_per_bucket: int
             .alias("_w"),
         )
     )
-    rows = heavy.collect()
+    rows = heavy.limit(MAX_BROADCAST_SPLITS + 1).collect()
     if not rows:
         zero = F.coalesce(F.col(order) - F.col(order), F.lit(0)).cast("long")
         return df.withColumn(BUCKET, zero), False
-    split_keys = spark.createDataFrame(rows, heavy.schema)
+    if len(rows) <= MAX_BROADCAST_SPLITS:
+        split_keys = F.broadcast(spark.createDataFrame(rows, heavy.schema))
+    else:
+        split_keys = heavy
     cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(by)]
     bucket = F.coalesce(F.call_function("div", F.col(order) - F.col("_lo"), F.col("_w")), F.lit(0)).cast("long")
-    return df.join(F.broadcast(split_keys), cond, "left").select(*df.columns, bucket.alias(BUCKET)), True
+    return df.join(split_keys, cond, "left").select(*df.columns, bucket.alias(BUCKET)), True
 
 
 def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -101,3 +101,20 @@ def test_previous_matches_brute_force(spark):
             want[s] = prev
             prev = (None if v is None or pd.isna(v) else int(v), int(s))
     assert got == want
+
+
+def test_many_split_keys_stay_distributed(spark, monkeypatch):
+    # More split keys than may be broadcast: the bounds table is joined without a hint.
+    monkeypatch.setattr(ordered, "MAX_BROADCAST_SPLITS", 1)
+    sdf, pdf = _log(spark, 11)
+    n = 3
+    got = ordered.rolling(sdf, "seq", n, lambda w: {"s": F.sum("v").over(w.rowsBetween(-(n - 1), 0))}, by=["k"], rows_per_bucket=5)
+    got = {r["seq"]: r["s"] for r in got.collect()}
+    pdf = pdf.drop_duplicates(["seq"]).sort_values("seq")
+    want = {}
+    for _, g in pdf.groupby("k", dropna=False):
+        vals = list(g["v"])
+        for i, s in enumerate(g["seq"]):
+            nn = [x for x in vals[max(0, i - n + 1): i + 1] if x is not None and not pd.isna(x)]
+            want[s] = int(sum(nn)) if nn else None
+    assert got == want
