@@ -6,12 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The growth rule: above PIVOT inhabitants a city grows by UP_PCT percent a year, otherwise DOWN_PCT.
+PIVOT = 1000
+UP_PCT = 101
+DOWN_PCT = 99
+
+
 def int_div(numerator: Column, denominator: int) -> Column:
     """Integral division of a long column, truncated toward zero (SQL ``div``)."""
     return F.call_function("div", numerator.cast("long"), F.lit(denominator).cast("long"))
 
 
-def growth_step(population: Column | str, pivot: int = 1000, up_pct: int = 101, down_pct: int = 99) -> Column:
+def growth_step(population: Column | str, pivot: int = PIVOT, up_pct: int = UP_PCT, down_pct: int = DOWN_PCT) -> Column:
     """One year of growth: above ``pivot`` multiply by 1.01, otherwise by 0.99.
 
     The product is truncated toward zero every year (a city of exactly 1000

@@ -2,51 +2,93 @@
 
 Cities with equal populations evolve identically, so the state is one row per
 distinct (group, population) with a city count as weight; it shrinks as paths
-merge and never grows with the number of cities. Years are computed in blocks:
-each block turns every state row into an array of its next ``block`` yearly
-values with a higher-order ``aggregate``, explodes it and sums per year, so one
-Spark job covers ``block`` years instead of one. Between blocks the state is
-checkpointed to the shared checkpoint folder to keep lineage short.
+merge and never grows with the number of cities. Years are computed in blocks
+of ``block`` years per Spark job: the yearly step is sequential for a city
+but the same for all of them, so each Arrow batch of state rows is advanced
+year by year with NumPy (exact integer arithmetic, truncated toward zero)
+and emits partial yearly sums and its new state; Spark sums the partial sums
+across tasks. Between blocks the step output is checkpointed to the shared
+checkpoint folder to keep lineage short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from logtally.functions.growth import growth_step
+from logtally.functions.growth import DOWN_PCT, PIVOT, UP_PCT
 from logtally.session import ensure_checkpoint_dir
 
 YEAR_BLOCK = 64
 
 
-def _paths(state: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """Add ``path``: the next ``n`` yearly values of ``cur``."""
-    start = F.array().cast("array<bigint>")
+def _step_schema(state: DataFrame, keys: Sequence[str]) -> StructType:
+    return StructType(
+        [
+            *[state.schema[k] for k in keys],
+            StructField("_kind", StringType()),
+            StructField("year", IntegerType()),
+            StructField("total_population", LongType()),
+            StructField("cur", LongType()),
+            StructField("w", LongType()),
+        ]
+    )
+
 
-    def step(acc, _i):
-        prev = F.coalesce(F.try_element_at(acc, F.lit(-1)), F.col("cur"))
-        return F.concat(acc, F.array(growth_step(prev)))
+def _advance(keys: Sequence[str], n: int, first_year: int):
+    """A ``mapInPandas`` function that moves every state row ``n`` years on.
 
-    return state.select(*keys, "cur", "w", F.aggregate(F.sequence(F.lit(1), F.lit(n)), start, step).alias("path"))
+    Per batch it emits partial totals per (keys, year) and the state rows after
+    the last year. Products are exact 64-bit integers and the division
+    truncates toward zero, as the rule asks.
+    """
+    keys = list(keys)
+    cols = [*keys, "_kind", "year", "total_population", "cur", "w"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cur = pdf["cur"].to_numpy(dtype=np.int64)
+            w = pdf["w"].to_numpy(dtype=np.int64)
+            if keys:
+                codes, uniques = pd.MultiIndex.from_frame(pdf[keys]).factorize()
+            else:
+                codes, uniques = np.zeros(len(pdf), dtype=np.int64), None
+            n_groups = int(codes.max()) + 1
+            # Integer accumulation keeps the sums exact (no float weights).
+            totals = np.zeros((n, n_groups), dtype=np.int64)
+            for i in range(n):
+                x = cur * np.where(cur > PIVOT, UP_PCT, DOWN_PCT)
+                cur = np.sign(x) * (np.abs(x) // 100)
+                np.add.at(totals[i], codes, cur * w)
+            key_frame = pd.DataFrame(list(uniques), columns=keys) if keys else pd.DataFrame(index=range(1))
+            sums = pd.concat(
+                [key_frame.assign(_kind="sum", year=first_year + i, total_population=totals[i], cur=None, w=None) for i in range(n)],
+                ignore_index=True,
+            )
+            state = pdf[keys].assign(_kind="state", year=None, total_population=None, cur=cur, w=w)
+            yield pd.concat([sums[cols], state[cols]], ignore_index=True)
+
+    return run
 
 
 def _blocks(state: DataFrame, keys: Sequence[str], n_years: int, block: int) -> Iterator[tuple[int, DataFrame]]:
-    """Yield ``(first_year, yearly_sums)`` per block; yearly_sums has keys, year, total."""
+    """Yield ``(first_year, yearly_sums)`` per block; yearly_sums has keys, year, total_population."""
     ensure_checkpoint_dir(state.sparkSession)
+    keys = list(keys)
     year = 0
     while year < n_years:
         k = min(block, n_years - year)
-        paths = _paths(state, keys, k).checkpoint(eager=True)
-        sums = (
-            paths.select(*keys, "w", F.posexplode("path").alias("i", "v"))
-            .groupBy(*keys, (F.col("i") + F.lit(year + 1)).cast("int").alias("year"))
-            .agg(F.sum(F.col("v") * F.col("w")).alias("total_population"))
-        )
+        stepped = state.mapInPandas(_advance(keys, k, year + 1), _step_schema(state, keys)).checkpoint(eager=True)
+        sums = stepped.where(F.col("_kind") == "sum").groupBy(*keys, "year").agg(F.sum("total_population").alias("total_population"))
         yield year + 1, sums
-        state = paths.groupBy(*keys, F.element_at("path", -1).alias("cur")).agg(F.sum("w").alias("w"))
+        state = stepped.where(F.col("_kind") == "state").groupBy(*keys, "cur").agg(F.sum("w").alias("w"))
         year += k
 
 
@@ -100,7 +142,7 @@ def project_growth_by(cities: DataFrame, keys: Sequence[str], n_years: int, bloc
     return _union([sums for _, sums in _blocks(growth_weights(cities, keys), keys, n_years, block)])
 
 
-def doubling_year(cities: DataFrame, keys: Sequence[str], factor: int = 2, max_years: int = 1000, block: int = YEAR_BLOCK) -> DataFrame:
+def doubling_year(cities: DataFrame, keys: Sequence[str], factor: int = 2, max_years: int = 1000, block: int = 2 * YEAR_BLOCK) -> DataFrame:
     """Per group of ``keys``: year-0 total and the first year its total reaches ``factor`` times that.
 
     Groups run through the blocked projection together. After each block
@@ -116,7 +158,8 @@ def doubling_year(cities: DataFrame, keys: Sequence[str], factor: int = 2, max_y
     hits: list[DataFrame] = []
     for _, sums in _blocks(state, keys, max_years, block):
         crossed = sums.join(targets, list(keys)).where(F.col("total_population") >= F.col("_target"))
-        hits.append(crossed.groupBy(*keys).agg(F.min_by(F.struct("year", "total_population"), "year").alias("_h")))
+        # At most one row per group: checkpointed so later checks do not recompute earlier blocks.
+        hits.append(crossed.groupBy(*keys).agg(F.min_by(F.struct("year", "total_population"), "year").alias("_h")).checkpoint(eager=True))
         if _union(hits).select(*keys).distinct().count() == n_groups:
             break
     first = _union(hits).groupBy(*keys).agg(F.min_by("_h", "_h.year").alias("_h"))
