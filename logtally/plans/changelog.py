@@ -46,6 +46,7 @@ def keyed_log_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def filter_above(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
+    """Keyed-log records (one per seq) whose value is strictly above ``threshold``, fields unchanged."""
     return cl.filter_above(_log(spark, data_dir), threshold)
 
 
@@ -55,6 +56,7 @@ select distinct seq, key, value, partition, "offset" from keyed_log where value
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest value and seq of every non-null key, by arrival order."""
     return cl.latest_by_key(_log(spark, data_dir))
 
 
@@ -62,6 +64,7 @@ LATEST_BY_KEY_SQL = RECORDS_CTE + "select key, arg_max(value, seq) as value, max
 
 
 def mean_of_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of keys and the mean of their latest values."""
     return cl.mean_of_latest(_log(spark, data_dir))
 
 
@@ -74,6 +77,7 @@ select count(*) as n_keys, avg(value)::double as mean from latest
 
 
 def next_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume position per partition: the largest offset seen plus one, every row counted."""
     return cl.next_offsets(_log(spark, data_dir))
 
 
@@ -81,6 +85,7 @@ NEXT_OFFSETS_SQL = 'select partition, max("offset") + 1 as next_offset from keye
 
 
 def running_mean_of_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every valid record in seq order: keys seen so far and the mean of their latest values."""
     return cl.running_mean_of_latest(_log(spark, data_dir)).select("seq", "n_keys", "mean")
 
 
@@ -102,6 +107,7 @@ RUNNING_MEAN_OF_LATEST_SQL = RUNNING_MEAN_CTE + "select seq, n::bigint as n_keys
 
 
 def mean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records after which the mean of latest values differs exactly from the mean before (initially 0)."""
     return cl.mean_changes(_log(spark, data_dir))
 
 
@@ -135,6 +141,7 @@ LATEST_VALUE_MERGE_SQL = LATEST_BY_KEY_SQL
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct non-null keys (HyperLogLog++, about 1% error)."""
     return _log(spark, data_dir).agg(F.approx_count_distinct("key", 0.01).cast("double").alias("approx_keys"))
 
 
@@ -143,6 +150,7 @@ APPROX_DISTINCT_KEYS_SQL = "select count(distinct key)::double as approx_keys fr
 
 
 def keyed_log_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five data-quality counts: repeated rows, null keys, null values, offset clashes and split keys."""
     return cl.keyed_log_checks(_log(spark, data_dir))
 
 

@@ -58,6 +58,7 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_intents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chat message's intent and the city or name it mentions."""
     return _intents(spark, data_dir).select("seq", "chat_id", "intent", "city", "name")
 
 
@@ -65,6 +66,7 @@ MESSAGE_INTENTS_SQL = INTENTS_CTE + "select seq, chat_id, intent, city, name fro
 
 
 def registered_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names given to the bot with their first seq and number of registrations."""
     return dl.registered_names(_intents(spark, data_dir))
 
 
@@ -72,6 +74,7 @@ REGISTERED_NAMES_SQL = INTENTS_CTE + "select name, first_seq, n as n_registratio
 
 
 def seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per membership question: whether that name registered before it."""
     return dl.seen_before(_intents(spark, data_dir))
 
 
@@ -83,6 +86,7 @@ from intents q where q.intent = 'membership'
 
 
 def seen_before_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership answers with literal names (registration keeps punctuation, lookup drops a character)."""
     return dl.seen_before_literal(_intents(spark, data_dir))
 
 
@@ -100,6 +104,7 @@ from looked q
 
 
 def roster_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per roster question: the names registered before it, in first-registration order."""
     return dl.roster_as_of(_intents(spark, data_dir))
 
 
@@ -111,6 +116,7 @@ from intents q where q.intent = 'roster'
 
 
 def stats_as_of(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per weather question: the asked city's recent statistics as they stood at its arrival."""
     return dl.stats_as_of(_intents(spark, data_dir), _metrics(spark, data_dir), n)
 
 

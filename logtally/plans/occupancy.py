@@ -20,6 +20,7 @@ def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars on each segment after every round that touches it."""
     return oc.segment_occupancy(_moves(spark, data_dir))
 
 
@@ -34,6 +35,7 @@ select road_id, segment, round, sum(d) over (partition by road_id, segment order
 
 
 def occupancy_totals(spark: SparkSession, data_dir: str, every: int = 10) -> DataFrame:
+    """Cars on each road every ``every`` rounds up to round 1000, quiet periods included."""
     return oc.occupancy_totals(_moves(spark, data_dir), every)
 
 
@@ -48,6 +50,7 @@ from reports r
 
 
 def peak_segment_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: the most cars it ever held and the first round it held them."""
     return oc.peak_occupancy(oc.segment_occupancy(_moves(spark, data_dir)))
 
 
@@ -62,6 +65,7 @@ from occ group by road_id, segment
 
 
 def moves_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct movement rows no car could have made, with the first failing reason."""
     return oc.validate_moves(_moves(spark, data_dir))
 
 

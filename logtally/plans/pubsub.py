@@ -25,6 +25,7 @@ def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription with its worker: 2 for an even key, 1 for an odd one."""
     return ps.assign_worker(_subs(spark, data_dir)).select("seq", "topic", "subscriber", "key", "worker")
 
 
@@ -34,6 +35,7 @@ select seq, topic, subscriber, key, (case when key % 2 = 0 then 2 else 1 end)::i
 
 
 def subscribers_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, its subscribers in subscription order, repeats kept."""
     return ps.subscribers_by_topic(_subs(spark, data_dir))
 
 
@@ -41,6 +43,7 @@ SUBSCRIBERS_BY_TOPIC_SQL = "select topic, list(subscriber order by seq) as subsc
 
 
 def gate_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each publication takes effect under the hold-and-release gate (null while still held)."""
     return _released(spark, data_dir).select("seq", "topic", "release_seq")
 
 
@@ -59,6 +62,7 @@ GATE_RELEASE_SQL = RELEASE_CTE + "select seq, topic, release_seq from released"
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per released publication and subscription to its topic made before the release."""
     return ps.deliveries(_released(spark, data_dir), _subs(spark, data_dir))
 
 
@@ -69,6 +73,7 @@ from released r join subscriptions s on s.topic = r.topic and s.seq < r.release_
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Released publications that nobody had subscribed to by their release."""
     return ps.dead_letters(_released(spark, data_dir), _subs(spark, data_dir))
 
 
@@ -80,6 +85,7 @@ where release_seq is not null
 
 
 def dead_letters_per_worker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per worker, the released publications it had no subscriber for."""
     return ps.dead_letters_per_worker(_released(spark, data_dir), _subs(spark, data_dir))
 
 
@@ -94,6 +100,7 @@ where r.release_seq is not null
 
 
 def held_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publications still held because no switch-off followed them."""
     return ps.held(_released(spark, data_dir))
 
 
@@ -101,6 +108,7 @@ HELD_PUBLICATIONS_SQL = RELEASE_CTE + "select seq, topic, value from released wh
 
 
 def deliveries_per_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber: number of deliveries and of distinct topics delivered."""
     return ps.deliveries_per_subscriber(_released(spark, data_dir), _subs(spark, data_dir))
 
 

@@ -43,6 +43,7 @@ where city is not null and population is not null and population >= 0
 
 
 def cities_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities matched to regions by exact name (repeated ids once, distinct pairs once)."""
     return _matched(spark, data_dir)
 
 
@@ -50,6 +51,7 @@ CITIES_WITH_REGION_SQL = MATCHED_CTE + "select city, region, id, population from
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total population per region over matched cities."""
     return rg.region_totals(_matched(spark, data_dir))
 
 
@@ -57,6 +59,7 @@ REGION_TOTALS_SQL = MATCHED_CTE + "select region, sum(population)::bigint as tot
 
 
 def region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: the largest matched city population and the number of matched cities."""
     return rg.region_profile(_matched(spark, data_dir))
 
 
@@ -64,6 +67,7 @@ REGION_PROFILE_SQL = MATCHED_CTE + "select region, max(population) as max_popula
 
 
 def total_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total population and number of cities over all distinct ids, with or without a region."""
     return rg.total_population(read_table(spark, data_dir, "cities_population"))
 
 
@@ -74,6 +78,7 @@ from (select distinct id, population from cities_population) where population is
 
 
 def growth_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One year of the growth rule for every city with a population."""
     return rg.next_year(read_table(spark, data_dir, "cities_population"))
 
 
@@ -85,6 +90,7 @@ from (select distinct id, population from cities_population) where population is
 
 
 def growth_projection(spark: SparkSession, data_dir: str, threshold: int = 100_000_000) -> DataFrame:
+    """Yearly total population under the growth rule until it reaches ``threshold``."""
     cities = rg.distinct_cities(read_table(spark, data_dir, "cities_population"))
     return gr.project_growth(cities, threshold)
 
@@ -189,6 +195,7 @@ from scored where k = 24 and bookings > trailing_mean * 3
 
 
 def cities_without_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities whose name matches no city of a region row."""
     return rg.cities_without_region(read_table(spark, data_dir, "cities_population"), read_table(spark, data_dir, "cities_regions"))
 
 
@@ -217,6 +224,7 @@ from matched group by region
 
 
 def enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking with its city's region and population; unknown or region-less cities drop out."""
     return bk.enrich_bookings(read_table(spark, data_dir, "bookings"), _matched(spark, data_dir))
 
 
@@ -226,6 +234,7 @@ select b.timestamp, b.value, m.region, m.population from bookings b join matched
 
 
 def booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per region in 30-second windows sliding every 5 seconds."""
     return bk.booking_counts(
         read_table(spark, data_dir, "bookings"),
         read_table(spark, data_dir, "cities_population"),
@@ -244,6 +253,7 @@ from win group by region, start_slot
 
 
 def busiest_region_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking window, the region or regions with the most bookings."""
     return bk.busiest_regions(booking_counts(spark, data_dir))
 
 
@@ -256,6 +266,7 @@ where bookings = (select max(bookings) from counts c2 where c2.window_start = co
 
 
 def region_booking_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: bookings, total population and bookings per 1000 inhabitants."""
     return bk.region_booking_rate(read_table(spark, data_dir, "bookings"), _matched(spark, data_dir))
 
 
@@ -269,6 +280,7 @@ from totals t left join per_region p on t.region = p.region
 
 
 def approx_booked_cities_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct booked cities per region (HyperLogLog++, about 1% error)."""
     return bk.approx_booked_cities(read_table(spark, data_dir, "bookings"), _matched(spark, data_dir))
 
 
@@ -279,6 +291,7 @@ select m.region, count(distinct b.value)::double as approx_cities from bookings
 
 
 def unknown_city_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings the region join drops, per booked value, with the reason."""
     return bk.unknown_city_bookings(
         read_table(spark, data_dir, "bookings"),
         read_table(spark, data_dir, "cities_population"),

@@ -19,6 +19,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Mean of the last ``n`` readings of all senders after each reading (zeros hold a slot)."""
     return sn.rolling_mean(_readings(spark, data_dir), n)
 
 
@@ -32,6 +33,7 @@ from recs
 
 
 def rolling_mean_per_sender(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Mean of each sender's own last ``n`` readings after each of its readings."""
     return sn.rolling_mean(_readings(spark, data_dir), n, by=["sender"]).select("seq", "sender", "mean")
 
 
@@ -43,6 +45,7 @@ from recs
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str, n: int = 10, threshold: float = 19) -> DataFrame:
+    """Every reading after which the rolling mean is strictly above ``threshold``."""
     return sn.threshold_alerts(_readings(spark, data_dir), n, threshold)
 
 
@@ -50,6 +53,7 @@ THRESHOLD_ALERTS_SQL = "select seq, sender, mean from (" + ROLLING_MEAN_SQL + ")
 
 
 def first_seen_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct senders with their first seq and number of readings."""
     return sn.first_seen(_readings(spark, data_dir), "sender")
 
 
@@ -57,6 +61,7 @@ FIRST_SEEN_SENDERS_SQL = "select sender, min(seq) as first_seq, count(distinct s
 
 
 def admitted_senders(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
+    """The ``cap`` senders seen first, ranked, who receive alerts."""
     registry = sn.first_seen(_readings(spark, data_dir), "sender")
     return sn.admit_first(registry, "sender", cap)
 
@@ -70,6 +75,7 @@ select sender, first_seq, rank::int as rank from (
 
 
 def alert_fan_out(spark: SparkSession, data_dir: str, n: int = 10, threshold: float = 19, cap: int = 10) -> DataFrame:
+    """Each alert delivered to every admitted sender known at that point."""
     readings = _readings(spark, data_dir)
     alerts = sn.threshold_alerts(readings, n, threshold)
     return sn.fan_out_alerts(alerts, sn.admit_first(sn.first_seen(readings, "sender"), "sender", cap))
@@ -83,6 +89,7 @@ select a.seq, d.sender as recipient, a.mean from alerts a join admitted d on d.f
 
 
 def alerts_per_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recipient: number of alerts and the first and last alert seq."""
     return sn.alerts_per_recipient(alert_fan_out(spark, data_dir))
 
 
@@ -94,6 +101,7 @@ ALERTS_PER_RECIPIENT_SQL = (
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct senders (HyperLogLog++, about 1% error)."""
     return _readings(spark, data_dir).agg(F.approx_count_distinct("sender", 0.01).cast("double").alias("approx_senders"))
 
 
