@@ -109,6 +109,10 @@ class VersionedState:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(prev)
 
+    def at(self, batch_id: int) -> DataFrame:
+        """The version written by batch ``batch_id``."""
+        return self.spark.read.schema(self.schema).parquet(self._version(batch_id))
+
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store the state after batch ``batch_id`` and return it as read back."""
         write_once(df.select(*[f.name for f in self.schema.fields]), self._version(batch_id))
@@ -136,6 +140,14 @@ class AppendLog:
         rows = self.spark.read.schema(StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])).parquet(self.path)
         return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).select(*self.schema.fieldNames())
 
+    def between(self, after: int, before: int) -> DataFrame:
+        """Rows appended by batches with ``after < batch_id < before``."""
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])).parquet(self.path)
+        window = (F.col(BATCH_COL) > F.lit(after)) & (F.col(BATCH_COL) < F.lit(before))
+        return rows.where(window).select(*self.schema.fieldNames())
+
     def append(self, batch_id: int, df: DataFrame) -> None:
         write_once(df.select(*self.schema.fieldNames()), f"{self.path}/{BATCH_COL}={batch_id}")
 
@@ -150,3 +162,44 @@ def advance_mark(state: VersionedState, batch_id: int, previous: int | None, fre
     top = fresh.agg(F.max("seq").alias("m")).first()["m"]
     values = [v for v in (previous, top) if v is not None]
     state.write(batch_id, state.spark.createDataFrame([(max(values) if values else None,)], state.schema))
+
+
+class CompactedTable:
+    """A latest-row-per-key table kept as a compacted base plus per-batch changes.
+
+    Batch ``b`` writes only the rows it changed. Every ``every`` batches the
+    base is rewritten with all changes folded in, so a batch writes in
+    proportion to what it touched, and a read merges one base with at most
+    ``every - 1`` small change sets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: str, every: int = 20):
+        self.spark = spark
+        self.keys = list(keys)
+        self.order = order
+        self.every = every
+        self.schema = schema
+        self.base = VersionedState(spark, f"{path.rstrip('/')}/base", schema)
+        self.changes = AppendLog(spark, f"{path.rstrip('/')}/changes", schema)
+
+    def _last_base(self, batch_id: int) -> int:
+        """The last batch id before ``batch_id`` that wrote a base (-1 when none)."""
+        return (batch_id // self.every) * self.every - 1
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as it stood before batch ``batch_id``."""
+        c = self._last_base(batch_id)
+        base = self.base.at(c) if c >= 0 else self.spark.createDataFrame([], self.schema)
+        return self._latest(base.unionByName(self.changes.between(c, batch_id)))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        best = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), self.order).alias("_v"))
+        return best.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    def write(self, batch_id: int, changed: DataFrame) -> None:
+        """Record the rows batch ``batch_id`` changed; fold everything into a new base every ``every`` batches."""
+        self.changes.append(batch_id, changed)
+        if batch_id % self.every == self.every - 1:
+            folded = self._latest(self.before(batch_id).unionByName(changed.select(*self.schema.fieldNames())))
+            self.base.write(batch_id, folded)

@@ -178,3 +178,28 @@ def test_mean_changes_replayed_batch_is_written_once(spark, src):
     land_ranges(src, root, ("keyed_log",), cuts, range(2, 3))
     got = sc.stream_mean_changes(spark, root, out, max_files_per_trigger=1)
     assert_same(got, src, changelog.MEAN_CHANGES_SQL, columns=["seq", "mean"])
+
+
+def test_compacted_table_equals_a_full_fold(spark):
+    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+    from logtally.streaming.common import CompactedTable
+
+    schema = StructType([StructField("key", StringType()), StructField("value", IntegerType()), StructField("seq", LongType())])
+    table = CompactedTable(spark, os.path.join(_out(), "latest"), schema, ["key"], "seq", every=2)
+    # Made-up batches of latest-value changes, some keys revisited, one replayed.
+    batches = [
+        [("a", 1, 1), ("b", 2, 2)],
+        [("a", 3, 3)],
+        [("c", 4, 4), ("b", 5, 5)],
+        [("a", 6, 6)],
+        [("d", 7, 7)],
+    ]
+    folded = {}
+    for b, rows in enumerate(batches):
+        assert sorted(map(tuple, table.before(b).collect())) == sorted((k, v, s) for k, (v, s) in folded.items())
+        table.write(b, spark.createDataFrame(rows, schema))
+        table.write(b, spark.createDataFrame(rows, schema))  # a replay changes nothing
+        for k, v, s in rows:
+            folded[k] = (v, s)
+    assert sorted(map(tuple, table.before(len(batches)).collect())) == sorted((k, v, s) for k, (v, s) in folded.items())
