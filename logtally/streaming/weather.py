@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -27,8 +27,22 @@ STATS_SCHEMA = StructType(
 )
 
 
-def buffer_stats(buffers: DataFrame, last: DataFrame) -> DataFrame:
-    """Per city: mean of the temperature buffer, range of the humidity buffer and the last seq."""
+def buffer_stats(buffers: DataFrame, last: DataFrame, n: int | None = None, evict_on_missing: bool = False) -> DataFrame:
+    """Per city: mean of the temperature buffer, range of the humidity buffer and the last seq.
+
+    With ``evict_on_missing`` a metric absent from the city's newest message
+    counts only its ``n - 1`` newest values, like a fixed-size queue that
+    shifts on every full message.
+    """
+    if evict_on_missing:
+        newest_first = Window.partitionBy("city", "metric").orderBy(F.col("seq").desc())
+        ranked = buffers.join(last, "city").select(
+            "city", "metric", "value", "last_seq",
+            F.row_number().over(newest_first).alias("_rn"),
+            F.max("seq").over(Window.partitionBy("city", "metric")).alias("_newest"),
+        )
+        keep = F.when(F.col("_newest") == F.col("last_seq"), F.lit(n)).otherwise(F.lit(n - 1))
+        buffers = ranked.where(F.col("_rn") <= keep).select("city", "metric", "value")
     stats = buffers.groupBy("city").agg(
         F.avg(F.when(F.col("metric") == "temperature", F.col("value"))).alias("mean_temperature"),
         F.min(F.when(F.col("metric") == "humidity", F.col("value"))).alias("min_humidity"),
@@ -37,7 +51,14 @@ def buffer_stats(buffers: DataFrame, last: DataFrame) -> DataFrame:
     return last.join(stats, "city", "left").select("city", "mean_temperature", "min_humidity", "max_humidity", "last_seq")
 
 
-def stream_recent_stats(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_recent_stats(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 10,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    evict_on_missing: bool = False,
+) -> DataFrame:
     """Read weather messages as a stream and keep each city's last ``n`` temperatures and humidities.
 
     State is at most ``n`` values per (city, metric) plus each city's last
@@ -58,7 +79,7 @@ def stream_recent_stats(spark: SparkSession, data_dir: str, n: int = 10, out_dir
         seen = metrics.groupBy("city").agg(F.max("seq").alias("last_seq"))
         last = last_state.write(batch_id, last_state.before(batch_id).unionByName(seen).groupBy("city").agg(F.max("last_seq").alias("last_seq")))
         touched = seen.select("city")
-        write_batch(buffer_stats(buffers, last).join(touched, "city", "left_semi"), paths.output, batch_id)
+        write_batch(buffer_stats(buffers, last, n, evict_on_missing).join(touched, "city", "left_semi"), paths.output, batch_id)
         metrics.unpersist()
 
     run_batches(telemetry, process, paths.checkpoint)

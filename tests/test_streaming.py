@@ -203,3 +203,19 @@ def test_compacted_table_equals_a_full_fold(spark):
         for k, v, s in rows:
             folded[k] = (v, s)
     assert sorted(map(tuple, table.before(len(batches)).collect())) == sorted((k, v, s) for k, (v, s) in folded.items())
+
+
+def test_recent_stats_stream_with_eviction(spark, src):
+    from logtally.plans.weather import RECENT_STATS_EVICT_ON_MISSING_SQL
+
+    root = new_landing(src)
+    cuts = boundaries(src, ("telemetry",), 3)
+    land_ranges(src, root, ("telemetry",), cuts, range(0, 3))
+    got = sw.stream_recent_stats(spark, root, out_dir=_out(), max_files_per_trigger=1, evict_on_missing=True)
+    # Per city, the simulated buffers after its last message.
+    last_rows = (
+        "select city, mean_temperature, min_humidity, max_humidity, seq as last_seq from ("
+        + RECENT_STATS_EVICT_ON_MISSING_SQL
+        + ") qualify row_number() over (partition by city order by seq desc) = 1"
+    )
+    assert_same(got, src, last_rows, columns=["city", "mean_temperature", "min_humidity", "max_humidity", "last_seq"])
