@@ -203,3 +203,17 @@ class CompactedTable:
         if batch_id % self.every == self.every - 1:
             folded = self._latest(self.before(batch_id).unionByName(changed.select(*self.schema.fieldNames())))
             self.base.write(batch_id, folded)
+
+
+def set_aside_stale(batch: DataFrame, mark: int | None, root: str, batch_id: int) -> None:
+    """Write the batch's rows at or below the highest seq already processed to ``root/stale``.
+
+    Such rows are redelivered copies or records that arrived after later
+    ones; the stream does not count them again, and keeps them for
+    inspection instead of dropping them silently. Written once per batch id.
+    """
+    if mark is None:
+        return
+    stale = batch.where(F.col("seq") <= F.lit(mark))
+    if stale.limit(1).count():
+        write_once(stale, f"{root}/stale/{BATCH_COL}={batch_id}")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from logtally.operators import dialog as dl
 from logtally.operators import weather as wx
 from logtally.sources import read_table_stream
-from logtally.streaming.common import AppendLog, JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, write_batch
+from logtally.streaming.common import AppendLog, JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, set_aside_stale, write_batch
 
 BUFFER_SCHEMA = StructType(
     [StructField("city", StringType()), StructField("metric", StringType()), StructField("seq", LongType()), StructField("value", DoubleType())]
@@ -61,6 +61,7 @@ def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mark = high_mark(mark_state, batch_id)
+        set_aside_stale(batch, mark, paths.root, batch_id)
         fresh = batch if mark is None else batch.where(F.col("seq") > F.lit(mark))
         fresh = fresh.persist()
         intents = dl.message_intents(fresh.where(F.col("kind") == "chat").select("seq", "chat_id", "content"))

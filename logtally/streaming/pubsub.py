@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from logtally.operators import pubsub as ps
 from logtally.plans.pubsub import RELEASE_CTE
 from logtally.sources import read_table_stream
-from logtally.streaming.common import AppendLog, JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, write_batch
+from logtally.streaming.common import AppendLog, JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, set_aside_stale, write_batch
 
 SUBS_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("key", IntegerType()), StructField("topic", StringType()), StructField("subscriber", StringType())]
@@ -82,6 +82,7 @@ def stream_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mark = high_mark(mark_state, batch_id)
+        set_aside_stale(batch, mark, paths.root, batch_id)
         fresh = batch if mark is None else batch.where(F.col("seq") > F.lit(mark))
         fresh = fresh.dropDuplicates(["seq"]).persist()
         out, held, gate = broker_batch(fresh, subs_log.before(batch_id), held_state.before(batch_id), gate_state.before(batch_id))

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from logtally.operators import sensors as sn
 from logtally.sources import read_table_stream
-from logtally.streaming.common import JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, write_batch
+from logtally.streaming.common import JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, set_aside_stale, write_batch
 
 TAIL_SCHEMA = StructType([StructField("seq", LongType()), StructField("sender", StringType()), StructField("reading", LongType())])
 ADMITTED_SCHEMA = StructType([StructField("sender", StringType()), StructField("first_seq", LongType())])
@@ -58,6 +58,7 @@ def stream_alerts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mark = high_mark(mark_state, batch_id)
+        set_aside_stale(batch, mark, paths.root, batch_id)
         fresh = batch if mark is None else batch.where(F.col("seq") > F.lit(mark))
         fresh = fresh.select("seq", "sender", "reading").dropDuplicates(["seq"]).persist()
         if fresh.limit(1).count():

@@ -219,3 +219,16 @@ def test_recent_stats_stream_with_eviction(spark, src):
         + ") qualify row_number() over (partition by city order by seq desc) = 1"
     )
     assert_same(got, src, last_rows, columns=["city", "mean_temperature", "min_humidity", "max_humidity", "last_seq"])
+
+
+def test_redelivered_copies_are_set_aside(spark, src):
+    root = new_landing(src)
+    cuts = boundaries(src, ("keyed_log",), 2)
+    out = _out()
+    land_ranges(src, root, ("keyed_log",), cuts, range(0, 2))
+    sc.stream_mean_changes(spark, root, out, max_files_per_trigger=1)
+    land_part(src, root, "keyed_log", 9, "seq % 4 = 0")  # copies of records already counted
+    got = sc.stream_mean_changes(spark, root, out, max_files_per_trigger=1)
+    assert_same(got, src, changelog.MEAN_CHANGES_SQL, columns=["seq", "mean"])
+    stale = spark.read.parquet(os.path.join(out, "stale"))
+    assert stale.count() > 0 and stale.where("seq % 4 <> 0").count() == 0
