@@ -26,14 +26,15 @@ MODULES = (
 
 
 def jobs() -> dict:
-    """Public functions of the job modules whose first two parameters are (spark, data_dir)."""
+    """Public functions of the job modules taking (spark, data_dir) and nothing else that is required."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and rest_optional:
                 found[name] = fn
     return found
 
