@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.common import settled, utf8
+from logtally.llm.common import SLICE, settled
 from logtally.llm.files import create, open_file
 from logtally.session import scratch_path
 
@@ -32,37 +33,67 @@ MAGIC = b"IDPLANE1"
 CHUNK = 1 << 16  # ids in a chunk
 END = 0  # id that closes each document
 
+GAP = "\0"
+
 # Unicode white space. A token never reaches from other characters into white space that follows.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# Nor does it reach from these letters and digits into these marks.
+LETTERS, MARKS = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", ".,;:!?$#%&*"
+
 
 class Encoder:
     """Encodes texts piece by piece and remembers frequent pieces.
 
-    A piece is white space and the characters up to the next white space.
-    Byte-level tokenizers split there in any case, so the ids are those of the
-    whole text.
+    A piece is white space and the characters up to the next white space, or up
+    to a mark that follows a plain word. Byte-level tokenizers split there in any case, so the ids are those of the
+    whole text. New pieces are encoded together, with ``GAP`` between them,
+    which no token of the vocabulary joins to anything else.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
-        self.pieces = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
+        self.pieces = re.compile(f"[{WHITE}]*[{LETTERS}]+(?![^{WHITE}{MARKS}])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.known: dict[str, bytes] = {}
         self.limit = limit
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = self.pieces(text)
-        new = list({p for p in pieces if p not in self.known})
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(encoded.ids, "<u4").tobytes()
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+        (self.gap,) = self.ids(GAP)
+        shown = self.tokenizer.id_to_token(self.gap)
+        if any(shown in token for token in self.tokenizer.get_vocab() if token != shown):
+            raise ValueError(f"{path} has tokens that hold the character {GAP!r}")
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, pieces: set[str]) -> None:
+        # Trailing white space and the gap itself would be split differently next to a gap.
+        alone = {p for p in pieces if GAP in p or p.isspace()}
+        for piece in alone:
+            self.known[piece] = self.ids(piece).tobytes()
+        together = list(pieces - alone)
+        if together:
+            ids = self.ids(GAP.join(together))
+            ends, data = 4 * np.append(np.flatnonzero(ids == self.gap), len(ids)), ids.tobytes()
+            since = 0
+            for piece, end in zip(together, ends.tolist(), strict=True):
+                self.known[piece] = data[since:end]
+                since = end + 4
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > self.limit:
             self.known.clear()
-        return ids
+        cut = [self.pieces(text) for text in texts]
+        self.learn(set().union(*cut).difference(self.known))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in cut]
+
+
+@cache
+def encoder_for(path: str) -> Encoder:
+    """One encoder for each worker process, so that tasks share what it remembers."""
+    return Encoder(path)
 
 
 def to_planes(ids: np.ndarray, bits: int) -> list[bytes]:
@@ -174,14 +205,15 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, pla
         writer = path = None
         n_tokens = first = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                if writer is None:
-                    encoder = Encoder(tokenizer)
-                    path, file = create(folder, ".ids")
-                    writer, first = Writer(file, plane_bits), doc_id
-                ids = np.append(encoder.encode(text.decode()), np.uint32(END))
-                writer.add(doc_id, ids)
-                n_tokens += len(ids)
+            for since in range(0, len(batch), SLICE):
+                some = batch.slice(since, SLICE)
+                texts = [text or "" for text in some.column(1).to_pylist()]
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder_for(tokenizer).encode(texts), strict=True):
+                    if writer is None:
+                        path, file = create(folder, ".ids")
+                        writer, first = Writer(file, plane_bits), doc_id
+                    writer.add(doc_id, np.append(ids, np.uint32(END)))
+                    n_tokens += len(ids) + 1
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "first": pa.array([first], pa.int64()), "n_tokens": [n_tokens]})
