@@ -215,5 +215,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, budget: int, text: str =
     order = F.struct(F.col("first").isNull(), "first", "print")
     chosen = groups.groupBy("component").agg(F.min_by("print", order).alias("print")).select("print")
     rank = F.struct(F.col(f"row.{doc_id}").isNull(), F.col(f"row.{doc_id}"), F.xxhash64("row"))
-    one = printed.join(chosen, "print", "left_semi").groupBy("print").agg(F.min_by("row", rank).alias("row"))
-    return one.select("row.*")
+    # Copies are reduced in every task before rows are dealt out by fingerprint, so very many of them are no burden.
+    one = printed.groupBy("print").agg(F.min_by("row", rank).alias("row"))
+    return one.join(chosen, "print", "left_semi").select("row.*")
