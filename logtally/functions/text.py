@@ -57,7 +57,7 @@ def extract_name(content: Column) -> Column:
 
     The last word with trailing '.', '!' and '?' removed; null if nothing is left.
     """
-    cleaned = F.regexp_replace(last_word(content), r"[.!?]+$", "")
+    cleaned = F.regexp_replace(last_word(content), r"[.!?]+\z", "")
     return F.when(F.length(cleaned) > 0, cleaned)
 
 

@@ -143,7 +143,7 @@ def booking_surges(bookings: DataFrame, matched: DataFrame, trailing_hours: int
 
     Bookings are counted per (booked city, hour) before the join to regions,
     then per (region, hour). Each region gets a spine of every hour between
-    its first and last booking, so quiet hours count as zero in the trailing
+    the log's first booking and its own last, so quiet hours count as zero in the trailing
     mean; the window per region is bounded by the log's time span, not by its
     size. Only hours with a full trailing period are judged.
     """
@@ -152,7 +152,9 @@ def booking_surges(bookings: DataFrame, matched: DataFrame, trailing_hours: int
     cities = matched.select(F.col("id").alias("value"), "region")
     per_region = per_value.join(cities, "value").groupBy("region", "hour").agg(F.sum("n").alias("n"))
     spans = per_region.groupBy("region").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    spine = spans.select("region", F.explode(F.sequence("lo", "hi")).alias("hour"))
+    # One row per region, so this window over all of them is small.
+    opening = F.min("lo").over(Window.partitionBy(F.lit(0)))
+    spine = spans.withColumn("lo", opening).select("region", F.explode(F.sequence("lo", "hi")).alias("hour"))
     hourly = spine.join(per_region, ["region", "hour"], "left").select("region", "hour", F.coalesce("n", F.lit(0)).alias("bookings"))
     w = Window.partitionBy("region").orderBy("hour")
     trailing = F.avg("bookings").over(w.rowsBetween(-trailing_hours, -1))

@@ -149,12 +149,14 @@ def doubling_year(cities: DataFrame, keys: Sequence[str], factor: int = 2, max_y
     Spark keeps each group's first crossing in that block, and the only
     number brought to the driver is how many groups have crossed so far, so
     the iteration can stop early once all have. A group that never gets
-    there within ``max_years`` has a null year.
+    there within ``max_years``, or starts without inhabitants, has a null year.
     """
     state = growth_weights(cities, keys)
     start = state.groupBy(*keys).agg(F.sum(F.col("cur") * F.col("w")).alias("start_population"))
-    targets = start.select(*keys, (F.col("start_population") * F.lit(factor)).alias("_target"))
-    n_groups = start.count()
+    # Nothing grows from zero or a negative placeholder.
+    peopled = start.where("start_population > 0")
+    targets = peopled.select(*keys, (F.col("start_population") * F.lit(factor)).alias("_target"))
+    n_groups = peopled.count()
     hits: list[DataFrame] = []
     for _, sums in _blocks(state, keys, max_years, block):
         crossed = sums.join(targets, list(keys)).where(F.col("total_population") >= F.col("_target"))

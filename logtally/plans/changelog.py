@@ -7,6 +7,8 @@ like the tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from logtally.operators import changelog as cl
 from logtally.session import scratch_path
 from logtally.sources import read_table, write_table
 from logtally.sources.keyed import write_keyed_log
+from logtally.streaming.common import committed
 
 RECORDS_CTE = """
 with recs as (select distinct seq, key, value, partition, "offset", ts from keyed_log),
@@ -38,11 +41,16 @@ KEYED_LOG_INGEST_SQL = RECORDS_CTE + "select seq, key, value, partition, \"offse
 
 
 def keyed_log_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_partitions: int = 2) -> DataFrame:
-    """Publish valid records to a keyed output of ``n_partitions`` partitions; return what was written."""
+    """Publish valid records to a keyed output of ``n_partitions`` partitions; return what was written.
+
+    An ``out_dir`` takes one publication: a second run, or one after a failure,
+    finds the committed one and publishes nothing again.
+    """
     out_dir = out_dir or scratch_path(spark, "keyed_output")
     clean = cl.valid_records(cl.records(_log(spark, data_dir))).select("seq", "key", "value")
-    write_keyed_log(clean, out_dir, n_partitions)
-    return spark.read.parquet(out_dir).select("seq", "key", "value", F.col("out_partition").cast("int"))
+    if not committed(spark, out_dir):
+        write_keyed_log(clean, f"{out_dir}/attempt={uuid.uuid4().hex}", n_partitions)
+    return spark.read.parquet(*committed(spark, out_dir)).select("seq", "key", "value", F.col("out_partition").cast("int"))
 
 
 def filter_above(spark: SparkSession, data_dir: str, threshold: int = 15) -> DataFrame:
@@ -142,7 +150,7 @@ LATEST_VALUE_MERGE_SQL = LATEST_BY_KEY_SQL
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct non-null keys (HyperLogLog++, about 1% error)."""
-    return _log(spark, data_dir).agg(F.approx_count_distinct("key", 0.01).cast("double").alias("approx_keys"))
+    return _log(spark, data_dir).agg(F.approx_count_distinct("key", 0.005).cast("double").alias("approx_keys"))
 
 
 # The exact count that the estimate approximates.

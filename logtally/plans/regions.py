@@ -164,7 +164,7 @@ totals as (select region, year, sum(p * w)::bigint as total from paths group by
 start as (select region, total as start_population from totals where year = 0),
 hits as (
   select t.region, min(t.year) as year from totals t join start s on s.region = t.region
-  where t.year > 0 and t.total >= 2 * s.start_population group by t.region
+  where t.year > 0 and s.start_population > 0 and t.total >= 2 * s.start_population group by t.region
 )
 select s.region, s.start_population, h.year::int as year, t.total as total_population
 from start s left join hits h on h.region = s.region left join totals t on t.region = h.region and t.year = h.year
@@ -182,7 +182,7 @@ per_region as (
   select m.region, epoch_us(b.timestamp) // 3600000000 as hour, count(*) as n
   from bookings b join matched m on b.value = m.id group by 1, 2
 ),
-spans as (select region, min(hour) lo, max(hour) hi from per_region group by region),
+spans as (select region, (select min(hour) from per_region) lo, max(hour) hi from per_region group by region),
 spine as (select region, unnest(range(lo, hi + 1)) as hour from spans),
 hourly as (select s.region, s.hour, coalesce(p.n, 0) as bookings from spine s left join per_region p on p.region = s.region and p.hour = s.hour),
 scored as (

@@ -102,7 +102,7 @@ ALERTS_PER_RECIPIENT_SQL = (
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct senders (HyperLogLog++, about 1% error)."""
-    return _readings(spark, data_dir).agg(F.approx_count_distinct("sender", 0.01).cast("double").alias("approx_senders"))
+    return _readings(spark, data_dir).agg(F.approx_count_distinct("sender", 0.005).cast("double").alias("approx_senders"))
 
 
 # The exact count that the estimate approximates.

@@ -4,22 +4,22 @@ Jobs that keep state across the whole log (a global mean, a rolling frame,
 a gate) process each micro-batch with the distributed batch operators inside
 ``foreachBatch`` and keep that state as small tables, one version per batch
 id. Batch ``b`` reads version ``b - 1`` and writes version ``b`` and its own
-output folder with ``overwrite``. Spark replays an uncommitted batch with the
-same id and data after a failure or restart. Every per-batch folder is
-written once: a replay that finds it committed (``_SUCCESS`` present) leaves
-it as it is, and otherwise writes it afresh, since files of an attempt that
-never committed are invisible to readers. Outputs are emitted once and state
+output folder. Spark replays an uncommitted batch with the same id and data
+after a failure or restart. Every batch is written once: a replay that finds it
+committed leaves it as it is, and otherwise writes a new attempt beside the
+unfinished one, which readers never see. Outputs are emitted once and state
 never counts a batch twice, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logtally.session import scratch_path
 
@@ -65,10 +65,21 @@ def start_updates(df: DataFrame, fmt: str = "console", checkpoint: str | None =
 
 
 def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it there."""
-    if _exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(path)
+    """Write ``df`` below ``path`` unless an earlier attempt already committed it there.
+
+    Each attempt has a folder of its own and readers only see committed ones,
+    so files that a crash left behind neither count nor need to be removed.
+    """
+    if not committed(df.sparkSession, path):
+        df.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
+
+
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders of the committed attempts below the paths that match ``pattern``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{pattern}/attempt=*/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [str(status.getPath().getParent()) for status in found or []]
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
@@ -78,9 +89,10 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
 
 def read_output(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """All rows emitted so far (empty with ``schema`` when nothing was emitted)."""
-    if not _exists(spark, output):
+    batches = committed(spark, f"{output}/{BATCH_COL}=*")
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(output)
+    return spark.read.option("basePath", output).parquet(*batches).drop("attempt")
 
 
 def latest_per_key(emitted: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -100,33 +112,28 @@ class VersionedState:
     def _version(self, batch_id: int) -> str:
         return f"{self.path}/v{batch_id:012d}"
 
+    def last(self, before: int | None = None) -> int | None:
+        """The latest batch id that stored a version, of those before ``before`` if given."""
+        versions = [int(folder.rsplit("/", 2)[1][1:]) for folder in committed(self.spark, f"{self.path}/v*")]
+        return max((v for v in versions if before is None or v < before), default=None)
+
     def before(self, batch_id: int) -> DataFrame:
         """The state as it stood before batch ``batch_id`` (empty before the first batch)."""
-        prev = self._version(batch_id - 1)
-        if batch_id == 0 or not _exists(self.spark, prev):
-            if batch_id > 0 and _exists(self.spark, self.path):
-                raise RuntimeError(f"state version {batch_id - 1} is missing under {self.path}")
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(prev)
+        previous = self.last(batch_id)
+        return self.spark.createDataFrame([], self.schema) if previous is None else self.at(previous)
 
     def at(self, batch_id: int) -> DataFrame:
         """The version written by batch ``batch_id``."""
-        return self.spark.read.schema(self.schema).parquet(self._version(batch_id))
+        return self.spark.read.schema(self.schema).parquet(*committed(self.spark, self._version(batch_id)))
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store the state after batch ``batch_id`` and return it as read back."""
         write_once(df.select(*[f.name for f in self.schema.fields]), self._version(batch_id))
-        return self.spark.read.schema(self.schema).parquet(self._version(batch_id))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return self.at(batch_id)
 
 
 class AppendLog:
-    """Append-only state: each batch adds its rows in its own folder; a replay replaces them."""
+    """Append-only state: each batch adds its rows in its own folder, once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -135,16 +142,11 @@ class AppendLog:
 
     def before(self, batch_id: int) -> DataFrame:
         """All rows appended by batches before ``batch_id``."""
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])).parquet(self.path)
-        return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).select(*self.schema.fieldNames())
+        return self.between(-1, batch_id)
 
     def between(self, after: int, before: int) -> DataFrame:
         """Rows appended by batches with ``after < batch_id < before``."""
-        if not _exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema.fields, StructField(BATCH_COL, LongType())])).parquet(self.path)
+        rows = read_output(self.spark, self.path, StructType([*self.schema.fields, StructField(BATCH_COL, LongType())]))
         window = (F.col(BATCH_COL) > F.lit(after)) & (F.col(BATCH_COL) < F.lit(before))
         return rows.where(window).select(*self.schema.fieldNames())
 
@@ -217,3 +219,55 @@ def set_aside_stale(batch: DataFrame, mark: int | None, root: str, batch_id: int
     stale = batch.where(F.col("seq") <= F.lit(mark))
     if stale.limit(1).count():
         write_once(stale, f"{root}/stale/{BATCH_COL}={batch_id}")
+
+
+class InOrder:
+    """Merges several logs into one order of ``seq``, however far apart they arrive.
+
+    A row is released once every log has passed its seq; until then it waits in
+    a state table. :meth:`flush_id` names the batch that releases the rest when
+    the input has ended. Stream batch ``b`` has the id ``2 * b`` here, so that a
+    flush fits between two of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, kinds: Sequence[str]):
+        self.kinds = list(kinds)
+        self.waiting = VersionedState(spark, f"{path}/waiting", schema)
+        marks = StructType([StructField("kind", StringType()), StructField("high_seq", LongType())])
+        self.marks = VersionedState(spark, f"{path}/marks", marks)
+        self.rows: DataFrame | None = None
+
+    def release(self, batch: DataFrame | None, batch_id: int, root: str) -> DataFrame:
+        """Rows that are due at ``batch_id``, repeated ones once; all that wait if ``batch`` is None.
+
+        Rows at or below the seq released before are set aside as stale.
+        """
+        if self.rows is not None:
+            self.rows.unpersist()
+        marks = dict(map(tuple, self.marks.before(batch_id).collect()))
+        released = marks.get("released")
+        rows = self.waiting.before(batch_id)
+        if batch is not None:
+            set_aside_stale(batch, released, root, batch_id)
+            for kind, top in batch.groupBy("kind").agg(F.max("seq")).collect():
+                marks[kind] = max(top, marks.get(kind, top))
+            rows = rows.unionByName(batch.select(*rows.columns))
+            if released is not None:
+                rows = rows.where(F.col("seq") > released)
+        tops = [marks.get(kind) for kind in self.kinds]
+        if batch is None:
+            due = max((top for top in tops if top is not None), default=None)
+        else:
+            due = None if None in tops else min(tops)
+        if due is not None:
+            marks["released"] = due if released is None else max(due, released)
+        self.rows = rows = rows.dropDuplicates(["seq"]).persist()
+        is_due = F.lit(False) if due is None else F.col("seq") <= due
+        self.waiting.write(batch_id, rows.where(~is_due))
+        self.marks.write(batch_id, self.marks.spark.createDataFrame(list(marks.items()), self.marks.schema))
+        return rows.where(is_due)
+
+    def flush_id(self) -> int | None:
+        """Id of the batch that may release the rest; None if no batch has run or the last one was such a flush."""
+        last = self.marks.last()
+        return None if last is None or last % 2 else last + 1

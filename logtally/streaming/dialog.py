@@ -9,13 +9,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from logtally.operators import dialog as dl
 from logtally.operators import weather as wx
 from logtally.sources import read_table_stream
-from logtally.streaming.common import AppendLog, JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, set_aside_stale, write_batch
+from logtally.streaming.common import AppendLog, InOrder, JobPaths, VersionedState, read_output, run_batches, write_batch
 
 BUFFER_SCHEMA = StructType(
     [StructField("city", StringType()), StructField("metric", StringType()), StructField("seq", LongType()), StructField("value", DoubleType())]
 )
 NAMES_SCHEMA = StructType([StructField("name", StringType()), StructField("first_seq", LongType())])
-MARK_SCHEMA = StructType([StructField("high_seq", LongType())])
 REPLY_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("chat_id", LongType()), StructField("intent", StringType()), StructField("reply", StringType())]
 )
@@ -39,18 +38,18 @@ def _as_registrations(names: DataFrame) -> DataFrame:
     )
 
 
-def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None, max_files_per_trigger: int | None = None, input_ended: bool = True) -> DataFrame:
     """Read chat and weather messages as streams and reply to each question once, in seq order.
 
     State: the last ``n`` values per (city, metric), the registered names with
-    their first seq (an append-only log of new names) and the highest seq
-    processed. Each batch answers its questions with the batch jobs over
+    their first seq (an append-only log of new names), and messages that are
+    ahead of the slower log. Those wait until it catches up or, with
+    ``input_ended``, until all input is read. Each batch answers its questions with the batch jobs over
     its messages plus that state, which holds everything an answer can use.
     """
     paths = JobPaths(spark, "answer_log", out_dir)
     buf_state = VersionedState(spark, f"{paths.state}/buffers", BUFFER_SCHEMA)
     names_log = AppendLog(spark, f"{paths.state}/names", NAMES_SCHEMA)
-    mark_state = VersionedState(spark, f"{paths.state}/mark", MARK_SCHEMA)
     none_s = F.lit(None).cast("string")
     chat = read_table_stream(spark, data_dir, "chat", max_files_per_trigger).select(
         F.lit("chat").alias("kind"), "seq", "chat_id", "content", none_s.alias("topic"), none_s.alias("payload")
@@ -59,11 +58,11 @@ def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir:
         F.lit("tel").alias("kind"), "seq", F.lit(None).cast("long").alias("chat_id"), none_s.alias("content"), "topic", "payload"
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        mark = high_mark(mark_state, batch_id)
-        set_aside_stale(batch, mark, paths.root, batch_id)
-        fresh = batch if mark is None else batch.where(F.col("seq") > F.lit(mark))
-        fresh = fresh.persist()
+    stream = chat.unionByName(tel)
+    merge = InOrder(spark, f"{paths.state}/order", stream.schema, ["chat", "tel"])
+
+    def process(batch: DataFrame | None, batch_id: int) -> None:
+        fresh = merge.release(batch, batch_id, paths.root)
         intents = dl.message_intents(fresh.where(F.col("kind") == "chat").select("seq", "chat_id", "content"))
         metrics = wx.extract_metrics(wx.parse_telemetry(fresh.where(F.col("kind") == "tel").select("seq", "topic", "payload"))[0])
         buffers = buf_state.before(batch_id)
@@ -76,8 +75,8 @@ def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir:
         buf_state.write(batch_id, wx.last_n_values(values, n))
         new_names = dl.registered_names(intents).select("name", "first_seq").join(names, "name", "left_anti")
         names_log.append(batch_id, new_names)
-        advance_mark(mark_state, batch_id, mark, fresh)
-        fresh.unpersist()
 
-    run_batches(chat.unionByName(tel), process, paths.checkpoint)
+    run_batches(stream, lambda batch, batch_id: process(batch, 2 * batch_id), paths.checkpoint)
+    if input_ended and (flush := merge.flush_id()) is not None:
+        process(None, flush)
     return read_output(spark, paths.output, REPLY_SCHEMA).select(*REPLY_SCHEMA.fieldNames())

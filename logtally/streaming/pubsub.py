@@ -9,14 +9,13 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from logtally.operators import pubsub as ps
 from logtally.plans.pubsub import RELEASE_CTE
 from logtally.sources import read_table_stream
-from logtally.streaming.common import AppendLog, JobPaths, VersionedState, advance_mark, high_mark, read_output, run_batches, set_aside_stale, write_batch
+from logtally.streaming.common import AppendLog, InOrder, JobPaths, VersionedState, read_output, run_batches, write_batch
 
 SUBS_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("key", IntegerType()), StructField("topic", StringType()), StructField("subscriber", StringType())]
 )
 HELD_SCHEMA = StructType([StructField("seq", LongType()), StructField("topic", StringType()), StructField("value", StringType())])
 GATE_SCHEMA = StructType([StructField("seq", LongType()), StructField("is_on", BooleanType())])
-MARK_SCHEMA = StructType([StructField("high_seq", LongType())])
 OUT_SCHEMA = StructType(
     [
         StructField("pub_seq", LongType()),
@@ -60,12 +59,13 @@ def broker_batch(rows: DataFrame, subs_before: DataFrame, held: DataFrame, gate:
     return delivered.unionByName(dead), ps.held(released), last_switch
 
 
-def stream_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, input_ended: bool = True) -> DataFrame:
     """Read subscriptions, publications and gate switches as streams and deliver publications in seq order.
 
     State: the subscriptions so far (an append-only log, one folder per
-    batch), the publications still held, the last gate switch and the highest
-    seq processed. Output holds every delivery and, for each publication
+    batch), the publications still held, the last gate switch, and messages
+    that are ahead of the slowest log. Those wait until the others catch up or,
+    with ``input_ended``, until all input is read. Output holds every delivery and, for each publication
     released with no subscriber, one dead-letter row with null sub_seq and
     subscriber; each is written once per batch id.
     """
@@ -73,27 +73,25 @@ def stream_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     subs_log = AppendLog(spark, f"{paths.state}/subscriptions", SUBS_SCHEMA)
     held_state = VersionedState(spark, f"{paths.state}/held", HELD_SCHEMA)
     gate_state = VersionedState(spark, f"{paths.state}/gate", GATE_SCHEMA)
-    mark_state = VersionedState(spark, f"{paths.state}/mark", MARK_SCHEMA)
     stream = merged_messages(
         read_table_stream(spark, data_dir, "subscriptions", max_files_per_trigger),
         read_table_stream(spark, data_dir, "publications", max_files_per_trigger),
         read_table_stream(spark, data_dir, "controls", max_files_per_trigger),
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        mark = high_mark(mark_state, batch_id)
-        set_aside_stale(batch, mark, paths.root, batch_id)
-        fresh = batch if mark is None else batch.where(F.col("seq") > F.lit(mark))
-        fresh = fresh.dropDuplicates(["seq"]).persist()
+    merge = InOrder(spark, f"{paths.state}/order", stream.schema, ["sub", "pub", "ctl"])
+
+    def process(batch: DataFrame | None, batch_id: int) -> None:
+        fresh = merge.release(batch, batch_id, paths.root)
         out, held, gate = broker_batch(fresh, subs_log.before(batch_id), held_state.before(batch_id), gate_state.before(batch_id))
         write_batch(out, paths.output, batch_id)
         subs_log.append(batch_id, fresh.where(F.col("kind") == "sub"))
         held_state.write(batch_id, held)
         gate_state.write(batch_id, gate)
-        advance_mark(mark_state, batch_id, mark, fresh)
-        fresh.unpersist()
 
-    run_batches(stream, process, paths.checkpoint)
+    run_batches(stream, lambda batch, batch_id: process(batch, 2 * batch_id), paths.checkpoint)
+    if input_ended and (flush := merge.flush_id()) is not None:
+        process(None, flush)
     return read_output(spark, paths.output, OUT_SCHEMA).select(*OUT_SCHEMA.fieldNames())
 
 

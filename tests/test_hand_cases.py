@@ -63,3 +63,44 @@ def test_keyed_log(spark):
     assert {r["key"]: r["value"] for r in cl.latest_by_key(log).collect()} == {"A": 16, "B": 14, "C": 15}
     assert tuple(cl.mean_of_latest(log).first()) == (3, 15.0)
     assert {r["partition"]: r["next_offset"] for r in cl.next_offsets(log).collect()} == {0: 4, 1: 2}
+
+
+def test_only_strict_json_objects_are_telemetry(spark):
+    from logtally.operators.weather import parse_telemetry
+
+    entry = '{"sensordatavalues": [{"value_type": "temperature", "value": %s}]}'
+    payloads = [entry % "15.90", entry % '"1E3"', entry % "-1E3", entry % "NaN", (entry % "1").replace('"', "'"), entry % "2" + " more", entry % "null"]
+    frame = spark.createDataFrame([(i, "/smartcity/rome", p) for i, p in enumerate(payloads)], "seq long, topic string, payload string")
+    good, bad = parse_telemetry(frame)
+    assert {r["seq"]: r["entries"][0]["value"] for r in good.collect()} == {0: "15.90", 1: "1E3", 2: "-1E3", 6: None}
+    assert {r["seq"] for r in bad.collect()} == {3, 4, 5}
+
+
+def test_region_without_inhabitants_never_doubles(spark):
+    from logtally.operators.growth import doubling_year
+
+    frame = spark.createDataFrame([("a", 0), ("b", -1), ("c", 5000)], "region string, population int")
+    years = {r["region"]: r["year"] for r in doubling_year(frame, ["region"]).collect()}
+    assert years["a"] is None and years["b"] is None and years["c"] > 0
+
+
+def test_quiet_region_can_surge(spark):
+    import datetime as dt
+
+    from logtally.operators.bookings import booking_surges
+
+    start = dt.datetime(2026, 3, 1)
+    rows = [(start, 1)] + [(start + dt.timedelta(hours=60), 2)] * 500
+    bookings = spark.createDataFrame(rows, "timestamp timestamp, value long")
+    matched = spark.createDataFrame([(1, "north"), (2, "south")], "id long, region string")
+    found = booking_surges(bookings, matched).collect()
+    assert [(r["region"], r["bookings"], r["trailing_mean"]) for r in found] == [("south", 500, 0.0)]
+
+
+def test_marks_before_a_final_newline_are_part_of_the_name(spark):
+    from pyspark.sql import functions as F
+
+    from logtally.functions.text import extract_name
+
+    frame = spark.createDataFrame([("Hi, my name is Ada!\n",), ("Hi, my name is Ada!",)], "content string")
+    assert [r[0] for r in frame.select(extract_name(F.col("content"))).collect()] == ["Ada!\n", "Ada"]

@@ -232,3 +232,48 @@ def test_redelivered_copies_are_set_aside(spark, src):
     assert_same(got, src, changelog.MEAN_CHANGES_SQL, columns=["seq", "mean"])
     stale = spark.read.parquet(os.path.join(out, "stale"))
     assert stale.count() > 0 and stale.where("seq % 4 <> 0").count() == 0
+
+
+def _land_unevenly(src, root, parts, which):
+    """Land each table in its own number of seq ranges; ``which`` picks the first or second half of the files."""
+    for table, k in parts.items():
+        half = range(0, (k + 1) // 2) if which == "first" else range((k + 1) // 2, k)
+        land_ranges(src, root, (table,), boundaries(src, (table,), k) if k > 1 else [], half)
+
+
+def test_deliveries_of_logs_that_arrive_at_different_speeds(spark, src):
+    parts, root, out = {"subscriptions": 2, "publications": 3, "controls": 1}, new_landing(src), _out()
+    _land_unevenly(src, root, parts, "first")
+    sp.stream_deliveries(spark, root, out_dir=out, max_files_per_trigger=1, input_ended=False)
+    _land_unevenly(src, root, parts, "second")
+    got = sp.stream_deliveries(spark, root, out_dir=out, max_files_per_trigger=1)
+    assert_same(got, src, sp.DELIVERIES_AND_DEAD_LETTERS_SQL, columns=["pub_seq", "sub_seq", "topic", "subscriber", "value"])
+
+
+def test_answers_from_logs_that_arrive_at_different_speeds(spark, src):
+    parts, root = {"chat": 2, "telemetry": 1}, new_landing(src)
+    _land_unevenly(src, root, parts, "first")
+    _land_unevenly(src, root, parts, "second")
+    got = sd.stream_answer_log(spark, root, out_dir=_out(), max_files_per_trigger=1)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in dialog.answer_log(spark, src).collect()}
+
+
+def test_files_of_a_crashed_attempt_do_not_count(spark):
+    from logtally.streaming.common import VersionedState, read_output, write_batch
+
+    rows, out = spark.range(10), _out()
+    for folder in (f"{out}/output/batch_id=0", f"{out}/state/v{0:012d}"):  # a made-up crash before the commit
+        rows.write.parquet(f"{folder}/attempt=crashed")
+        os.remove(f"{folder}/attempt=crashed/_SUCCESS")
+    state = VersionedState(spark, f"{out}/state", rows.schema)
+    for _ in range(2):
+        write_batch(rows, f"{out}/output", 0)
+        state.write(0, rows)
+    assert read_output(spark, f"{out}/output", rows.schema).count() == 10
+    assert state.before(1).count() == 10
+
+
+def test_publishing_twice_into_a_folder_publishes_once(spark, src):
+    out = f"{_out()}/published"
+    first = changelog.keyed_log_publish(spark, src, out).count()
+    assert changelog.keyed_log_publish(spark, src, out).count() == first > 0
