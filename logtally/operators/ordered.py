@@ -2,10 +2,10 @@
 
 A window ordered by arrival number over a whole log (``Window.orderBy('seq')``
 with no partition) runs in a single task, and a window partitioned by a key
-runs a hot key in a single task. The functions here split each key's rows
-into ranges of ``seq`` ("buckets") of about ``rows_per_bucket`` rows and run
-the window per (key, bucket). What a bucket needs from the rows before it is
-small and is computed separately:
+runs a hot key in a single task. The functions here cut a long log into
+ranges of (key, ``seq``) with about equally many rows ("buckets"), however
+unevenly ``seq`` is spread, and run the window per (key, bucket). What a bucket
+needs from the rows before it is small and is computed separately:
 
 * a rolling frame of the last ``n`` rows needs only the ``n - 1`` rows just
   before the bucket (a "halo"), found with a top-k per bucket and a prefix
@@ -14,11 +14,8 @@ small and is computed separately:
   buckets, and a prefix sum only their totals: one row per bucket, carried or
   summed over the bucket table and joined back.
 
-Only keys with more than ``rows_per_bucket`` rows are split, so the number of
-buckets, and every table built per bucket, is bounded by the row count
-divided by ``rows_per_bucket``; those tables are the only ones broadcast. The
-main rows go through one hash exchange on (key, bucket), which the
-deduplication, the windows and the join back all reuse.
+Only a key that reaches over a cut needs any of this. There are fewer such keys
+than buckets, so all tables built for them are small at any size of the log.
 """
 
 from __future__ import annotations
@@ -30,14 +27,15 @@ from pyspark.sql import functions as F
 
 from logtally.session import ensure_checkpoint_dir
 
-# Target number of rows of one key sorted in one task.
+# Target number of rows sorted together in one task.
 ROWS_PER_BUCKET = 1_000_000
 
-# Most split keys whose bounds are collected and broadcast; beyond this the
-# bounds table stays distributed and is joined like any other table.
-MAX_BROADCAST_SPLITS = 100_000
+# Most buckets. Spark samples at most a million rows to place range cuts, a hundred
+# for each bucket; logs above ten billion rows get larger buckets instead of uneven ones.
+MOST_BUCKETS = 10_000
 
 BUCKET = "_bucket"
+SPLIT = "_split"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -53,55 +51,40 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _bucketed(df: DataFrame, order: str, by: Sequence[str], rows_per_bucket: int) -> tuple[DataFrame, bool]:
-    """``df`` with ``_bucket`` added, and whether any key (or the whole log) spans several buckets.
-
-    With no key the bounds come from one small aggregate (min, max, count).
-    With keys, only keys holding more than ``rows_per_bucket`` rows are
-    split. Their bounds form a table of at most ``count / rows_per_bucket``
-    rows. Up to ``MAX_BROADCAST_SPLITS`` rows it is collected once (so it is
-    not recomputed) and broadcast back; a larger one stays distributed. All
-    other keys keep bucket 0.
+    """``df`` with ``_bucket`` and ``_split`` added, and whether any key (or the whole log) spans several buckets.
+
+    A log of more than ``rows_per_bucket`` rows is range-partitioned by key
+    and ``order``, and the partition number becomes the bucket. The result is
+    checkpointed, because cuts are placed by sampling and every later step must
+    see the same ones. ``_split`` marks rows of keys that reach over a cut: those
+    that are the last key of one bucket and the first of the next.
     """
     by = list(by)
-    spark = df.sparkSession
-    if not by:
-        stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        lo = stats["lo"] if stats["lo"] is not None else 0
-        span = (stats["hi"] - lo + 1) if stats["hi"] is not None else 1
-        split = stats["n"] > rows_per_bucket
-        # One bucket spans everything when the log is small. The bucket stays an expression
-        # of the order column even then, so joins on it remain equi-joins.
-        width = max(1, -(-span * rows_per_bucket // stats["n"])) if split else span
-        bucket = F.coalesce(F.call_function("div", F.col(order) - F.lit(lo), F.lit(width).cast("long")), F.lit(0).cast("long"))
-        return df.withColumn(BUCKET, bucket), split
-    heavy = (
-        df.groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-        .where(F.col("_n") > F.lit(rows_per_bucket))
-        .select(
-            *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(by)],
-            "_lo",
-            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")))
-            .cast("long")
-            .alias("_w"),
-        )
-    )
-    rows = heavy.limit(MAX_BROADCAST_SPLITS + 1).collect()
-    if not rows:
+    n = df.count()
+    if n <= rows_per_bucket:
+        # Made from the order column, so that joins on it stay equi-joins.
         zero = F.coalesce(F.col(order) - F.col(order), F.lit(0)).cast("long")
-        return df.withColumn(BUCKET, zero), False
-    if len(rows) <= MAX_BROADCAST_SPLITS:
-        split_keys = F.broadcast(spark.createDataFrame(rows, heavy.schema))
-    else:
-        split_keys = heavy
-    cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(by)]
-    bucket = F.coalesce(F.call_function("div", F.col(order) - F.col("_lo"), F.col("_w")), F.lit(0)).cast("long")
-    return df.join(split_keys, cond, "left").select(*df.columns, bucket.alias(BUCKET)), True
+        return df.withColumns({BUCKET: zero, SPLIT: F.lit(False)}), False
+    buckets = min(-(-n // rows_per_bucket), MOST_BUCKETS)
+    ranges = df.repartitionByRange(buckets, *by, order)
+    ranges = materialize(ranges.withColumn(BUCKET, F.spark_partition_id().cast("long")))
+    if not by:
+        return ranges.withColumn(SPLIT, F.lit(True)), True
+    key = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)])
+    edges = ranges.groupBy(BUCKET).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    before = F.lag("_last").over(Window.orderBy(BUCKET))
+    split_keys = edges.select("_first", (F.col("_first") == before).alias(SPLIT)).where(SPLIT).distinct()
+    split_keys = materialize(split_keys.select("_first.*", SPLIT))
+    if split_keys.isEmpty():
+        return ranges.withColumn(SPLIT, F.lit(False)), False
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(by)]
+    marked = ranges.join(F.broadcast(split_keys), same, "left")
+    return marked.select(*ranges.columns, F.coalesce(SPLIT, F.lit(False)).alias(SPLIT)), True
 
 
 def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: consecutive ranges of ``order`` holding about ``rows_per_bucket`` rows per key."""
-    return _bucketed(df, order, by, rows_per_bucket)[0]
+    """Add ``_bucket``: consecutive ranges of key and ``order`` holding about ``rows_per_bucket`` rows."""
+    return _bucketed(df, order, by, rows_per_bucket)[0].drop(SPLIT)
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -184,10 +167,10 @@ def rolling(
     ``w`` is the window ordered by ``order`` within each key of ``by`` (the
     whole log when ``by`` is empty); ``aggs`` builds its frames from it, such
     as ``w.rowsBetween(-(n - 1), 0)`` for the row and the ``n - 1`` before it. With ``dedup``, rows repeating (key, order) count once.
-    The full rows are shuffled once, on (key, bucket); rows at position ``n``
-    or later of their bucket are final after that one window. The first
-    ``n - 1`` rows of each bucket are recomputed in a small second window
-    together with the halo of rows preceding the bucket.
+    Rows at position ``n`` or later of their bucket, and all rows of keys that
+    sit in one bucket, are final after one window. The first ``n - 1`` rows that
+    other keys have in a bucket are recomputed in a small second window together
+    with the halo of rows preceding the bucket.
     """
     by = list(by)
     cols = list(df.columns)
@@ -195,11 +178,12 @@ def rolling(
     a, split = _bucketed(df, order, by, rows_per_bucket)
     b = _partitioned(a, order, by, dedup)
     w = Window.partitionBy(*part).orderBy(order)
-    main = b.select(*cols, BUCKET, F.row_number().over(w).alias("_pos"), *[e.alias(k) for k, e in aggs(w).items()])
+    main = b.select(*cols, BUCKET, SPLIT, F.row_number().over(w).alias("_pos"), *[e.alias(k) for k, e in aggs(w).items()])
     if n <= 1 or not split:
         # Every key sits in one bucket, so every frame is complete after the one window.
-        return main.drop("_pos", BUCKET)
-    done = main.where(F.col("_pos") >= n).drop("_pos", BUCKET)
+        return main.drop("_pos", BUCKET, SPLIT)
+    done = main.where(~F.col(SPLIT) | (F.col("_pos") >= n)).drop("_pos", BUCKET, SPLIT)
+    a = a.where(SPLIT)
     heads = _edge_rows(a, order, by, n - 1, cols, True, dedup).select(*cols, BUCKET, F.lit(False).alias("_halo"))
     cand = _edge_rows(a, order, by, n - 1, cols, False, dedup)
     halo = _halo(cand, order, by, n - 1, cols).withColumn("_halo", F.lit(True))
@@ -264,7 +248,7 @@ def carry(
     pick = F.max_by if forward else F.min_by
     # The last value of each bucket is a partial aggregate over the input before the shuffle;
     # repeated rows are identical, so they do not change it.
-    groups = a.groupBy(*part).agg(pick("_v", F.when(F.col("_v").isNotNull(), F.col(order))).alias("_glast"))
+    groups = a.where(SPLIT).groupBy(*part).agg(pick("_v", F.when(F.col("_v").isNotNull(), F.col(order))).alias("_glast"))
     gw = Window.partitionBy(*by).orderBy(F.col(BUCKET) if forward else F.col(BUCKET).desc())
     carried = groups.select(*part, F.last("_glast", ignorenulls=True).over(gw.rowsBetween(Window.unboundedPreceding, -1)).alias("_cin"))
     out = _join_keys(local, carried, part, "left")
@@ -289,7 +273,7 @@ def running_sums(
     cols = list(df.columns)
     part = [*by, BUCKET]
     a, split = _bucketed(df, order, by, rows_per_bucket)
-    a = a.select(*cols, BUCKET, *[c.alias(f"_d_{k}") for k, c in sums.items()])
+    a = a.select(*cols, BUCKET, SPLIT, *[c.alias(f"_d_{k}") for k, c in sums.items()])
     b = _partitioned(a, order, by, dedup)
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = b.select(*cols, BUCKET, *[F.coalesce(F.sum(f"_d_{k}").over(w), F.lit(0)).alias(f"_l_{k}") for k in sums])
@@ -297,11 +281,11 @@ def running_sums(
         return local.select(*cols, *[F.col(f"_l_{k}").alias(k) for k in sums])
     # Bucket totals are partial aggregates over the input before the shuffle (after
     # dropping repeated rows, which then shuffles only the narrow summed columns).
-    src = a.select(*part, order, *[f"_d_{k}" for k in sums])
+    src = a.where(SPLIT).select(*part, order, *[f"_d_{k}" for k in sums])
     if dedup:
         src = src.dropDuplicates([*part, order])
     groups = src.groupBy(*part).agg(*[F.sum(f"_d_{k}").alias(f"_g_{k}") for k in sums])
     gw = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = groups.select(*part, *[F.coalesce(F.sum(f"_g_{k}").over(gw), F.lit(0)).alias(f"_o_{k}") for k in sums])
     out = _join_keys(local, offsets, part, "left")
-    return out.select(*cols, *[(F.col(f"_l_{k}") + F.col(f"_o_{k}")).alias(k) for k in sums])
+    return out.select(*cols, *[(F.col(f"_l_{k}") + F.coalesce(f"_o_{k}", F.lit(0))).alias(k) for k in sums])

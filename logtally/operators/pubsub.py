@@ -29,18 +29,19 @@ def subscribers_by_topic(subs: DataFrame) -> DataFrame:
 def release_times(pubs: DataFrame, controls: DataFrame, rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
     """Publications (one per seq) with ``release_seq``: own seq while the gate is off, else the next switch-off.
 
-    Both the gate state (carried forward from the last switch) and the next
-    switch-off (carried backward) are carries over the merged log, computed by
-    :mod:`logtally.operators.ordered` without a single-task window.
+    Each switch first learns the next switch-off at or after it. Both then reach
+    the publications in one pass over the merged log: between a publication and
+    the last switch before it there is no other, so that switch's next
+    switch-off is the publication's too.
     """
-    p = pubs.dropDuplicates(["seq"]).select("seq", "topic", "value", F.lit(None).cast("boolean").alias("is_on"), F.lit(True).alias("_pub"))
-    c = controls.select("seq", F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("value"), "is_on", F.lit(False).alias("_pub"))
-    log = p.unionByName(c)
-    gate = ordered.materialize(ordered.carry(log, "seq", F.col("is_on"), "_gate", inclusive=False, rows_per_bucket=rows_per_bucket))
-    off = F.when(~F.col("_pub") & ~F.col("is_on"), F.col("seq"))
-    nxt = ordered.carry(gate, "seq", off, "_next_off", inclusive=False, forward=False, rows_per_bucket=rows_per_bucket)
-    release = F.when(F.coalesce(F.col("_gate"), F.lit(False)), F.col("_next_off")).otherwise(F.col("seq"))
-    return nxt.where(F.col("_pub")).select("seq", "topic", "value", release.alias("release_seq"))
+    off = F.when(~F.col("is_on"), F.col("seq"))
+    switches = ordered.carry(controls.select("seq", "is_on"), "seq", off, "next_off", forward=False, rows_per_bucket=rows_per_bucket)
+    c = switches.select("seq", F.struct("is_on", "next_off").alias("_switch"))
+    p = pubs.dropDuplicates(["seq"]).select("seq", "topic", "value", F.lit(True).alias("_pub"))
+    log = p.unionByName(c, allowMissingColumns=True)
+    gate = ordered.carry(log, "seq", F.col("_switch"), "_gate", inclusive=False, rows_per_bucket=rows_per_bucket)
+    release = F.when(F.coalesce("_gate.is_on", F.lit(False)), F.col("_gate.next_off")).otherwise(F.col("seq"))
+    return gate.where(F.col("_pub")).select("seq", "topic", "value", release.alias("release_seq"))
 
 
 def deliveries(released: DataFrame, subs: DataFrame) -> DataFrame:
@@ -92,11 +93,13 @@ def deliveries_per_subscriber(released: DataFrame, subs: DataFrame, rows_per_buc
     The work grows with publications plus subscriptions, not with their
     product.
     """
-    r = released.where(F.col("release_seq").isNotNull()).select("topic", F.col("release_seq").alias("at"), F.lit(1).alias("_rel"), F.lit(None).cast("string").alias("subscriber"))
-    s = subs.select("topic", F.col("seq").alias("at"), F.lit(0).alias("_rel"), "subscriber")
+    # One row for all that a switch-off releases to a topic.
+    r = released.where(F.col("release_seq").isNotNull()).groupBy("topic", F.col("release_seq").alias("at"))
+    r = r.agg(F.count("*").alias("_rel")).withColumn("subscriber", F.lit(None).cast("string"))
+    s = subs.select("topic", F.col("seq").alias("at"), F.lit(0).cast("long").alias("_rel"), "subscriber")
     both = ordered.materialize(r.unionByName(s))
     counted = ordered.running_sums(both, "at", {"_before": F.col("_rel")}, by=["topic"], inclusive=False, rows_per_bucket=rows_per_bucket)
-    totals = r.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    totals = both.groupBy("topic").agg(F.sum("_rel").alias("_total"))
     per_sub = counted.where(F.col("_rel") == 0).join(totals, "topic", "left")
     per_sub = per_sub.select("subscriber", "topic", (F.coalesce("_total", F.lit(0)) - F.col("_before")).alias("_n"))
     got = per_sub.where(F.col("_n") > 0)

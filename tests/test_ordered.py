@@ -103,18 +103,15 @@ def test_previous_matches_brute_force(spark):
     assert got == want
 
 
-def test_many_split_keys_stay_distributed(spark, monkeypatch):
-    # More split keys than may be broadcast: the bounds table is joined without a hint.
-    monkeypatch.setattr(ordered, "MAX_BROADCAST_SPLITS", 1)
-    sdf, pdf = _log(spark, 11)
-    n = 3
-    got = ordered.rolling(sdf, "seq", n, lambda w: {"s": F.sum("v").over(w.rowsBetween(-(n - 1), 0))}, by=["k"], rows_per_bucket=5)
-    got = {r["seq"]: r["s"] for r in got.collect()}
-    pdf = pdf.drop_duplicates(["seq"]).sort_values("seq")
-    want = {}
-    for _, g in pdf.groupby("k", dropna=False):
-        vals = list(g["v"])
-        for i, s in enumerate(g["seq"]):
-            nn = [x for x in vals[max(0, i - n + 1): i + 1] if x is not None and not pd.isna(x)]
-            want[s] = int(sum(nn)) if nn else None
-    assert got == want
+@pytest.mark.parametrize("by", [(), ("k",)])
+def test_buckets_are_even_however_seq_is_spread(spark, by):
+    # A dense burst, a sparse stretch and one seq far away from all others; key "hot" holds most rows.
+    seqs = [*range(20_000), *range(10**6, 10**9, 10**6), -(2**62)]
+    rows = [(s, "hot" if i % 10 else f"k{i % 70}") for i, s in enumerate(seqs)]
+    df = spark.createDataFrame(rows, "seq long, k string")
+    sizes = ordered.assign_buckets(df, "seq", by, rows_per_bucket=1000).groupBy("_bucket").agg(F.count("*").alias("n"), F.min("seq"), F.max("seq"))
+    sizes = sizes.orderBy("_bucket").collect()
+    assert len(sizes) > 10
+    assert max(r["n"] for r in sizes) <= 2000
+    if not by:
+        assert all(a["max(seq)"] < b["min(seq)"] for a, b in zip(sizes, sizes[1:]))
