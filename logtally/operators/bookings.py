@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.operators.ordered import materialize
 from logtally.operators.regions import distinct_cities, region_pairs, region_totals, with_region
 
 MICROS = 1_000_000
@@ -138,6 +139,39 @@ def unknown_city_bookings(bookings: DataFrame, population: DataFrame, regions: D
     return joined.select("value", reason.alias("reason"), "bookings", "first_ts", "last_ts").where(F.col("reason").isNotNull())
 
 
+def region_hours(bookings: DataFrame, matched: DataFrame) -> DataFrame:
+    """Bookings per region and ``hour`` since 1970, counted per booked city before the join to regions."""
+    hour = F.call_function("div", F.unix_micros(F.col("timestamp")), F.lit(3600 * MICROS).cast("long"))
+    per_value = bookings.where(F.col("value").isNotNull()).groupBy("value", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    cities = matched.select(F.col("id").alias("value"), "region")
+    return per_value.join(cities, "value").groupBy("region", "hour").agg(F.sum("n").alias("n"))
+
+
+def forecast(bookings: DataFrame, matched: DataFrame, days: int = 7) -> DataFrame:
+    """Hourly bookings expected per region on the log's last day and on the day after.
+
+    The expected count is the mean of the same hour on the ``days`` days before
+    (fewer if the log is younger), so a week's days weigh alike and a single odd
+    day counts little. The last day's own bookings are never used for it.
+    """
+    hourly = materialize(region_hours(bookings, matched))
+    first, last = hourly.agg(F.call_function("div", F.min("hour"), F.lit(24)), F.call_function("div", F.max("hour"), F.lit(24))).first()
+    if last is None:
+        first = last = 0
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_ahead")
+    past = hourly.where(F.col("hour") >= (last - days) * 24).select("region", "hour", "n", ahead)
+    past = past.groupBy("region", (F.col("hour") + F.col("_ahead") * 24).alias("hour")).agg(F.sum("n").alias("_past"))
+    regions = hourly.where(F.col("hour") < last * 24).select("region").distinct()
+    spine = regions.select("region", F.explode(F.sequence(F.lit(last * 24), F.lit(last * 24 + 47))).alias("hour"))
+    day = F.call_function("div", F.col("hour"), F.lit(24))
+    return spine.join(hourly, ["region", "hour"], "left").join(past, ["region", "hour"], "left").select(
+        "region",
+        F.timestamp_micros(F.col("hour") * F.lit(3600 * MICROS)).alias("hour_start"),
+        F.when(day == last, F.coalesce("n", F.lit(0))).alias("bookings"),
+        (F.coalesce("_past", F.lit(0)) / F.least(F.lit(days), day - first)).alias("forecast"),
+    )
+
+
 def booking_surges(bookings: DataFrame, matched: DataFrame, trailing_hours: int = 24, factor: float = 3.0) -> DataFrame:
     """Hours in which a region's bookings exceed ``factor`` times its mean over the previous ``trailing_hours``.
 
@@ -147,10 +181,7 @@ def booking_surges(bookings: DataFrame, matched: DataFrame, trailing_hours: int
     mean; the window per region is bounded by the log's time span, not by its
     size. Only hours with a full trailing period are judged.
     """
-    hour = F.call_function("div", F.unix_micros(F.col("timestamp")), F.lit(3600 * MICROS).cast("long"))
-    per_value = bookings.where(F.col("value").isNotNull()).groupBy("value", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
-    cities = matched.select(F.col("id").alias("value"), "region")
-    per_region = per_value.join(cities, "value").groupBy("region", "hour").agg(F.sum("n").alias("n"))
+    per_region = region_hours(bookings, matched)
     spans = per_region.groupBy("region").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     # One row per region, so this window over all of them is small.
     opening = F.min("lo").over(Window.partitionBy(F.lit(0)))
@@ -172,6 +203,8 @@ __all__ = [
     "booking_surges",
     "busiest_regions",
     "enrich_bookings",
+    "forecast",
+    "region_hours",
     "region_booking_rate",
     "slot_counts",
     "sliding_counts",

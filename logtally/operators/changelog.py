@@ -6,6 +6,8 @@ copies. Arrival order is ``seq``; the producer time ``ts`` plays no part.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +122,47 @@ def mean_changes(log: DataFrame, rows_per_bucket: int = ordered.ROWS_PER_BUCKET)
     return r.where(changed).select("seq", "mean")
 
 
+def value_history(log: DataFrame, rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
+    """Per key, the periods [from_seq, to_seq) in which its value stayed the same.
+
+    Each valid record is compared with the one before it of its key; a running
+    count of changes numbers the periods. A period ends where the next begins,
+    and the current one has no ``to_seq``.
+    """
+    recs = valid_records(log).select("seq", "key", "value")
+    prev = ordered.materialize(ordered.previous(recs, "seq", ["value"], by=["key"], rows_per_bucket=rows_per_bucket))
+    starts = F.when(F.col("prev_value").eqNullSafe(F.col("value")), 0).otherwise(1)
+    numbered = ordered.running_sums(prev, "seq", {"period": starts}, by=["key"], rows_per_bucket=rows_per_bucket)
+    periods = numbered.groupBy("key", "period").agg(
+        F.first("value").alias("value"), F.min("seq").alias("from_seq"), F.count(F.lit(1)).alias("records")
+    )
+    periods = ordered.materialize(periods)
+    following = periods.select("key", (F.col("period") - 1).alias("period"), F.col("from_seq").alias("to_seq"))
+    return periods.join(following, ["key", "period"], "left").select("key", "value", "from_seq", "to_seq", "records")
+
+
+def watermark_delays(
+    log: DataFrame, kept_permille: Sequence[int] = (900, 990, 999, 1000), rows_per_bucket: int = ordered.ROWS_PER_BUCKET
+) -> DataFrame:
+    """Per share of records to keep: the watermark delay it takes, and the records still late then.
+
+    A record is late by how far its ``ts`` lies behind the largest one that
+    arrived before it. Records are counted per whole second of lateness, rounded
+    up, so what is summed up in order is one row per second and not per record.
+    """
+    recs = records(log).select("seq", "ts")
+    seen = ordered.running_max(recs, "seq", "ts", "_top", inclusive=False, rows_per_bucket=rows_per_bucket)
+    late = F.greatest(F.lit(0), F.coalesce(F.unix_micros("_top") - F.unix_micros("ts"), F.lit(0)))
+    seconds = F.call_function("div", late + 999_999, F.lit(1_000_000)).alias("delay_seconds")
+    per_second = ordered.materialize(seen.groupBy(seconds).agg(F.count(F.lit(1)).alias("n")))
+    total = F.lit(per_second.agg(F.sum("n")).first()[0])
+    kept = ordered.running_sums(per_second, "delay_seconds", {"_kept": F.col("n")}, rows_per_bucket=rows_per_bucket)
+    shares = kept.withColumn("kept_permille", F.explode(F.array(*[F.lit(k) for k in kept_permille])))
+    enough = shares.where(F.col("_kept") * 1000 >= total * F.col("kept_permille"))
+    best = enough.groupBy("kept_permille").agg(F.min(F.struct("delay_seconds", (total - F.col("_kept")).alias("late_records"))).alias("_b"))
+    return best.select("kept_permille", "_b.delay_seconds", "_b.late_records")
+
+
 def keyed_log_checks(log: DataFrame) -> DataFrame:
     """Five data-quality counts over a landed keyed log, one row per check (0 when clean)."""
     recs = records(log)

@@ -70,6 +70,22 @@ def occupancy_totals(moves: DataFrame, every: int = 10, last_round: int = LAST_R
     )
 
 
+def travel_times(moves: DataFrame, last_round: int = LAST_ROUND) -> DataFrame:
+    """Per segment that cars entered: cars in, rounds spent there by all of them, and the mean per car.
+
+    A car is on a segment after every round from its entry on, up to
+    ``last_round``, and no longer from the round it leaves in. So an entry adds
+    its remaining rounds and an exit takes them back, in any row order.
+    """
+    m = distinct_moves(moves).where(F.col("round").between(1, last_round))
+    into = F.struct(F.col("to_segment").alias("segment"), F.col("n").alias("cars_in"), F.col("n").alias("change"))
+    out = F.struct(F.col("from_segment").alias("segment"), F.lit(0).cast("long").alias("cars_in"), (-F.col("n")).alias("change"))
+    ends = m.select("road_id", "round", F.inline(F.array(into, out))).where(F.col("segment").isNotNull())
+    rounds = F.col("change") * (F.lit(last_round + 1) - F.col("round"))
+    totals = ends.groupBy("road_id", "segment").agg(F.sum("cars_in").alias("cars_in"), F.sum(rounds).alias("car_rounds"))
+    return totals.where(F.col("cars_in") > 0).withColumn("mean_rounds", F.col("car_rounds") / F.col("cars_in"))
+
+
 def peak_occupancy(occupancy: DataFrame) -> DataFrame:
     """Per segment: its largest occupancy and the first round it reached it."""
     best = occupancy.groupBy("road_id", "segment").agg(F.max(F.struct(F.col("occupancy"), (-F.col("round")).alias("neg_round"))).alias("b"))

@@ -289,3 +289,17 @@ def running_sums(
     offsets = groups.select(*part, *[F.coalesce(F.sum(f"_g_{k}").over(gw), F.lit(0)).alias(f"_o_{k}") for k in sums])
     out = _join_keys(local, offsets, part, "left")
     return out.select(*cols, *[(F.col(f"_l_{k}") + F.coalesce(f"_o_{k}", F.lit(0))).alias(k) for k in sums])
+
+
+def running_max(
+    df: DataFrame, order: str, value: str, name: str, inclusive: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Add ``name``: the largest non-null ``value`` up to each row of the whole log (null before any)."""
+    a, split = _bucketed(df, order, (), rows_per_bucket)
+    w = Window.partitionBy(BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    local = a.select(*df.columns, BUCKET, F.max(value).over(w).alias("_local"))
+    if not split:
+        return local.select(*df.columns, F.col("_local").alias(name))
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = a.groupBy(BUCKET).agg(F.max(value).alias("_top")).select(BUCKET, F.max("_top").over(earlier).alias("_before"))
+    return local.join(carried, BUCKET).select(*df.columns, F.greatest("_local", "_before").alias(name))

@@ -8,8 +8,12 @@ a name both match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from logtally.functions.growth import growth_step
 
@@ -77,6 +81,26 @@ def cities_without_region(population: DataFrame, regions: DataFrame) -> DataFram
     return distinct_cities(population).join(names, "city", "left_anti").select("id", "city", "population")
 
 
+@F.pandas_udf(StringType())
+def _composed(names: pd.Series) -> pd.Series:
+    """Unicode form NFC, for which Spark has no function."""
+    return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
+
+
+def plain_name(name: Column) -> Column:
+    """A city name without case, outer spaces, a bracketed tail or a choice of Unicode form."""
+    trimmed = F.trim(name)
+    bare = F.when(trimmed.endswith(")"), F.trim(F.regexp_replace(trimmed, r"(?s)\(.*", ""))).otherwise(trimmed)
+    return _composed(F.lower(bare))
+
+
+def match_repairs(population: DataFrame, regions: DataFrame) -> DataFrame:
+    """Cities without a region, each with every (city, region) pair that spells its name differently."""
+    lost = cities_without_region(population, regions).withColumn("_plain", plain_name(F.col("city")))
+    listed = region_pairs(regions).select(F.col("city").alias("listed_city"), "region", plain_name(F.col("city")).alias("_plain"))
+    return lost.join(listed.where(F.col("_plain") != ""), "_plain").drop("_plain")
+
+
 def _city_reasons():
     """Validation rules in the order they are tried; the first failing one is the reason."""
     return (

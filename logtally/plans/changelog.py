@@ -170,3 +170,36 @@ union all select 'null_value', count(*) from recs where value is null
 union all select 'offset_clash', count(*) from (select partition, "offset" from recs group by 1, 2 having count(*) > 1)
 union all select 'split_key', count(*) from (select key from recs where key is not null group by key having count(distinct partition) > 1)
 """
+
+
+def key_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each key, the periods in which its value stayed the same, for look-ups at any past moment."""
+    return cl.value_history(_log(spark, data_dir))
+
+
+KEY_VALUE_HISTORY_SQL = RECORDS_CTE + """, marked as (
+  select *, value is distinct from lag(value) over (partition by key order by seq) as starts from valid
+),
+numbered as (select *, sum(starts::int) over (partition by key order by seq) as period from marked),
+periods as (select key, period, min(value) as value, min(seq) as from_seq, count(*) as records from numbered group by key, period)
+select key, value, from_seq, lead(from_seq) over (partition by key order by period) as to_seq, records from periods
+"""
+
+
+def watermark_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a stream over the keyed log must wait for late records to keep 90, 99, 99.9 and 100 % of them."""
+    return cl.watermark_delays(_log(spark, data_dir))
+
+
+WATERMARK_DELAYS_SQL = RECORDS_CTE + """, late as (
+  select greatest(0, coalesce(epoch_us(max(ts) over (order by seq rows between unbounded preceding and 1 preceding)) - epoch_us(ts), 0)) as us
+  from recs
+),
+delays as (
+  select k.kept_permille, (select min(s) from (select distinct (us + 999999) // 1000000 as s from late)
+    where (select count(*) from late where us <= s * 1000000) * 1000 >= k.kept_permille * (select count(*) from late)) as delay_seconds
+  from (select unnest([900, 990, 999, 1000]) as kept_permille) k
+)
+select kept_permille, delay_seconds, (select count(*) from late where us > delay_seconds * 1000000) as late_records
+from delays where delay_seconds is not null
+"""

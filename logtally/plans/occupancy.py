@@ -85,3 +85,25 @@ select * from (
   from mv
 ) where reason is not null
 """
+
+
+def segment_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average number of rounds that cars spend on each segment, to find where a road is slow."""
+    return oc.travel_times(_moves(spark, data_dir))
+
+
+# Cars on the segment after each of the 1000 rounds, added up.
+SEGMENT_TRAVEL_TIMES_SQL = MOVES_CTE + """, ends as (
+  select road_id, to_segment as segment, round, n as cars_in, n as d from mv where to_segment is not null and round between 1 and 1000
+  union all
+  select road_id, from_segment, round, 0, -n from mv where from_segment is not null and round between 1 and 1000
+),
+entered as (select road_id, segment, sum(cars_in)::bigint as cars_in from ends group by all having sum(cars_in) > 0),
+per_round as (select road_id, segment, round, sum(d) as d from ends group by all),
+after_round as (
+  select road_id, segment, sum(coalesce(p.d, 0)) over (partition by road_id, segment order by round) as cars
+  from (select road_id, segment, unnest(range(1, 1001)) as round from entered) left join per_round p using (road_id, segment, round)
+),
+spent as (select road_id, segment, sum(cars)::bigint as car_rounds from after_round group by all)
+select road_id, segment, cars_in, car_rounds, car_rounds / cars_in as mean_rounds from entered join spent using (road_id, segment)
+"""

@@ -311,3 +311,46 @@ tagged as (
 select value, reason, count(*) as bookings, min(timestamp) as first_ts, max(timestamp) as last_ts
 from tagged where reason is not null group by value, reason
 """
+
+
+def region_match_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions proposed for cities that exact matching drops because the region file spells them differently."""
+    return rg.match_repairs(read_table(spark, data_dir, "cities_population"), read_table(spark, data_dir, "cities_regions"))
+
+
+REGION_MATCH_REPAIRS_SQL = r"""
+with lost as (
+  select id, city, population from (select distinct id, city, population from cities_population)
+  where city not in (select city from cities_regions where city is not null and region is not null)
+),
+pairs as (select distinct city as listed_city, region from cities_regions where city is not null and region is not null),
+names as (select city as name from lost union select listed_city from pairs),
+plain as (
+  select name, nfc_normalize(lower(case when trim(name, ' ') like '%)' then trim(regexp_replace(trim(name, ' '), '\(.*', '', 's'), ' ')
+                                        else trim(name, ' ') end)) as plain
+  from names
+)
+select id, city, population, listed_city, region
+from lost join plain a on a.name = city join plain b on b.plain = a.plain and b.plain <> '' join pairs on listed_city = b.name
+"""
+
+
+def booking_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected bookings per region and hour for the day after the log, and for its last day as proof of quality."""
+    return bk.forecast(read_table(spark, data_dir, "bookings"), _matched(spark, data_dir))
+
+
+BOOKING_FORECAST_SQL = MATCHED_CTE + """,
+hourly as (select region, epoch_us(b.timestamp) // 3600000000 as hour, count(*) as n from bookings b join matched m on b.value = m.id group by all),
+days as (select min(hour) // 24 as first_day, max(hour) // 24 as last_day from hourly),
+spine as (
+  select region, unnest(range(last_day * 24, last_day * 24 + 48)) as hour, first_day, last_day
+  from (select distinct region from hourly, days where hour < last_day * 24), days
+)
+select s.region, make_timestamp(s.hour * 3600000000) as hour_start,
+       case when s.hour // 24 = last_day then coalesce((select n from hourly h where h.region = s.region and h.hour = s.hour), 0) end as bookings,
+       coalesce((select sum(n) from hourly h where h.region = s.region and h.hour in (
+         s.hour - 24, s.hour - 48, s.hour - 72, s.hour - 96, s.hour - 120, s.hour - 144, s.hour - 168)), 0)::double
+         / least(7, s.hour // 24 - first_day) as forecast
+from spine s
+"""

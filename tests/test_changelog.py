@@ -18,6 +18,8 @@ CASES = [
     ("running_mean_of_latest", job.running_mean_of_latest, job.RUNNING_MEAN_OF_LATEST_SQL, ["seq", "n_keys", "mean"]),
     ("mean_changes", job.mean_changes, job.MEAN_CHANGES_SQL, ["seq", "mean"]),
     ("latest_value_merge", job.latest_value_merge, job.LATEST_VALUE_MERGE_SQL, ["key", "value", "seq"]),
+    ("key_value_history", job.key_value_history, job.KEY_VALUE_HISTORY_SQL, ["key", "value", "from_seq", "to_seq", "records"]),
+    ("watermark_delays", job.watermark_delays, job.WATERMARK_DELAYS_SQL, ["kept_permille", "delay_seconds", "late_records"]),
     ("keyed_log_checks", job.keyed_log_checks, job.KEYED_LOG_CHECKS_SQL, ["check", "n"]),
 ]
 
@@ -36,6 +38,8 @@ def test_running_mean_split_into_buckets(spark, data_root, rpb):
     log = read_table(spark, d, "keyed_log")
     out = cl.mean_changes(log, rows_per_bucket=rpb)
     assert_same(out, d, job.MEAN_CHANGES_SQL)
+    assert_same(cl.value_history(log, rows_per_bucket=rpb), d, job.KEY_VALUE_HISTORY_SQL)
+    assert_same(cl.watermark_delays(log, rows_per_bucket=rpb), d, job.WATERMARK_DELAYS_SQL)
 
 
 def test_publish_keeps_keys_together(spark, data_root):

@@ -11,6 +11,7 @@ CASES = [
     ("segment_occupancy", job.segment_occupancy, job.SEGMENT_OCCUPANCY_SQL, ["road_id", "segment", "round", "occupancy"]),
     ("occupancy_totals", job.occupancy_totals, job.OCCUPANCY_TOTALS_SQL, ["road_id", "round", "total"]),
     ("peak_segment_occupancy", job.peak_segment_occupancy, job.PEAK_SEGMENT_OCCUPANCY_SQL, ["road_id", "segment", "peak", "first_round"]),
+    ("segment_travel_times", job.segment_travel_times, job.SEGMENT_TRAVEL_TIMES_SQL, ["road_id", "segment", "cars_in", "car_rounds", "mean_rounds"]),
     ("moves_validation", job.moves_validation, job.MOVES_VALIDATION_SQL, ["road_id", "round", "from_segment", "to_segment", "n", "reason"]),
 ]
 

@@ -20,6 +20,8 @@ CASES = [
     ("city_tables_ingest", job.city_tables_ingest, job.CITY_TABLES_INGEST_SQL, ["id", "city", "population"]),
     ("region_report_job", job.region_report_job, job.REGION_REPORT_JOB_SQL, ["region", "total_population", "max_population", "n_cities"]),
     ("booking_surges", job.booking_surges, job.BOOKING_SURGES_SQL, ["region", "hour_start", "bookings", "trailing_mean"]),
+    ("region_match_repairs", job.region_match_repairs, job.REGION_MATCH_REPAIRS_SQL, ["id", "city", "population", "listed_city", "region"]),
+    ("booking_forecast", job.booking_forecast, job.BOOKING_FORECAST_SQL, ["region", "hour_start", "bookings", "forecast"]),
     ("region_doubling_year", job.region_doubling_year, job.REGION_DOUBLING_YEAR_SQL, ["region", "start_population", "year", "total_population"]),
 ]
 
@@ -50,3 +52,14 @@ def test_approx_booked_cities_within_5_percent(spark, data_root):
     assert got.keys() == want.keys()
     for region, exact in want.items():
         assert abs(got[region] - exact) <= 0.05 * exact
+
+
+def test_forecast_beats_repeating_the_day_before(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    rows = job.booking_forecast(spark, d).where("bookings is not null").collect()
+    repeated = """, hourly as (
+      select region, epoch_us(b.timestamp) // 3600000000 as hour, count(*) as n from bookings b join matched m on b.value = m.id group by all
+    ) select region, make_timestamp((hour + 24) * 3600000000), n from hourly"""
+    before = {(region, hour): n for region, hour, n in duck_rows(d, job.MATCHED_CTE + repeated)}
+    error = sum((r["forecast"] - r["bookings"]) ** 2 for r in rows)
+    assert rows and error <= sum((before.get((r["region"], r["hour_start"]), 0) - r["bookings"]) ** 2 for r in rows)
