@@ -205,18 +205,7 @@ where city is null or city not in (select city from cities_regions where city is
 """
 
 
-def region_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: int = 100_000_000) -> DataFrame:
-    """Batch job: region report and yearly growth totals, both written; returns the report.
-
-    :func:`logtally.streaming.bookings.run_region_job` is the whole job that
-    also starts the windowed booking counts.
-    """
-    out_dir = out_dir or scratch_path(spark, "region_report")
-    write_table(rg.region_report(_matched(spark, data_dir)), f"{out_dir}/region_report")
-    write_table(growth_projection(spark, data_dir, threshold), f"{out_dir}/growth_totals")
-    return spark.read.parquet(f"{out_dir}/region_report")
-
-
+# The report that streaming.bookings.run_region_job returns.
 REGION_REPORT_JOB_SQL = MATCHED_CTE + """
 select region, sum(population)::bigint as total_population, max(population) as max_population, count(*) as n_cities
 from matched group by region

@@ -44,9 +44,17 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     """CSV scan with a header, a delimiter and a declared schema.
 
     Fields are bound by position; a malformed number becomes null rather
-    than failing the job, so validation can quarantine the row later.
+    than failing the job, so validation can quarantine the row later. Quoted
+    fields may hold separators, line breaks and doubled quotes, so each file is
+    read by one task: split large tables into several files.
     """
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").csv(path, header=header, sep=sep)
+    # An empty field takes nullValue and a quoted empty one is empty text; with the default they would both be null.
+    return spark.read.schema(schema).csv(path, header=header, sep=sep, mode="PERMISSIVE", escape='"', multiLine=True, nullValue="\0")
+
+
+def read_delimited_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``data_dir/name.csv`` (semicolon-separated text, one file or a folder) with the table's declared schema."""
+    return read_delimited(spark, f"{data_dir.rstrip('/')}/{name}.csv", schemas.TABLES[name])
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType, streaming: bool = False) -> DataFrame:

@@ -6,10 +6,14 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from logtally.operators.regions import with_region
-from logtally.sources import read_table, read_table_stream
+from logtally.operators.growth import project_growth
+from logtally.operators.ordered import materialize
+from logtally.operators.regions import distinct_cities, region_report, with_region
+from logtally.session import scratch_path
+from logtally.sources import read_delimited_table, read_table, read_table_stream, write_table
 from logtally.streaming.common import JobPaths, latest_per_key, read_output, run_batches, write_batch
 
 COUNTS_SCHEMA = StructType(
@@ -41,48 +45,80 @@ def windowed_counts(bookings: DataFrame, cities: DataFrame, size: str = "30 seco
     return counts.select("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bookings")
 
 
-def stream_booking_counts(
+def start_booking_counts(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
+    out_dir: str,
     watermark: str | None = None,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> DataFrame:
-    """Read bookings as a stream and keep sliding-window counts per region, emitting changed windows.
+    available_now: bool = False,
+    cities: DataFrame | None = None,
+) -> StreamingQuery:
+    """Start keeping sliding-window booking counts per region, emitting changed windows.
 
     Each trigger writes the windows whose count changed (update mode) to its
     own folder; the checkpoint holds the window state, so a restart resumes
-    without losing or double-counting bookings. Returns the latest emitted
-    count of every (region, window).
+    without losing or double-counting bookings. The cities are matched to regions
+    once, at the start. The query runs until it is stopped, or to the end of the
+    present input with ``available_now``.
     """
     paths = JobPaths(spark, "booking_counts", out_dir)
-    cities = with_region(read_table(spark, data_dir, "cities_population"), read_table(spark, data_dir, "cities_regions"))
+    if cities is None:
+        cities = with_region(read_table(spark, data_dir, "cities_population"), read_table(spark, data_dir, "cities_regions"))
     bookings = read_table_stream(spark, data_dir, "bookings", max_files_per_trigger)
-    counts = windowed_counts(bookings, cities, watermark=watermark)
+    counts = windowed_counts(bookings, materialize(cities), watermark=watermark)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, paths.output, batch_id)
 
-    run_batches(counts, emit, paths.checkpoint, available_now, output_mode="update")
-    emitted = read_output(spark, paths.output, StructType([*COUNTS_SCHEMA.fields, StructField("batch_id", LongType())]))
+    return run_batches(counts, emit, paths.checkpoint, available_now, output_mode="update")
+
+
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest emitted count of every (region, window)."""
+    emitted = read_output(spark, JobPaths(spark, "booking_counts", out_dir).output, StructType([*COUNTS_SCHEMA.fields, StructField("batch_id", LongType())]))
     return latest_per_key(emitted, ["region", "window_start"], ["window_end", "bookings"]).select(
         "region", "window_start", "window_end", F.col("bookings").cast("long")
     )
 
 
+def stream_booking_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, watermark: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Count all bookings that have landed so far, as a stream; return the current counts."""
+    out_dir = out_dir or scratch_path(spark, "booking_counts")
+    start_booking_counts(spark, data_dir, out_dir, watermark, max_files_per_trigger, available_now=True)
+    return current_counts(spark, out_dir)
+
+
 def booking_counts_watermarked(spark: SparkSession, data_dir: str, watermark: str = "10 minutes", out_dir: str | None = None) -> DataFrame:
     """Windowed counts with an event-time watermark: bounded state, bookings later than the watermark dropped."""
     return stream_booking_counts(spark, data_dir, out_dir, watermark=watermark)
 
 
-def run_region_job(spark: SparkSession, data_dir: str, out_dir: str, threshold: int = 100_000_000) -> DataFrame:
-    """The whole region job: region report and growth totals written, then the windowed booking counts."""
-    from logtally.plans.regions import region_report_job
+def run_region_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: int = 100_000_000,
+    delimited: bool = False,
+    available_now: bool = True,
+) -> DataFrame:
+    """The whole region job: region report and growth totals written, then the windowed booking counts.
 
-    report = region_report_job(spark, data_dir, f"{out_dir}/report", threshold)
-    stream_booking_counts(spark, data_dir, f"{out_dir}/booking_counts")
-    return report
+    With ``delimited`` the city and region files are semicolon-separated text
+    (``cities_population.csv`` and ``cities_regions.csv``). The booking counts end
+    with the present input; without ``available_now`` they run on, and
+    ``spark.streams.active`` lists their query.
+    """
+    out_dir = out_dir or scratch_path(spark, "region_job")
+    read = read_delimited_table if delimited else read_table
+    population, regions = read(spark, data_dir, "cities_population"), read(spark, data_dir, "cities_regions")
+    matched = materialize(with_region(population, regions))
+    write_table(region_report(matched), f"{out_dir}/report/region_report")
+    write_table(project_growth(distinct_cities(population), threshold), f"{out_dir}/report/growth_totals")
+    start_booking_counts(spark, data_dir, f"{out_dir}/booking_counts", available_now=available_now, cities=matched)
+    return spark.read.parquet(f"{out_dir}/report/region_report")
 
 
 def main(argv: list[str]) -> None:

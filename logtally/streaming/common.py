@@ -169,7 +169,7 @@ def advance_mark(state: VersionedState, batch_id: int, previous: int | None, fre
 class CompactedTable:
     """A latest-row-per-key table kept as a compacted base plus per-batch changes.
 
-    Batch ``b`` writes only the rows it changed. Every ``every`` batches the
+    Batch ``b`` writes only the rows it changed. Every ``every`` batch ids the
     base is rewritten with all changes folded in, so a batch writes in
     proportion to what it touched, and a read merges one base with at most
     ``every - 1`` small change sets.
@@ -186,7 +186,8 @@ class CompactedTable:
 
     def _last_base(self, batch_id: int) -> int:
         """The last batch id before ``batch_id`` that wrote a base (-1 when none)."""
-        return (batch_id // self.every) * self.every - 1
+        last = self.base.last(batch_id)
+        return -1 if last is None else last
 
     def before(self, batch_id: int) -> DataFrame:
         """The table as it stood before batch ``batch_id``."""
@@ -202,7 +203,7 @@ class CompactedTable:
     def write(self, batch_id: int, changed: DataFrame) -> None:
         """Record the rows batch ``batch_id`` changed; fold everything into a new base every ``every`` batches."""
         self.changes.append(batch_id, changed)
-        if batch_id % self.every == self.every - 1:
+        if batch_id - self._last_base(batch_id) >= self.every:
             folded = self._latest(self.before(batch_id).unionByName(changed.select(*self.schema.fieldNames())))
             self.base.write(batch_id, folded)
 

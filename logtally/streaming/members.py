@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logtally.functions import text
 from logtally.plans.dialog import INTENTS_CTE
 from logtally.sources import read_table_stream
-from logtally.streaming.common import JobPaths
+from logtally.streaming.common import AppendLog, JobPaths, read_output, run_batches
 
 MEMBER_SCHEMA = StructType([StructField("name", StringType()), StructField("first_seq", LongType())])
 
@@ -21,39 +17,22 @@ MEMBER_SCHEMA = StructType([StructField("name", StringType()), StructField("firs
 NEW_MEMBERS_SQL = INTENTS_CTE + "select name, first_seq from registry"
 
 
-def _first_registration(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a name the first time it is seen, with its smallest seq in that batch; never again."""
-    first = None
-    for pdf in batches:
-        m = pdf["seq"].min()
-        first = m if first is None or m < first else first
-    if state.exists or first is None:
-        return
-    state.update((int(first),))
-    yield pd.DataFrame({"name": [key[0]], "first_seq": [int(first)]})
-
-
 def stream_new_members(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read chat as a stream and emit each newly registered name once, with its first seq.
 
-    Names are keyed state in the checkpointed state store (one flag per
-    name), so a name is never emitted twice, also after a restart. The file
-    sink commits each batch's new names exactly once.
+    What was emitted is the registry: a batch reduces its registrations to the
+    smallest seq per name and emits the names that no earlier batch did. An
+    emitted name is final, so ``first_seq`` is the smallest of all only if chat
+    files arrive in order of seq; within a batch any order will do.
     """
     paths = JobPaths(spark, "new_members", out_dir)
     chat = read_table_stream(spark, data_dir, "chat", max_files_per_trigger)
     registrations = chat.where(text.intent(F.col("content")) == "register").select(text.extract_name(F.col("content")).alias("name"), "seq")
-    registrations = registrations.where(F.col("name").isNotNull())
-    new_names = registrations.groupBy("name").applyInPandasWithState(
-        _first_registration, MEMBER_SCHEMA, "first_seq long", "append", GroupStateTimeout.NoTimeout
-    )
-    query = (
-        new_names.writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(MEMBER_SCHEMA).parquet(paths.output)
+    registry = AppendLog(spark, paths.output, MEMBER_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("name").agg(F.min("seq").alias("first_seq"))
+        registry.append(batch_id, first.join(registry.before(batch_id), "name", "left_anti"))
+
+    run_batches(registrations.where(F.col("name").isNotNull()), process, paths.checkpoint)
+    return read_output(spark, paths.output, MEMBER_SCHEMA).select(*MEMBER_SCHEMA.fieldNames())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from logtally.operators.occupancy import LAST_ROUND
+from logtally.operators.occupancy import LAST_ROUND, MOVE_KEYS
 from logtally.sources import read_table_stream
 from logtally.streaming.common import JobPaths, VersionedState, latest_per_key, read_output, run_batches, write_batch
 
@@ -41,22 +41,24 @@ def stream_occupancy_totals(
 ) -> DataFrame:
     """Read the movement log as a stream and keep each road's totals, correcting them for late moves.
 
-    Resent lines are dropped by a streaming deduplication on (road, round,
-    from, to). Each batch adds its moves' nets to the stored per-(road,
+    Resent lines are dropped by a streaming deduplication on all five
+    values. Each batch adds its moves' nets to the stored per-(road,
     period) nets and re-emits the totals of the roads it touched, so the
     latest emitted total of every (road, round) is always current.
     """
     paths = JobPaths(spark, "occupancy_totals", out_dir)
     nets_state = VersionedState(spark, f"{paths.state}/nets", NET_SCHEMA)
     moves = read_table_stream(spark, data_dir, "moves", max_files_per_trigger)
-    fresh_moves = moves.dropDuplicates(["road_id", "round", "from_segment", "to_segment"])
+    fresh_moves = moves.dropDuplicates(MOVE_KEYS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         added = period_nets(batch, every, LAST_ROUND)
         nets = nets_state.before(batch_id).unionByName(added).groupBy("road_id", "period").agg(F.sum("net").cast("long").alias("net"))
         nets = nets_state.write(batch_id, nets)
         touched = batch.select("road_id").distinct()
         write_batch(totals_for(nets, touched, every, LAST_ROUND), paths.output, batch_id)
+        batch.unpersist()
 
     run_batches(fresh_moves, process, paths.checkpoint)
     emitted = read_output(spark, paths.output, TOTALS_SCHEMA)

@@ -4,6 +4,7 @@ import pytest
 from compare import assert_same, duck_rows
 
 from logtally.plans import regions as job
+from logtally.streaming.bookings import run_region_job
 
 CASES = [
     ("cities_with_region", job.cities_with_region, job.CITIES_WITH_REGION_SQL, ["city", "region", "id", "population"]),
@@ -18,7 +19,7 @@ CASES = [
     ("region_booking_rate", job.region_booking_rate, job.REGION_BOOKING_RATE_SQL, ["region", "bookings", "total_population", "bookings_per_1000"]),
     ("unknown_city_bookings", job.unknown_city_bookings, job.UNKNOWN_CITY_BOOKINGS_SQL, ["value", "reason", "bookings", "first_ts", "last_ts"]),
     ("city_tables_ingest", job.city_tables_ingest, job.CITY_TABLES_INGEST_SQL, ["id", "city", "population"]),
-    ("region_report_job", job.region_report_job, job.REGION_REPORT_JOB_SQL, ["region", "total_population", "max_population", "n_cities"]),
+    ("region_report_job", run_region_job, job.REGION_REPORT_JOB_SQL, ["region", "total_population", "max_population", "n_cities"]),
     ("booking_surges", job.booking_surges, job.BOOKING_SURGES_SQL, ["region", "hour_start", "bookings", "trailing_mean"]),
     ("region_match_repairs", job.region_match_repairs, job.REGION_MATCH_REPAIRS_SQL, ["id", "city", "population", "listed_city", "region"]),
     ("booking_forecast", job.booking_forecast, job.BOOKING_FORECAST_SQL, ["region", "hour_start", "bookings", "forecast"]),

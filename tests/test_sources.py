@@ -5,7 +5,7 @@ import time
 from pyspark.sql import functions as F
 
 from logtally.operators import regions as rg
-from logtally.sources import read_delimited, read_table
+from logtally.sources import read_delimited, read_delimited_table, read_table
 from logtally.sources import schemas
 from logtally.sources.keyed import read_keyed_log, write_keyed_log
 from logtally.streaming.bookings import rate_bookings, run_region_job
@@ -55,3 +55,17 @@ def test_region_job_runs_end_to_end(spark, data_root):
     assert report.columns == ["region", "total_population", "max_population", "n_cities"]
     assert spark.read.parquet(f"{out}/report/growth_totals").count() > 0
     assert spark.read.parquet(f"{out}/booking_counts/output").count() > 0
+
+
+def test_region_job_reads_delimited_text(spark, data_root):
+    # Made-up city names that need quotes: a separator, a line break, quotes, outer spaces; and a malformed number.
+    folder = tempfile.mkdtemp(prefix="text-")
+    with open(os.path.join(folder, "cities_population.csv"), "w", newline="") as f:
+        f.write('id;city;population\n1;"A;b";200000000\n2;"C\r\nd";3\n3;"E ""f""";n/a\n4;" G ";4\n5;;5\n6;"";6\n')
+    with open(os.path.join(folder, "cities_regions.csv"), "w", newline="") as f:
+        f.write('city;region\n"A;b";X\n"C\r\nd";X\n"E ""f""";Y\n" G ";Y\n')
+    rows = read_delimited_table(spark, folder, "cities_population").collect()
+    assert [r["city"] for r in rows] == ["A;b", "C\r\nd", 'E "f"', " G ", None, ""]
+    read_table(spark, os.path.join(data_root, "sf0.001"), "bookings").write.parquet(f"{folder}/bookings.parquet")
+    report = run_region_job(spark, folder, tempfile.mkdtemp(prefix="region-job-"), delimited=True)
+    assert sorted(map(tuple, report.collect())) == [("X", 200000003, 200000000, 2), ("Y", 4, 4, 2)]

@@ -5,9 +5,12 @@ import tempfile
 
 import pytest
 from compare import assert_same
+from pyspark.sql import functions as F
 from streams import boundaries, land_part, land_ranges, new_landing
 
 from logtally.plans import changelog, dialog, occupancy, regions, sensors
+from logtally.sources import read_table_stream
+from logtally.sources.keyed import encode_int
 from logtally.streaming import bookings as sb
 from logtally.streaming import changelog as sc
 from logtally.streaming import dialog as sd
@@ -95,6 +98,37 @@ def test_recent_stats_stream(spark, src):
     assert_same(got, src, sw.RECENT_STATS_FINAL_SQL, columns=["city", "mean_temperature", "min_humidity", "max_humidity", "last_seq"])
 
 
+def test_mean_changes_of_partitions_read_at_different_speeds(spark, src):
+    root, out = new_landing(src), _out()
+    for i, part in enumerate(("partition % 2 = 0", "partition % 2 = 1")):  # one half of the partitions lands first
+        land_part(src, root, "keyed_log", i, part)
+    log = read_table_stream(spark, root, "keyed_log", 1)
+    sc.start_mean_changes(log, out, available_now=True, partitions=range(8))
+    assert_same(spark.read.parquet(f"{out}/output").select("seq", "mean"), src, changelog.MEAN_CHANGES_SQL)
+
+
+def test_byte_records_get_distinct_seqs_and_are_forwarded_until_stopped(spark, src):
+    root, out = new_landing(src), _out()
+    cuts = boundaries(src, ("keyed_log",), 2)
+    land_ranges(src, root, ("keyed_log",), cuts, range(0, 1))
+    log = read_table_stream(spark, root, "keyed_log")
+    topic = log.select(
+        F.col("key").cast("binary").alias("key"), encode_int(F.col("value")).alias("value"), "partition", F.col("seq").alias("offset"), F.col("ts").alias("timestamp")
+    )
+    queries = sc.start_topic_job(topic, out, range(8))
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        land_ranges(src, root, ("keyed_log",), cuts, range(1, 2))  # more records arrive while it runs
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    sql = "select distinct partition, seq, key, value from keyed_log where value > 15"
+    assert_same(sc.forwarded_records(spark, out), src, sql, columns=["partition", "offset", "key", "value"])
+
+
 def test_new_members_stream(spark, src):
     root = new_landing(src)
     cuts = boundaries(src, ("chat",), 3)
