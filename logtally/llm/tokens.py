@@ -48,37 +48,50 @@ class Encoder:
     A piece is white space and the characters up to the next white space, or up
     to a mark that follows a plain word. Byte-level tokenizers split there in any case, so the ids are those of the
     whole text. New pieces are encoded together, with ``GAP`` between them,
-    which no token of the vocabulary joins to anything else.
+    which no token of the vocabulary joins to anything else. Most are plain words;
+    nothing inside those can be split, so they go to the vocabulary's merges at once.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
         self.pieces = re.compile(f"[{WHITE}]*[{LETTERS}]+(?![^{WHITE}{MARKS}])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.known: dict[str, bytes] = {}
         self.limit = limit
-        (self.gap,) = self.ids(GAP)
+        (self.gap,) = self.ids(self.tokenizer, GAP)
         shown = self.tokenizer.id_to_token(self.gap)
         if any(shown in token for token in self.tokenizer.get_vocab() if token != shown):
             raise ValueError(f"{path} has tokens that hold the character {GAP!r}")
+        self.is_word = re.compile(f" ?[{LETTERS.removeprefix('0-9')}]+").fullmatch
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.Split(shown, "isolated")
+        # How the vocabulary writes each character of a plain word.
+        written = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.written = {ord(c): written(c)[0][0] for c in map(chr, range(0x250)) if c == GAP or self.is_word(f" {c}")} | {ord(" "): written(" ")[0][0]}
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    @staticmethod
+    def ids(tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, pieces: set[str]) -> None:
         # Trailing white space and the gap itself would be split differently next to a gap.
         alone = {p for p in pieces if GAP in p or p.isspace()}
         for piece in alone:
-            self.known[piece] = self.ids(piece).tobytes()
-        together = list(pieces - alone)
-        if together:
-            ids = self.ids(GAP.join(together))
+            self.known[piece] = self.ids(self.tokenizer, piece).tobytes()
+        words = list(filter(self.is_word, pieces))
+        self.learn_together(words, self.merges, GAP.join(words).translate(self.written))
+        others = list(pieces - alone - set(words))
+        self.learn_together(others, self.tokenizer, GAP.join(others))
+
+    def learn_together(self, pieces: list[str], tokenizer, joined: str) -> None:
+        if pieces:
+            ids = self.ids(tokenizer, joined)
             ends, data = 4 * np.append(np.flatnonzero(ids == self.gap), len(ids)), ids.tobytes()
             since = 0
-            for piece, end in zip(together, ends.tolist(), strict=True):
+            for piece, end in zip(pieces, ends.tolist(), strict=True):
                 self.known[piece] = data[since:end]
                 since = end + 4
 
