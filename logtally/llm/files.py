@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyarrow import NativeFile, fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 def create(folder: str, suffix: str, number: int = 0) -> tuple[str, NativeFile]:
@@ -23,3 +24,12 @@ def open_file(path: str) -> NativeFile:
     """An existing file, open for reading at any position."""
     store, inside = fs.FileSystem.from_uri(path)
     return store.open_input_file(inside)
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """``files`` (a row for each ``path``) dealt out so that about each file has a task of its own.
+
+    The number is given because Spark would otherwise put such short rows
+    into one task, which would then read all files.
+    """
+    return files.repartitionByRange(max(1, files.count()), "path")

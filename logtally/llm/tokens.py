@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.common import SLICE, settled
-from logtally.llm.files import create, open_file
+from logtally.llm.files import create, open_file, spread
 from logtally.session import scratch_path
 
 MAGIC = b"IDPLANE1"
@@ -254,5 +254,4 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    each = files.select("path", "start").repartition(F.col("path"))
-    return each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return spread(files.select("path", "start")).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

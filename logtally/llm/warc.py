@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.common import settled, utf8
-from logtally.llm.files import create, open_file
+from logtally.llm.files import create, open_file, spread
 from logtally.session import scratch_path
 
 FRAME_BYTES = 1 << 20  # records that make a frame, before compression
@@ -201,5 +201,4 @@ def read_archives(index: DataFrame) -> DataFrame:
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    files = index.select("path").distinct().repartition(F.col("path"))
-    return files.mapInArrow(read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
+    return spread(index.select("path").distinct()).mapInArrow(read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
