@@ -77,8 +77,8 @@ class Encoder:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, pieces: set[str]) -> None:
-        # Trailing white space and the gap itself would be split differently next to a gap.
-        alone = {p for p in pieces if GAP in p or p.isspace()}
+        # Trailing white space, a leading apostrophe ('tis) and the gap itself would be split differently next to a gap.
+        alone = {p for p in pieces if GAP in p or p[0] == "'" or p.isspace()}
         for piece in alone:
             self.known[piece] = self.ids(self.tokenizer, piece).tobytes()
         words = list(filter(self.is_word, pieces))

@@ -46,6 +46,16 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, bits):
     assert tokens.read_tokens(tokens.write_tokens(docs.limit(0), path)).count() == 0
 
 
+def test_leading_apostrophes_are_encoded_as_in_the_text_alone():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    texts = [f"{quote}{word} (new-{word})" for word in ("tis", "the", "some", "many", "did", "red", "very", "llama", "x") for quote in ("'", "''", " '", "\n'")]
+    for text, ids in zip(texts, tokens.Encoder(path).encode(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
     pages = [(i, f"http://h/{i}" if i % 4 else None, text) for i, text in enumerate([*TEXTS, TEXTS[0], TEXTS[0], "a\r\n\r\nb"])]
