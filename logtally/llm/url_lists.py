@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 MAX_PATH_PARTS = 8  # leading path segments that an entry can name
 
 
+def listed_key(key: Column) -> Column:
+    """A list's key in the form of :func:`keys`: host in lower case without final dot, path as written without repeated and final slashes."""
+    name, path = F.regexp_extract(key, r"^([^/]*?)\.?(?:/|$)", 1), F.regexp_extract(key, r"/.*", 0)
+    return F.concat(F.lower(name), F.regexp_replace(path, r"/+(?=/|$)", ""))
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals (``key``, ``list``, ``since``, ``until``) in which entries are active.
 
@@ -22,10 +28,11 @@ def validity(entries: DataFrame) -> DataFrame:
     from an ``add`` up to the next ``remove`` of the same key and list, which it
     doesn't include; without one, ``until`` is null. Repeated entries change
     nothing, a ``remove`` wins over an ``add`` of the same moment, and entries
-    with a null in ``key``, ``action`` or ``at`` are ignored.
+    with a null in ``key``, ``action`` or ``at`` are ignored. Keys are given in
+    the form of :func:`keys`.
     """
     clean = entries.where("key is not null and action in ('add', 'remove') and at is not null")
-    moments = clean.groupBy(F.lower("key").alias("key"), "list", "at").agg((F.max("action") == "add").alias("adds"))
+    moments = clean.groupBy(listed_key(F.col("key")).alias("key"), "list", "at").agg((F.max("action") == "add").alias("adds"))
     order = Window.partitionBy("key", "list").orderBy("at")
     changes = moments.withColumn("before", F.lag("adds", 1, False).over(order)).where("adds != before")
     return changes.withColumn("until", F.lead("at").over(order)).where("adds").select("key", "list", F.col("at").alias("since"), "until")

@@ -176,3 +176,18 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     key = lambda row: str(row)
     assert sorted(((r["page_id"], r["url"], r["lists"], r["blocked"]) for r in found), key=key) == sorted(((c[0], c[1], c[3], bool(c[3])) for c in captures), key=key)
     assert url_lists.judge_captures(frame.limit(0), listed.limit(0)).count() == 0
+
+
+def blocked_pages(spark, keys: list[str], urls: list[str]) -> list[str]:
+    """Those of ``urls`` that a list with ``keys`` blocks."""
+    day = dt.datetime(2026, 3, 1)
+    frame = spark.createDataFrame([(i, url, day) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    listed = spark.createDataFrame([(key, "ads", "add", day) for key in keys], "key string, list string, action string, at timestamp")
+    return [r["url"] for r in url_lists.judge_captures(frame, listed).where("blocked").orderBy("page_id").collect()]
+
+
+def test_listed_paths_match_with_capitals_and_final_slashes(spark):
+    keys = ["OK.org/Ads/X", "ok.org/track/", "ok.org//a//b", "Dot.net./P", "whole.com/", "/org"]
+    named = ["http://Ok.org/Ads/X/y", "http://ok.org/track", "http://ok.org/track/1", "http://ok.org/a/b", "http://dot.net/P", "http://whole.com/"]
+    others = ["http://ok.org/ads/x", "http://ok.org/tracks", "http://ok.org/A/b", "http://dot.net/p"]
+    assert blocked_pages(spark, keys, named + others) == named
