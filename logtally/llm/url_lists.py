@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_PATH_PARTS = 8  # leading path segments that an entry can name
-
 
 def listed_key(key: Column) -> Column:
     """A list's key in the form of :func:`keys`: host in lower case without final dot, path as written without repeated and final slashes."""
@@ -49,9 +47,9 @@ def keys(url: Column) -> Column:
     labels = F.split(name, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.regexp_extract(url, r"^\s*[^:/?#]+://[^/?#]*([^?#\s]*)", 1)
-    parts = F.slice(F.filter(F.split(path, "/"), lambda p: p != ""), 1, MAX_PATH_PARTS)
-    prefixes = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda i: F.concat(name, F.lit("/"), F.array_join(F.slice(parts, 1, i), "/")))
-    return F.when(name.isNotNull(), F.array_distinct(F.concat(domains, F.slice(prefixes, 2, MAX_PATH_PARTS))))
+    parts = F.filter(F.split(path, "/"), lambda p: p != "")
+    prefixes = F.transform(parts, lambda _, i: F.concat(name, F.lit("/"), F.array_join(F.slice(parts, F.lit(1), i + 1), "/")))
+    return F.when(name.isNotNull(), F.array_distinct(F.concat(domains, prefixes)))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:

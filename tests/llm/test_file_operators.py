@@ -191,3 +191,8 @@ def test_listed_paths_match_with_capitals_and_final_slashes(spark):
     named = ["http://Ok.org/Ads/X/y", "http://ok.org/track", "http://ok.org/track/1", "http://ok.org/a/b", "http://dot.net/P", "http://whole.com/"]
     others = ["http://ok.org/ads/x", "http://ok.org/tracks", "http://ok.org/A/b", "http://dot.net/p"]
     assert blocked_pages(spark, keys, named + others) == named
+
+
+def test_listed_paths_can_be_deep(spark):
+    path = "/".join(f"d{i}" for i in range(40))
+    assert blocked_pages(spark, [f"ok.org/{path}/bad.zip"], [f"http://ok.org/{path}/bad.zip?v=1", f"http://ok.org/{path}/good.zip"]) == [f"http://ok.org/{path}/bad.zip?v=1"]
