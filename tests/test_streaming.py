@@ -1,10 +1,12 @@
 """Streams equal their batch results across micro-batches, stops, restarts and redelivered copies."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from compare import assert_same
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from streams import boundaries, land_part, land_ranges, new_landing
 
@@ -129,6 +131,17 @@ def test_byte_records_get_distinct_seqs_and_are_forwarded_until_stopped(spark, s
     assert_same(sc.forwarded_records(spark, out), src, sql, columns=["partition", "offset", "key", "value"])
 
 
+def test_topics_with_many_partitions_lose_no_records(spark):
+    folder, out = f"{_out()}/topic", _out()
+    rows = [(1024, 0), (0, 1), (0, 1), (1025, 0), (1, 1)]  # one of them is a copy
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    spark.createDataFrame([(b"k", bytes([0, 0, 0, 20]), *row, dt.datetime(2026, 3, 1)) for row in rows], schema).write.parquet(folder)
+    with pytest.raises(StreamingQueryException, match="no common order"):  # the mean needs one
+        sc.start_topic_job(spark.readStream.schema(schema).parquet(folder), out, [0, 1, 1024, 1025], available_now=True)
+    found = sc.forwarded_records(spark, out).collect()
+    assert sorted((r["partition"], r["offset"]) for r in found) == [(0, 1), (1, 1), (1024, 0), (1025, 0)]
+
+
 def test_new_members_stream(spark, src):
     root = new_landing(src)
     cuts = boundaries(src, ("chat",), 3)
