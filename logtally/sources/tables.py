@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.sources import schemas
@@ -40,16 +43,25 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def _fields_span_lines(spark: SparkSession, path: str, sep: str) -> bool:
+    """Whether a field may hold a line break: some line has a quote left after its complete quoted fields are taken out."""
+    line = F.regexp_replace("value", '""', "")
+    rest = F.regexp_replace(line, f'(^|{re.escape(sep)})"[^"]*"(?={re.escape(sep)}|$)', "$1")
+    found = rest.contains('"') | F.col("value").rlike(r"\r[^\r]")
+    return bool(spark.read.text(path, lineSep="\n").agg(F.max(found)).first()[0])
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";", header: bool = True) -> DataFrame:
     """CSV scan with a header, a delimiter and a declared schema.
 
     Fields are bound by position; a malformed number becomes null rather
     than failing the job, so validation can quarantine the row later. Quoted
-    fields may hold separators, line breaks and doubled quotes, so each file is
-    read by one task: split large tables into several files.
+    fields may hold separators, line breaks and doubled quotes. The text is looked
+    through for line breaks in fields first: only with them is each file read by
+    one task, otherwise large files are split.
     """
     # An empty field takes nullValue and a quoted empty one is empty text; with the default they would both be null.
-    return spark.read.schema(schema).csv(path, header=header, sep=sep, mode="PERMISSIVE", escape='"', multiLine=True, nullValue="\0")
+    return spark.read.schema(schema).csv(path, header=header, sep=sep, mode="PERMISSIVE", escape='"', multiLine=_fields_span_lines(spark, path, sep), nullValue="\0")
 
 
 def read_delimited_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,8 +91,6 @@ def read_telemetry(spark: SparkSession, path: str, topics: list[str] | None = No
     the name as written in the topic. The payload stays JSON text for
     :func:`logtally.operators.weather.parse_telemetry`-style parsing.
     """
-    from pyspark.sql import functions as F
-
     reader = spark.readStream if streaming else spark.read
     raw = reader.schema(schemas.TELEMETRY).parquet(path)
     weather = raw.where(F.col("topic").rlike(r"^/smartcity/[^/]+$"))

@@ -48,6 +48,23 @@ def test_csv_with_declared_schema(spark):
     assert [r["reason"] for r in quarantine.collect()] == ["null_population"]
 
 
+def test_large_text_files_are_split_unless_fields_hold_line_breaks(spark):
+    # Made-up city names with separators, quotes and, in the second file, a line break beside stray quotes.
+    rows = [f'{i};"A;""b"" {i}";{i}\n' for i in range(2000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for extra, name, split in (('2000;"";1\r\n', "", True), ('2000;"5"" C\nd";1\n2001;6" e;"2"\n', '5" C\nd', False)):
+            path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "cities.csv")
+            with open(path, "w", newline="") as f:
+                f.write("".join(["id;city;population\n", *rows, extra]))
+            df = read_delimited(spark, path, schemas.CITIES_POPULATION)
+            assert (df.rdd.getNumPartitions() > 1) == split
+            found = {r["id"]: (r["city"], r["population"]) for r in df.collect()}
+            assert found[7] == ('A;"b" 7', 7) and found[2000] == (name, 1) and len(found) == (2001 if split else 2002)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_region_job_runs_end_to_end(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     out = tempfile.mkdtemp(prefix="region-job-")
