@@ -183,6 +183,8 @@ def with_copies(docs: DataFrame, size: str, source: str, key: list[str], weights
     ``key`` columns decides about rounding, so reruns agree and rows with equal
     keys get equal numbers of copies. A document without words has no copies.
     A null source is a source of its own. A column named ``mix`` is replaced.
+    More than ``MAX_SOURCES`` sources are an error; group them first, such as
+    small domains into one.
     """
     inputs = [
         F.col(source).alias("source"),
