@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import contamination, mixture, quality, sharding, simhash, substrings, tokens, toxicity, warc
+from logtally.llm import contamination, mixture, nearest, quality, sharding, simhash, substrings, tokens, toxicity, warc
 from logtally.llm.common import read_corpus, settled
 
 SHARDS = 40
@@ -20,6 +20,8 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 MOST_COPIES = 3
 SHINGLE, MOST_BITS = 4, 4
 WARC_DATE = "2026-03-01T00:00:00Z"
+SCALE, NEIGHBOURS = 256, 5  # steps that a unit of a vector is divided into, and hits for each query
+QUERY_EVERY = 50  # vectors whose id this divides are searched for
 FOLDS = 5  # one fold of the labelled documents is never learned from
 
 
@@ -105,3 +107,12 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents, write the ids to plane files and describe what is read back from them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return tokens.read_tokens(tokens.write_tokens(read_corpus(spark, data_dir, "documents"), tokenizer))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector, in whole steps of 1/256."""
+    stored = read_corpus(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("values"))
+    # Infinity and NaN fail the comparison with the largest double, or are greater.
+    usable = F.forall("values", lambda x: x.isNotNull() & (F.abs(x) <= F.lit(1.7976931348623157e308)))
+    vectors = stored.where(F.col("values").isNotNull() & usable).select("vec_id", F.transform("values", lambda x: F.floor(SCALE * x)).alias("vector"))
+    return nearest.top_k(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
