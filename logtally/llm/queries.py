@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
     labels = read_corpus(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    net = toxicity.fit(docs.join(labels, "doc_id"))
+    net = toxicity.fit(docs, labels)
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity(net).alias("score"), toxicity.threshold(net).alias("threshold"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "threshold", (F.col("score") >= F.col("threshold")).alias("flagged"))
 
