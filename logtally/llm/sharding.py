@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.common import free_name, settled
+from logtally.llm.common import settled
 
-RANGE_ROWS = 100_000  # records a range should hold at most
-RANGE_BYTES = 64 << 20  # bytes a range should hold at most
-SAMPLES = 50  # sampled keys for each range
+RANGE_ROWS = 1_000_000  # records a range should hold at most; a task sorts them and can spill
+RANGE_BYTES = 512 << 20  # bytes a range should hold at most
+SAMPLES = 20  # sampled keys for each range, about 4 million at 100 TB
 OVERFULL = 2.0  # times its share at which a range is subdivided
 
 
@@ -78,31 +78,25 @@ def assign_shards(records: DataFrame, shards: int, size: str, key: list[str]) ->
     others, so equal values of the first stay together as far as sizes allow.
     Shards differ in total ``size`` by about one record. Records that agree in
     all of ``key`` share a range and may fill two shards in any order. A column named
-    ``place`` is replaced. An empty table gives an empty one.
+    ``place`` is replaced, all others may have any name. An empty table gives an empty one.
     """
-    high, low, ranged = (free_name(records, name) for name in ("high", "low", "range"))
-    keyed = records.withColumns({high: F.xxhash64(key[0]), low: F.xxhash64(*key[1:])})
-    keys = keyed.select(F.col(high).alias("high"), F.col(low).alias("low"), F.col(size).alias("size"))
-    rows, total = keys.agg(F.count("*"), F.sum("size")).first()
+    row = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in records.columns if c.lower() != "place"])
+    keyed = records.select(F.xxhash64(key[0]).alias("high"), F.xxhash64(*key[1:]).alias("low"), F.col(size).alias("size"), row.alias("row"))
+    rows, total = keyed.agg(F.count("*"), F.sum("size")).first()
     parts = max(shards, -(-rows // RANGE_ROWS), -(-(total or 0) // RANGE_BYTES))
-    splitters = find_splitters(keys, parts)
+    splitters = find_splitters(keyed.select("high", "low", "size"), parts)
 
-    before = Window.partitionBy(ranged).orderBy(high, low).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = F.struct(F.count("*").over(before).alias("row"), F.sum(size).over(before).alias("filled"))
-    placed = settled(keyed.withColumn(ranged, range_of(F.col(high), F.col(low), splitters)).withColumn("place", place).drop(high, low))
+    before = Window.partitionBy("range").orderBy("high", "low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = keyed.withColumn("range", range_of(F.col("high"), F.col("low"), splitters))
+    placed = settled(ranged.select("row", "size", "range", F.count("*").over(before).alias("nth"), F.sum("size").over(before).alias("filled")))
 
     # One row for each range, then one for each shard.
-    own = placed.groupBy(F.col(ranged).alias("of_range")).agg(F.max("place.row").alias("rows"), F.max("place.filled").alias("bytes"))
-    earlier = Window.orderBy("of_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = own.select("of_range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("rows", "bytes")])
-    middle = F.col("place.filled") + F.col("bytes_before") - F.col(size) / 2
-    located = placed.join(offsets, F.col(ranged) == F.col("of_range")).withColumn(
-        "place",
-        F.struct(
-            F.least(F.floor(middle * shards / F.lit(max(1, total or 0))), F.lit(shards - 1)).cast("int").alias("shard"),
-            (F.col("place.row") + F.col("rows_before") - 1).alias("row"),
-        ),
-    )
-    first = located.groupBy(F.col("place.shard").alias("of_shard")).agg(F.min("place.row").alias("first"))
-    slot = F.struct("place.shard", (F.col("place.row") - F.col("first")).alias("slot"))
-    return located.join(F.broadcast(first), F.col("place.shard") == F.col("of_shard")).select(*[c for c in records.columns if c.lower() != "place"], slot.alias("place"))
+    own = placed.groupBy("range").agg(F.max("nth").alias("rows"), F.max("filled").alias("bytes"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = own.select("range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("rows", "bytes")])
+    middle = F.col("filled") + F.col("bytes_before") - F.col("size") / 2
+    shard = F.least(F.floor(middle * shards / F.lit(max(1, total or 0))), F.lit(shards - 1)).cast("int")
+    located = placed.join(offsets, "range").select("row", shard.alias("shard"), (F.col("nth") + F.col("rows_before") - 1).alias("nth"))
+    first = located.groupBy("shard").agg(F.min("nth").alias("first"))
+    place = F.struct("shard", (F.col("nth") - F.col("first")).alias("slot"))
+    return located.join(F.broadcast(first), "shard").select("row.*", place.alias("place"))

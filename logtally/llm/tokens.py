@@ -32,6 +32,7 @@ from logtally.session import scratch_path
 MAGIC = b"IDPLANE1"
 CHUNK = 1 << 16  # ids in a chunk
 END = 0  # id that closes each document
+FILE_BYTES = 256 << 20  # of text whose ids go into a file; less if there would be too few files to use all cores
 
 GAP = "\0"
 
@@ -50,6 +51,8 @@ class Encoder:
     whole text. New pieces are encoded together, with ``GAP`` between them,
     which no token of the vocabulary joins to anything else. Most are plain words;
     nothing inside those can be split, so they go to the vocabulary's merges at once.
+    A text that holds one of the tokenizer's added tokens is encoded as a whole,
+    because those are looked for before anything is split.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
@@ -57,7 +60,8 @@ class Encoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or "(?!)").search
         self.pieces = re.compile(f"[{WHITE}]*[{LETTERS}]+(?![^{WHITE}{MARKS}])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.known: dict[str, bytes] = {}
         self.limit = limit
@@ -98,9 +102,12 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > self.limit:
             self.known.clear()
-        cut = [self.pieces(text) for text in texts]
-        self.learn(set().union(*cut).difference(self.known))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in cut]
+        cut = [None if self.has_added(text) else self.pieces(text) for text in texts]
+        self.learn(set().union(*filter(None, cut)).difference(self.known))
+        return [
+            self.ids(self.tokenizer, text) if pieces is None else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
+            for text, pieces in zip(texts, cut, strict=True)
+        ]
 
 
 @cache
@@ -231,7 +238,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, pla
             writer.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "first": pa.array([first], pa.int64()), "n_tokens": [n_tokens]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(4 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // FILE_BYTES))
+    ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     files = settled(ordered.mapInArrow(write, "path string, first bigint, n_tokens bigint"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("start"), "n_tokens")

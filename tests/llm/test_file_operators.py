@@ -13,9 +13,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.llm import mixture, sharding, tokens, toxicity, url_lists, warc
+from logtally.llm import mixture, queries, sharding, tokens, toxicity, url_lists, warc
 
-TEXTS = ["The quick brown fox", "a  b\n\n c\t", None, "", " lead  and trail  ", "don't! you'll see it's 12345", "é ü\x1c\x1d !!\x85x <|endoftext|>", "漢字 かな　x", "long text " * 20_000]
+TEXTS = ["a<|endoftext|>b <|endoftext", "The quick brown fox", "a  b\n\n c\t", None, "", " lead  and trail  ", "don't! you'll see it's 12345", "é ü\x1c\x1d !!\x85x <|endoftext|>", "漢字 かな　x", "long text " * 20_000]
 
 
 @pytest.mark.parametrize("bits", [1, 8])
@@ -31,11 +31,10 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, bits):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = [*enumerate(TEXTS), (None, "no id"), (3, "the id again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", F.lit("mine"))
     found = sorted(tokens.read_tokens(tokens.write_tokens(docs, path, plane_bits=bits)).collect(), key=lambda r: r["start"])
-    assert [r["doc_id"] for r in found] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7, 8]
+    assert [r["doc_id"] for r in found] == [None, 0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9]
     start, expected = 0, defaultdict(list)
     for doc_id, text in rows:
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -92,8 +91,9 @@ def test_shards_are_even_and_gapless(spark, monkeypatch, range_rows):
     rng = np.random.default_rng(2)
     # A third of the records share one text, and some have no id.
     rows = [(i if i % 50 else None, "copy" if i % 3 == 0 else f"t{i}", int(rng.integers(16, 400))) for i in range(3000)]
-    records = spark.createDataFrame(rows, "doc_id long, text string, size long").withColumn("range", F.lit("mine"))
+    records = spark.createDataFrame(rows, "doc_id long, text string, size long").withColumns({c: F.lit("mine") for c in ("range", "first", "bytes_before", "a.b")})
     placed = sharding.assign_shards(records, 7, "size", ["text", "doc_id"])
+    assert placed.columns == [*records.columns, "place"]
     found = placed.select("size", "range", "place.*").collect()
     assert len(found) == len(rows) and {r["range"] for r in found} == {"mine"}
     sizes, slots = Counter(), defaultdict(list)
@@ -151,11 +151,25 @@ def test_network_finds_words_that_mark_a_class():
 
 
 def test_toxicity_without_labels_still_scores(spark):
-    rows = [(1, "some words", "en", 0), (2, None, None, 1), (3, "", "en", None)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    for labelled in (frame, frame.limit(0)):
-        scores = [r[0] for r in frame.select(toxicity.toxicity(toxicity.fit(labelled))).collect()]
-        assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
+    """Made-up rows: nulls, a repeated row, a very long text, and columns that the operator uses itself."""
+    rows = [(1, "some words", "en", 0), (2, None, None, 1), (3, "", "en", None), (1, "some words", "en", 0), (4, "long text " * 100_000, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").withColumns({"pick": F.lit("x"), "check": F.lit("y")})
+    for labels in (frame, frame.where("toxic = 0"), frame.limit(0)):
+        net = toxicity.fit(frame.drop("toxic"), labels)
+        scores = [r[0] for r in frame.select(toxicity.toxicity(net)).collect()]
+        assert len(scores) == 5 and all(0 <= s <= 1 for s in scores) and scores[0] == scores[3]
+        assert frame.limit(0).select(toxicity.toxicity(net)).count() == 0
+
+
+def test_toxicity_ranks_held_out_documents(spark, data_root):
+    """Of a toxic and a harmless document that were not learned from, the toxic one scores higher nine times in ten."""
+    folder = os.path.join(data_root, "sf0.1")
+    found = queries.toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic is not null")
+    marks = {0: [], 1: []}
+    for score, toxic in found.select("score", "toxic").collect():
+        marks[toxic].append(score)
+    harmless, toxic = (np.array(marks[c]) for c in (0, 1))
+    assert len(toxic) > 20 and np.mean(toxic[:, None] > harmless) > 0.9
 
 
 def test_captures_are_judged_by_the_list_of_their_time(spark):
