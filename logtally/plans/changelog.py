@@ -149,8 +149,8 @@ LATEST_VALUE_MERGE_SQL = LATEST_BY_KEY_SQL
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct non-null keys (HyperLogLog++, about 1% error)."""
-    return _log(spark, data_dir).agg(F.approx_count_distinct("key", 0.005).cast("double").alias("approx_keys"))
+    """Estimated number of distinct non-null keys (a HyperLogLog sketch of 65,536 registers, about 0.5% error)."""
+    return _log(spark, data_dir).agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", 16)).cast("double").alias("approx_keys"))
 
 
 # The exact count that the estimate approximates.

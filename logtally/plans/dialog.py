@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.functions import text
 from logtally.operators import dialog as dl
 from logtally.operators import weather as wx
+from logtally.operators.ordered import materialize
 from logtally.plans.weather import MESSAGES_CTE
 from logtally.session import scratch_path
 from logtally.sources import read_table, write_table
@@ -54,7 +55,7 @@ def _intents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wx.extract_metrics(wx.parse_telemetry(read_table(spark, data_dir, "telemetry"))[0])
+    return materialize(wx.read_metrics(read_table(spark, data_dir, "telemetry")))
 
 
 def message_intents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,8 +101,8 @@ ALERTS_PER_RECIPIENT_SQL = (
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct senders (HyperLogLog++, about 1% error)."""
-    return _readings(spark, data_dir).agg(F.approx_count_distinct("sender", 0.005).cast("double").alias("approx_senders"))
+    """Estimated number of distinct senders (a HyperLogLog sketch of 65,536 registers, about 0.5% error)."""
+    return _readings(spark, data_dir).agg(F.hll_sketch_estimate(F.hll_sketch_agg("sender", 16)).cast("double").alias("approx_senders"))
 
 
 # The exact count that the estimate approximates.

@@ -64,7 +64,7 @@ def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir:
     def process(batch: DataFrame | None, batch_id: int) -> None:
         fresh = merge.release(batch, batch_id, paths.root)
         intents = dl.message_intents(fresh.where(F.col("kind") == "chat").select("seq", "chat_id", "content"))
-        metrics = wx.extract_metrics(wx.parse_telemetry(fresh.where(F.col("kind") == "tel").select("seq", "topic", "payload"))[0])
+        metrics = wx.read_metrics(fresh.where(F.col("kind") == "tel"))
         buffers = buf_state.before(batch_id)
         names = names_log.before(batch_id)
         all_metrics = _as_metrics(buffers).unionByName(metrics)

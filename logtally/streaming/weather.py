@@ -72,7 +72,7 @@ def stream_recent_stats(
     telemetry = read_table_stream(spark, data_dir, "telemetry", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        metrics = wx.extract_metrics(wx.parse_telemetry(batch)[0]).persist()
+        metrics = wx.read_metrics(batch).persist()
         values = wx.metric_values(metrics).select("city", "metric", "seq", "value")
         merged = buf_state.before(batch_id).unionByName(values).dropDuplicates(["city", "metric", "seq"])
         buffers = buf_state.write(batch_id, wx.last_n_values(merged, n).select(*BUFFER_SCHEMA.fieldNames()))
