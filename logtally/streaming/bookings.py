@@ -7,8 +7,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from logtally.operators.bookings import windows_from_slots
 from logtally.operators.growth import project_growth
 from logtally.operators.ordered import materialize
 from logtally.operators.regions import distinct_cities, region_report, with_region
@@ -16,14 +17,8 @@ from logtally.session import scratch_path
 from logtally.sources import read_delimited_table, read_table, read_table_stream, write_table
 from logtally.streaming.common import JobPaths, latest_per_key, read_output, run_batches, write_batch
 
-COUNTS_SCHEMA = StructType(
-    [
-        StructField("region", StringType()),
-        StructField("window_start", TimestampType()),
-        StructField("window_end", TimestampType()),
-        StructField("bookings", LongType()),
-    ]
-)
+SLOTS_SCHEMA = StructType([StructField("region", StringType()), StructField("slot", LongType()), StructField("n", LongType())])
+SIZE_S, SLIDE_S = 30, 5  # seconds of a window, and between the starts of two
 
 
 def rate_bookings(spark: SparkSession, rows_per_second: int = 100) -> DataFrame:
@@ -31,18 +26,20 @@ def rate_bookings(spark: SparkSession, rows_per_second: int = 100) -> DataFrame:
     return spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load().select("timestamp", "value")
 
 
-def windowed_counts(bookings: DataFrame, cities: DataFrame, size: str = "30 seconds", slide: str = "5 seconds", watermark: str | None = None) -> DataFrame:
-    """Stream-static join to cities with a region, then counts per region and sliding window.
+def streamed_slots(bookings: DataFrame, cities: DataFrame, slide_s: int = SLIDE_S, watermark: str | None = None) -> DataFrame:
+    """Stream-static join to cities with a region, then counts per region and slot of ``slide_s`` seconds.
 
-    ``cities`` is :func:`logtally.operators.regions.with_region`. With no
-    watermark every window is kept for ever and late rows always count; a
-    watermark bounds the state and drops rows later than it.
+    Sliding windows are sums of slots, so a booking changes one count in the
+    state instead of one for each window around it. ``cities`` is
+    :func:`logtally.operators.regions.with_region`. With no watermark every slot
+    is kept for ever and late rows always count; a watermark bounds the state
+    and drops rows later than it.
     """
     joined = bookings.join(cities.select(F.col("id").alias("value"), "region"), "value", "inner")
     if watermark:
         joined = joined.withWatermark("timestamp", watermark)
-    counts = joined.groupBy("region", F.window("timestamp", size, slide).alias("w")).agg(F.count(F.lit(1)).alias("bookings"))
-    return counts.select("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bookings")
+    counts = joined.groupBy("region", F.window("timestamp", f"{slide_s} seconds").alias("w")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("region", F.floor(F.unix_seconds("w.start") / slide_s).cast("long").alias("slot"), "n")
 
 
 def start_booking_counts(
@@ -54,10 +51,10 @@ def start_booking_counts(
     available_now: bool = False,
     cities: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start keeping sliding-window booking counts per region, emitting changed windows.
+    """Start keeping booking counts per region, from which :func:`current_counts` makes sliding windows.
 
-    Each trigger writes the windows whose count changed (update mode) to its
-    own folder; the checkpoint holds the window state, so a restart resumes
+    Each trigger writes the slots whose count changed (update mode) to its
+    own folder; the checkpoint holds the counts, so a restart resumes
     without losing or double-counting bookings. The cities are matched to regions
     once, at the start. The query runs until it is stopped, or to the end of the
     present input with ``available_now``.
@@ -66,7 +63,7 @@ def start_booking_counts(
     if cities is None:
         cities = with_region(read_table(spark, data_dir, "cities_population"), read_table(spark, data_dir, "cities_regions"))
     bookings = read_table_stream(spark, data_dir, "bookings", max_files_per_trigger)
-    counts = windowed_counts(bookings, materialize(cities), watermark=watermark)
+    counts = streamed_slots(bookings, materialize(cities), watermark=watermark)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, paths.output, batch_id)
@@ -75,11 +72,9 @@ def start_booking_counts(
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted count of every (region, window)."""
-    emitted = read_output(spark, JobPaths(spark, "booking_counts", out_dir).output, StructType([*COUNTS_SCHEMA.fields, StructField("batch_id", LongType())]))
-    return latest_per_key(emitted, ["region", "window_start"], ["window_end", "bookings"]).select(
-        "region", "window_start", "window_end", F.col("bookings").cast("long")
-    )
+    """The present count of every (region, window) with a booking."""
+    emitted = read_output(spark, JobPaths(spark, "booking_counts", out_dir).output, StructType([*SLOTS_SCHEMA.fields, StructField("batch_id", LongType())]))
+    return windows_from_slots(latest_per_key(emitted, ["region", "slot"], ["n"]), "region", SIZE_S, SLIDE_S)
 
 
 def stream_booking_counts(

@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from logtally.session import scratch_path
 
 BATCH_COL = "batch_id"
+LATEST = 1 << 60  # a batch id after all others
 
 
 class JobPaths:
@@ -56,6 +57,27 @@ def run_batches(
     return query
 
 
+def run_to_files(rows: DataFrame, paths: JobPaths, available_now: bool = False, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Append a stream's rows to Parquet files under ``paths.output``, each exactly once.
+
+    Spark's file sink lists the files of a batch when it commits, and readers
+    see only listed ones. The query runs until it is stopped, or to the end of the
+    present input with ``available_now``.
+    """
+    writer = rows.writeStream.format("parquet").option("path", paths.output).option("checkpointLocation", paths.checkpoint).partitionBy(*partition_by)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def newest_version(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row with the highest ``version`` of each key, from a stream that corrects what it has emitted."""
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("newest"))
+    return newest.select(*keys, *[F.col(f"newest.{v}").alias(v) for v in values if v != "version"])
+
+
 def start_updates(df: DataFrame, fmt: str = "console", checkpoint: str | None = None, options: dict | None = None) -> StreamingQuery:
     """Start a streaming aggregate that emits only the groups changed in each trigger (update mode)."""
     writer = df.writeStream.outputMode("update").format(fmt).options(**(options or {}))
@@ -142,13 +164,8 @@ class AppendLog:
 
     def before(self, batch_id: int) -> DataFrame:
         """All rows appended by batches before ``batch_id``."""
-        return self.between(-1, batch_id)
-
-    def between(self, after: int, before: int) -> DataFrame:
-        """Rows appended by batches with ``after < batch_id < before``."""
         rows = read_output(self.spark, self.path, StructType([*self.schema.fields, StructField(BATCH_COL, LongType())]))
-        window = (F.col(BATCH_COL) > F.lit(after)) & (F.col(BATCH_COL) < F.lit(before))
-        return rows.where(window).select(*self.schema.fieldNames())
+        return rows.where(F.col(BATCH_COL) < F.lit(batch_id)).select(*self.schema.fieldNames())
 
     def append(self, batch_id: int, df: DataFrame) -> None:
         write_once(df.select(*self.schema.fieldNames()), f"{self.path}/{BATCH_COL}={batch_id}")
@@ -166,48 +183,6 @@ def advance_mark(state: VersionedState, batch_id: int, previous: int | None, fre
     state.write(batch_id, state.spark.createDataFrame([(max(values) if values else None,)], state.schema))
 
 
-class CompactedTable:
-    """A latest-row-per-key table kept as a compacted base plus per-batch changes.
-
-    Batch ``b`` writes only the rows it changed. Every ``every`` batch ids the
-    base is rewritten with all changes folded in, so a batch writes in
-    proportion to what it touched, and a read merges one base with at most
-    ``every - 1`` small change sets.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: str, every: int = 20):
-        self.spark = spark
-        self.keys = list(keys)
-        self.order = order
-        self.every = every
-        self.schema = schema
-        self.base = VersionedState(spark, f"{path.rstrip('/')}/base", schema)
-        self.changes = AppendLog(spark, f"{path.rstrip('/')}/changes", schema)
-
-    def _last_base(self, batch_id: int) -> int:
-        """The last batch id before ``batch_id`` that wrote a base (-1 when none)."""
-        last = self.base.last(batch_id)
-        return -1 if last is None else last
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The table as it stood before batch ``batch_id``."""
-        c = self._last_base(batch_id)
-        base = self.base.at(c) if c >= 0 else self.spark.createDataFrame([], self.schema)
-        return self._latest(base.unionByName(self.changes.between(c, batch_id)))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        best = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), self.order).alias("_v"))
-        return best.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-    def write(self, batch_id: int, changed: DataFrame) -> None:
-        """Record the rows batch ``batch_id`` changed; fold everything into a new base every ``every`` batches."""
-        self.changes.append(batch_id, changed)
-        if batch_id - self._last_base(batch_id) >= self.every:
-            folded = self._latest(self.before(batch_id).unionByName(changed.select(*self.schema.fieldNames())))
-            self.base.write(batch_id, folded)
-
-
 def set_aside_stale(batch: DataFrame, mark: int | None, root: str, batch_id: int) -> None:
     """Write the batch's rows at or below the highest seq already processed to ``root/stale``.
 
@@ -236,15 +211,16 @@ class InOrder:
         self.waiting = VersionedState(spark, f"{path}/waiting", schema)
         marks = StructType([StructField("kind", StringType()), StructField("high_seq", LongType())])
         self.marks = VersionedState(spark, f"{path}/marks", marks)
-        self.rows: DataFrame | None = None
+        self.cached: list[DataFrame] = []
 
     def release(self, batch: DataFrame | None, batch_id: int, root: str) -> DataFrame:
         """Rows that are due at ``batch_id``, repeated ones once; all that wait if ``batch`` is None.
 
         Rows at or below the seq released before are set aside as stale.
         """
-        if self.rows is not None:
-            self.rows.unpersist()
+        for earlier in self.cached:
+            earlier.unpersist()
+        self.cached = [] if batch is None else [batch.persist()]
         marks = dict(map(tuple, self.marks.before(batch_id).collect()))
         released = marks.get("released")
         rows = self.waiting.before(batch_id)
@@ -262,12 +238,17 @@ class InOrder:
             due = None if None in tops else min(tops)
         if due is not None:
             marks["released"] = due if released is None else max(due, released)
-        self.rows = rows = rows.dropDuplicates(["seq"]).persist()
+        rows = rows.dropDuplicates(["seq"]).persist()
+        self.cached.append(rows)
         is_due = F.lit(False) if due is None else F.col("seq") <= due
         self.waiting.write(batch_id, rows.where(~is_due))
         self.marks.write(batch_id, self.marks.spark.createDataFrame(list(marks.items()), self.marks.schema))
         return rows.where(is_due)
 
+    def ahead(self) -> DataFrame:
+        """Rows that still wait for a slower log."""
+        return self.waiting.before(LATEST)
+
     def flush_id(self) -> int | None:
         """Id of the batch that may release the rest; None if no batch has run or the last one was such a flush."""
         last = self.marks.last()

@@ -4,17 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from logtally.operators import dialog as dl
 from logtally.operators import weather as wx
+from logtally.session import scratch_path
 from logtally.sources import read_table_stream
-from logtally.streaming.common import AppendLog, InOrder, JobPaths, VersionedState, read_output, run_batches, write_batch
+from logtally.streaming.common import LATEST, AppendLog, InOrder, JobPaths, VersionedState, read_output, run_batches, write_batch
 
 BUFFER_SCHEMA = StructType(
     [StructField("city", StringType()), StructField("metric", StringType()), StructField("seq", LongType()), StructField("value", DoubleType())]
 )
 NAMES_SCHEMA = StructType([StructField("name", StringType()), StructField("first_seq", LongType())])
+MESSAGE_SCHEMA = StructType(
+    [
+        StructField("kind", StringType()),
+        StructField("seq", LongType()),
+        StructField("chat_id", LongType()),
+        StructField("content", StringType()),
+        StructField("topic", StringType()),
+        StructField("payload", StringType()),
+    ]
+)
 REPLY_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("chat_id", LongType()), StructField("intent", StringType()), StructField("reply", StringType())]
 )
@@ -38,45 +50,63 @@ def _as_registrations(names: DataFrame) -> DataFrame:
     )
 
 
-def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None, max_files_per_trigger: int | None = None, input_ended: bool = True) -> DataFrame:
-    """Read chat and weather messages as streams and reply to each question once, in seq order.
+class Bot:
+    """The state of a chat bot below ``out_dir``: recent weather values, registered names and messages that wait for the slower log."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, n: int):
+        self.paths, self.n = JobPaths(spark, "answer_log", out_dir), n
+        self.buffers = VersionedState(spark, f"{self.paths.state}/buffers", BUFFER_SCHEMA)
+        self.names = AppendLog(spark, f"{self.paths.state}/names", NAMES_SCHEMA)
+        self.merge = InOrder(spark, f"{self.paths.state}/order", MESSAGE_SCHEMA, ["chat", "tel"])
+
+    def answer(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Replies to the questions among ``rows``, and the intents and weather values that these rows hold.
+
+        The batch jobs answer them over these rows plus the state, which has everything that an answer can use.
+        """
+        intents = dl.message_intents(rows.where(F.col("kind") == "chat").select("seq", "chat_id", "content"))
+        metrics = wx.read_metrics(rows.where(F.col("kind") == "tel"))
+        all_metrics = _as_metrics(self.buffers.before(batch_id)).unionByName(metrics)
+        all_intents = _as_registrations(self.names.before(batch_id)).unionByName(intents)
+        return dl.answer_log(all_intents, all_metrics, self.n).join(intents.select("seq"), "seq", "left_semi"), intents, metrics
+
+    def process(self, batch: DataFrame | None, batch_id: int) -> None:
+        replies, intents, metrics = self.answer(self.merge.release(batch, batch_id, self.paths.root), batch_id)
+        write_batch(replies, self.paths.output, batch_id)
+        values = self.buffers.before(batch_id).unionByName(wx.metric_values(metrics).select(*BUFFER_SCHEMA.fieldNames()))
+        self.buffers.write(batch_id, wx.last_n_values(values.dropDuplicates(["city", "metric", "seq"]), self.n))
+        names = dl.registered_names(intents).select("name", "first_seq")
+        self.names.append(batch_id, names.join(self.names.before(batch_id), "name", "left_anti"))
+
 
-    State: the last ``n`` values per (city, metric), the registered names with
-    their first seq (an append-only log of new names), and messages that are
-    ahead of the slower log. Those wait until it catches up or, with
-    ``input_ended``, until all input is read. Each batch answers its questions with the batch jobs over
-    its messages plus that state, which holds everything an answer can use.
+def start_answers(chat: DataFrame, telemetry: DataFrame, out_dir: str, n: int = 10, available_now: bool = False, input_ended: bool = False) -> StreamingQuery:
+    """Start replying to each question once, in order of seq, from two streams that may arrive at different speeds.
+
+    A message waits until both logs have passed its seq. What still waits when
+    the present input is read is only answered for good once the input is
+    declared to have ended; until then it waits for the next run.
     """
-    paths = JobPaths(spark, "answer_log", out_dir)
-    buf_state = VersionedState(spark, f"{paths.state}/buffers", BUFFER_SCHEMA)
-    names_log = AppendLog(spark, f"{paths.state}/names", NAMES_SCHEMA)
+    bot = Bot(chat.sparkSession, out_dir, n)
     none_s = F.lit(None).cast("string")
-    chat = read_table_stream(spark, data_dir, "chat", max_files_per_trigger).select(
-        F.lit("chat").alias("kind"), "seq", "chat_id", "content", none_s.alias("topic"), none_s.alias("payload")
-    )
-    tel = read_table_stream(spark, data_dir, "telemetry", max_files_per_trigger).select(
-        F.lit("tel").alias("kind"), "seq", F.lit(None).cast("long").alias("chat_id"), none_s.alias("content"), "topic", "payload"
-    )
+    chats = chat.select(F.lit("chat").alias("kind"), "seq", "chat_id", "content", none_s.alias("topic"), none_s.alias("payload"))
+    weather = telemetry.select(F.lit("tel").alias("kind"), "seq", F.lit(None).cast("long").alias("chat_id"), none_s.alias("content"), "topic", "payload")
+    query = run_batches(chats.unionByName(weather), lambda batch, batch_id: bot.process(batch, 2 * batch_id), bot.paths.checkpoint, available_now)
+    if available_now and input_ended and (flush := bot.merge.flush_id()) is not None:
+        bot.process(None, flush)
+    return query
+
+
+def answers_so_far(spark: SparkSession, out_dir: str, n: int = 10) -> DataFrame:
+    """All replies written, and those that would follow if neither log had anything more to say."""
+    bot = Bot(spark, out_dir, n)
+    written = read_output(spark, bot.paths.output, REPLY_SCHEMA).select(*REPLY_SCHEMA.fieldNames())
+    ahead = bot.merge.ahead()
+    return written if ahead.isEmpty() else written.unionByName(bot.answer(ahead, LATEST)[0].select(*written.columns))
+
 
-    stream = chat.unionByName(tel)
-    merge = InOrder(spark, f"{paths.state}/order", stream.schema, ["chat", "tel"])
-
-    def process(batch: DataFrame | None, batch_id: int) -> None:
-        fresh = merge.release(batch, batch_id, paths.root)
-        intents = dl.message_intents(fresh.where(F.col("kind") == "chat").select("seq", "chat_id", "content"))
-        metrics = wx.read_metrics(fresh.where(F.col("kind") == "tel"))
-        buffers = buf_state.before(batch_id)
-        names = names_log.before(batch_id)
-        all_metrics = _as_metrics(buffers).unionByName(metrics)
-        all_intents = _as_registrations(names).unionByName(intents)
-        replies = dl.answer_log(all_intents, all_metrics, n).join(intents.select("seq"), "seq", "left_semi")
-        write_batch(replies, paths.output, batch_id)
-        values = buffers.unionByName(wx.metric_values(metrics).select(*BUFFER_SCHEMA.fieldNames())).dropDuplicates(["city", "metric", "seq"])
-        buf_state.write(batch_id, wx.last_n_values(values, n))
-        new_names = dl.registered_names(intents).select("name", "first_seq").join(names, "name", "left_anti")
-        names_log.append(batch_id, new_names)
-
-    run_batches(stream, lambda batch, batch_id: process(batch, 2 * batch_id), paths.checkpoint)
-    if input_ended and (flush := merge.flush_id()) is not None:
-        process(None, flush)
-    return read_output(spark, paths.output, REPLY_SCHEMA).select(*REPLY_SCHEMA.fieldNames())
+def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None, max_files_per_trigger: int | None = None, input_ended: bool = False) -> DataFrame:
+    """Read the chat and weather messages that have landed so far as streams; return the reply to each question."""
+    out_dir = out_dir or scratch_path(spark, "answer_log")
+    logs = [read_table_stream(spark, data_dir, name, max_files_per_trigger) for name in ("chat", "telemetry")]
+    start_answers(*logs, out_dir, n, available_now=True, input_ended=input_ended)
+    return answers_so_far(spark, out_dir, n)

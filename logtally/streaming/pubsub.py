@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from logtally.operators import pubsub as ps
 from logtally.plans.pubsub import RELEASE_CTE
+from logtally.session import scratch_path
 from logtally.sources import read_table_stream
-from logtally.streaming.common import AppendLog, InOrder, JobPaths, VersionedState, read_output, run_batches, write_batch
+from logtally.streaming.common import LATEST, AppendLog, InOrder, JobPaths, VersionedState, read_output, run_batches, write_batch
 
 SUBS_SCHEMA = StructType(
     [StructField("seq", LongType()), StructField("key", IntegerType()), StructField("topic", StringType()), StructField("subscriber", StringType())]
@@ -26,6 +28,8 @@ OUT_SCHEMA = StructType(
     ]
 )
 
+MESSAGE_SCHEMA = StructType([StructField("kind", StringType()), *SUBS_SCHEMA.fields, StructField("value", StringType()), StructField("is_on", BooleanType())])
+
 
 def merged_messages(subs: DataFrame, pubs: DataFrame, controls: DataFrame) -> DataFrame:
     """The three logs as one stream of tagged rows (kind, seq, key, topic, subscriber, value, is_on)."""
@@ -59,40 +63,59 @@ def broker_batch(rows: DataFrame, subs_before: DataFrame, held: DataFrame, gate:
     return delivered.unionByName(dead), ps.held(released), last_switch
 
 
-def stream_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, input_ended: bool = True) -> DataFrame:
-    """Read subscriptions, publications and gate switches as streams and deliver publications in seq order.
+class Broker:
+    """The state of a broker below ``root``: subscriptions, held publications, the last gate switch and messages that wait for a slower log."""
 
-    State: the subscriptions so far (an append-only log, one folder per
-    batch), the publications still held, the last gate switch, and messages
-    that are ahead of the slowest log. Those wait until the others catch up or,
-    with ``input_ended``, until all input is read. Output holds every delivery and, for each publication
-    released with no subscriber, one dead-letter row with null sub_seq and
-    subscriber; each is written once per batch id.
-    """
-    paths = JobPaths(spark, "deliveries", out_dir)
-    subs_log = AppendLog(spark, f"{paths.state}/subscriptions", SUBS_SCHEMA)
-    held_state = VersionedState(spark, f"{paths.state}/held", HELD_SCHEMA)
-    gate_state = VersionedState(spark, f"{paths.state}/gate", GATE_SCHEMA)
-    stream = merged_messages(
-        read_table_stream(spark, data_dir, "subscriptions", max_files_per_trigger),
-        read_table_stream(spark, data_dir, "publications", max_files_per_trigger),
-        read_table_stream(spark, data_dir, "controls", max_files_per_trigger),
-    )
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.paths = JobPaths(spark, "deliveries", out_dir)
+        self.subscriptions = AppendLog(spark, f"{self.paths.state}/subscriptions", SUBS_SCHEMA)
+        self.held = VersionedState(spark, f"{self.paths.state}/held", HELD_SCHEMA)
+        self.gate = VersionedState(spark, f"{self.paths.state}/gate", GATE_SCHEMA)
+        self.merge = InOrder(spark, f"{self.paths.state}/order", MESSAGE_SCHEMA, ["sub", "pub", "ctl"])
 
-    merge = InOrder(spark, f"{paths.state}/order", stream.schema, ["sub", "pub", "ctl"])
+    def deliver(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return broker_batch(rows, self.subscriptions.before(batch_id), self.held.before(batch_id), self.gate.before(batch_id))
 
-    def process(batch: DataFrame | None, batch_id: int) -> None:
-        fresh = merge.release(batch, batch_id, paths.root)
-        out, held, gate = broker_batch(fresh, subs_log.before(batch_id), held_state.before(batch_id), gate_state.before(batch_id))
-        write_batch(out, paths.output, batch_id)
-        subs_log.append(batch_id, fresh.where(F.col("kind") == "sub"))
-        held_state.write(batch_id, held)
-        gate_state.write(batch_id, gate)
+    def process(self, batch: DataFrame | None, batch_id: int) -> None:
+        fresh = self.merge.release(batch, batch_id, self.paths.root)
+        out, held, gate = self.deliver(fresh, batch_id)
+        write_batch(out, self.paths.output, batch_id)
+        self.subscriptions.append(batch_id, fresh.where(F.col("kind") == "sub"))
+        self.held.write(batch_id, held)
+        self.gate.write(batch_id, gate)
 
-    run_batches(stream, lambda batch, batch_id: process(batch, 2 * batch_id), paths.checkpoint)
-    if input_ended and (flush := merge.flush_id()) is not None:
-        process(None, flush)
-    return read_output(spark, paths.output, OUT_SCHEMA).select(*OUT_SCHEMA.fieldNames())
+
+def start_deliveries(subs: DataFrame, pubs: DataFrame, controls: DataFrame, out_dir: str, available_now: bool = False, input_ended: bool = False) -> StreamingQuery:
+    """Start delivering publications to subscribers in order of seq, from three streams that may arrive at different speeds.
+
+    A message waits until all three logs have passed its seq. What still waits
+    when the present input is read is only written once the input is declared
+    to have ended; until then it waits for the next run. Output holds every
+    delivery and, for each publication released with no subscriber, one
+    dead-letter row with null sub_seq and subscriber; each is written once.
+    """
+    broker = Broker(subs.sparkSession, out_dir)
+    stream = merged_messages(subs, pubs, controls)
+    query = run_batches(stream, lambda batch, batch_id: broker.process(batch, 2 * batch_id), broker.paths.checkpoint, available_now)
+    if available_now and input_ended and (flush := broker.merge.flush_id()) is not None:
+        broker.process(None, flush)
+    return query
+
+
+def deliveries_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows written, and those that would follow if no log had anything more to say."""
+    broker = Broker(spark, out_dir)
+    written = read_output(spark, broker.paths.output, OUT_SCHEMA).select(*OUT_SCHEMA.fieldNames())
+    ahead = broker.merge.ahead()
+    return written if ahead.isEmpty() else written.unionByName(broker.deliver(ahead, LATEST)[0])
+
+
+def stream_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, input_ended: bool = False) -> DataFrame:
+    """Read the subscriptions, publications and gate switches that have landed so far as streams; return deliveries and dead letters."""
+    out_dir = out_dir or scratch_path(spark, "deliveries")
+    logs = [read_table_stream(spark, data_dir, name, max_files_per_trigger) for name in ("subscriptions", "publications", "controls")]
+    start_deliveries(*logs, out_dir, available_now=True, input_ended=input_ended)
+    return deliveries_so_far(spark, out_dir)
 
 
 # Deliveries plus one dead-letter row per released publication with no earlier subscription.

@@ -2,53 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtally.operators import weather as wx
 from logtally.plans.weather import MESSAGES_CTE
 from logtally.sources import read_table_stream
-from logtally.streaming.common import JobPaths, VersionedState, latest_per_key, read_output, run_batches, write_batch
+from logtally.streaming.common import JobPaths, newest_version, run_to_files
 
-BUFFER_SCHEMA = StructType(
-    [StructField("city", StringType()), StructField("metric", StringType()), StructField("seq", LongType()), StructField("value", DoubleType())]
-)
-LAST_SCHEMA = StructType([StructField("city", StringType()), StructField("last_seq", LongType())])
-STATS_SCHEMA = StructType(
-    [
-        StructField("city", StringType()),
-        StructField("mean_temperature", DoubleType()),
-        StructField("min_humidity", DoubleType()),
-        StructField("max_humidity", DoubleType()),
-        StructField("last_seq", LongType()),
-        StructField("batch_id", LongType()),
-    ]
-)
+STATS = "city string, mean_temperature double, min_humidity double, max_humidity double, last_seq bigint, version bigint"
+BUFFERS = "temperature_seqs array<bigint>, temperatures array<double>, humidity_seqs array<bigint>, humidities array<double>, last_seq bigint, version bigint"
+
+
+def city_stats(n: int, evict_on_missing: bool) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """The function that keeps a city's last ``n`` values of either metric and emits their statistics when they change."""
+
+    def newest(batch: pd.DataFrame, metric: str, seqs: list[int], values: list[float]) -> dict[int, float]:
+        """The ``n`` newest values by seq, of those kept and those of a batch; copies count once."""
+        own = batch[["seq", metric]].dropna()
+        known = dict(zip(seqs, values, strict=True)) | dict(zip(own["seq"].tolist(), own[metric].tolist(), strict=True))
+        return {seq: known[seq] for seq in sorted(known)[-n:]}
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get if state.exists else ([], [], [], [], None, 0)
+        *kept, last_seq, version = before
+        temperatures, humidities = dict(zip(kept[0], kept[1], strict=True)), dict(zip(kept[2], kept[3], strict=True))
+        for batch in batches:
+            batch = batch.dropna(how="all", subset=["temperature", "humidity"])
+            if len(batch):
+                last_seq = max(int(batch["seq"].max()), -1 << 63 if last_seq is None else last_seq)
+                temperatures = newest(batch, "temperature", [*temperatures], [*temperatures.values()])
+                humidities = newest(batch, "humidity", [*humidities], [*humidities.values()])
+        after = ([*temperatures], [*temperatures.values()], [*humidities], [*humidities.values()], last_seq)
+        if after == (*(list(part) for part in kept), before[4]):
+            return
+        state.update((*after, version + 1))
 
+        def counted(values: dict[int, float]) -> list[float]:
+            # A buffer that shifts on every full message has lost a value if the newest message brought none.
+            short = evict_on_missing and len(values) == n and last_seq not in values
+            return [*values.values()][short:]
 
-def buffer_stats(buffers: DataFrame, last: DataFrame, n: int | None = None, evict_on_missing: bool = False) -> DataFrame:
-    """Per city: mean of the temperature buffer, range of the humidity buffer and the last seq.
+        warm, humid = counted(temperatures), counted(humidities)
+        stats = (float(np.mean(warm)) if warm else None, min(humid, default=None), max(humid, default=None))
+        yield pd.DataFrame([(key[0], *stats, last_seq, version + 1)], columns=["city", "mean_temperature", "min_humidity", "max_humidity", "last_seq", "version"])
 
-    With ``evict_on_missing`` a metric absent from the city's newest message
-    counts only its ``n - 1`` newest values, like a fixed-size queue that
-    shifts on every full message.
+    return update
+
+
+def start_recent_stats(telemetry: DataFrame, out_dir: str, n: int = 10, available_now: bool = False, evict_on_missing: bool = False) -> StreamingQuery:
+    """Start keeping each city's last ``n`` temperatures and humidities of a stream of weather messages.
+
+    The buffers are in Spark's state store. A city's statistics are written when
+    they change; the highest ``version`` counts. The values are those with the
+    highest seq, so neither copies nor the split into batches matter.
     """
-    if evict_on_missing:
-        newest_first = Window.partitionBy("city", "metric").orderBy(F.col("seq").desc())
-        ranked = buffers.join(last, "city").select(
-            "city", "metric", "value", "last_seq",
-            F.row_number().over(newest_first).alias("_rn"),
-            F.max("seq").over(Window.partitionBy("city", "metric")).alias("_newest"),
-        )
-        keep = F.when(F.col("_newest") == F.col("last_seq"), F.lit(n)).otherwise(F.lit(n - 1))
-        buffers = ranked.where(F.col("_rn") <= keep).select("city", "metric", "value")
-    stats = buffers.groupBy("city").agg(
-        F.avg(F.when(F.col("metric") == "temperature", F.col("value"))).alias("mean_temperature"),
-        F.min(F.when(F.col("metric") == "humidity", F.col("value"))).alias("min_humidity"),
-        F.max(F.when(F.col("metric") == "humidity", F.col("value"))).alias("max_humidity"),
-    )
-    return last.join(stats, "city", "left").select("city", "mean_temperature", "min_humidity", "max_humidity", "last_seq")
+    rows = wx.message_values(telemetry).groupBy("city")
+    stats = rows.applyInPandasWithState(city_stats(n, evict_on_missing), STATS, BUFFERS, "append", GroupStateTimeout.NoTimeout)
+    return run_to_files(stats, JobPaths(telemetry.sparkSession, "recent_stats", out_dir), available_now)
+
+
+def recent_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The present statistics of every city."""
+    return newest_version(spark.read.schema(STATS).parquet(JobPaths(spark, "recent_stats", out_dir).output), ["city"])
 
 
 def stream_recent_stats(
@@ -59,32 +80,10 @@ def stream_recent_stats(
     max_files_per_trigger: int | None = None,
     evict_on_missing: bool = False,
 ) -> DataFrame:
-    """Read weather messages as a stream and keep each city's last ``n`` temperatures and humidities.
-
-    State is at most ``n`` values per (city, metric) plus each city's last
-    seq. A batch's values merge with the stored buffers by keeping the ``n``
-    highest seq per (city, metric), so the result does not depend on how the
-    input is split into batches, and replayed copies change nothing.
-    """
-    paths = JobPaths(spark, "recent_stats", out_dir)
-    buf_state = VersionedState(spark, f"{paths.state}/buffers", BUFFER_SCHEMA)
-    last_state = VersionedState(spark, f"{paths.state}/last", LAST_SCHEMA)
-    telemetry = read_table_stream(spark, data_dir, "telemetry", max_files_per_trigger)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        metrics = wx.read_metrics(batch).persist()
-        values = wx.metric_values(metrics).select("city", "metric", "seq", "value")
-        merged = buf_state.before(batch_id).unionByName(values).dropDuplicates(["city", "metric", "seq"])
-        buffers = buf_state.write(batch_id, wx.last_n_values(merged, n).select(*BUFFER_SCHEMA.fieldNames()))
-        seen = metrics.groupBy("city").agg(F.max("seq").alias("last_seq"))
-        last = last_state.write(batch_id, last_state.before(batch_id).unionByName(seen).groupBy("city").agg(F.max("last_seq").alias("last_seq")))
-        touched = seen.select("city")
-        write_batch(buffer_stats(buffers, last, n, evict_on_missing).join(touched, "city", "left_semi"), paths.output, batch_id)
-        metrics.unpersist()
-
-    run_batches(telemetry, process, paths.checkpoint)
-    emitted = read_output(spark, paths.output, STATS_SCHEMA)
-    return latest_per_key(emitted, ["city"], ["mean_temperature", "min_humidity", "max_humidity", "last_seq"])
+    """Read the weather messages that have landed so far as a stream; return each city's recent statistics."""
+    out_dir = out_dir or JobPaths(spark, "recent_stats").root
+    start_recent_stats(read_table_stream(spark, data_dir, "telemetry", max_files_per_trigger), out_dir, n, True, evict_on_missing)
+    return recent_stats(spark, out_dir)
 
 
 # Per city after all input: last 10 temperatures' mean, last 10 humidities' range, last extracted seq.

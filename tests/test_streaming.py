@@ -21,6 +21,7 @@ from logtally.streaming import occupancy as so
 from logtally.streaming import pubsub as sp
 from logtally.streaming import sensors as ss
 from logtally.streaming import weather as sw
+from logtally.streaming.common import start_updates
 
 
 @pytest.fixture
@@ -44,12 +45,16 @@ def test_booking_counts_resume_after_stop(spark, src):
     assert_same(got, src, sql, columns=["region", "window_start", "window_end", "bookings"])
 
 
-def test_watermarked_counts_run(spark, src):
+def test_a_watermark_drops_late_bookings_only(spark, src):
+    """A booking that lands after a file with much later ones is dropped with a watermark and counted without."""
     root = new_landing(src, ("cities_population", "cities_regions"))
-    land_part(src, root, "bookings", 0, "true")
-    got = sb.booking_counts_watermarked(spark, root, out_dir=_out())
-    assert got.columns == ["region", "window_start", "window_end", "bookings"]
-    assert got.count() > 0
+    land_part(src, root, "bookings", 0, "timestamp >= timestamp '2026-03-10'")
+    out = {kind: _out() for kind in ("1 hour", None)}
+    for watermark, folder in out.items():
+        sb.stream_booking_counts(spark, root, folder, watermark, max_files_per_trigger=1)
+    land_part(src, root, "bookings", 1, "timestamp < timestamp '2026-03-09'")
+    early = [sb.stream_booking_counts(spark, root, folder, watermark).where("window_end < '2026-03-09'").count() for watermark, folder in out.items()]
+    assert early[0] == 0 < early[1]
 
 
 def test_forward_above_exactly_once(spark, src):
@@ -62,8 +67,7 @@ def test_forward_above_exactly_once(spark, src):
     land_part(src, root, "keyed_log", 9, "seq % 5 = 0")  # redelivered copies of earlier records
     got = sc.forward_above(spark, root, out_dir=out, max_files_per_trigger=1)
     assert_same(got, src, changelog.FILTER_ABOVE_SQL, columns=["seq", "key", "value", "partition", "offset"])
-    positions = spark.read.parquet(sorted(p.path for p in os.scandir(os.path.join(out, "state", "positions")))[-1])
-    assert_same(positions, src, changelog.NEXT_OFFSETS_SQL)
+    assert_same(sc.positions(spark, out), src, changelog.NEXT_OFFSETS_SQL)
 
 
 def test_mean_changes_stream(spark, src):
@@ -102,10 +106,11 @@ def test_recent_stats_stream(spark, src):
 
 def test_mean_changes_of_partitions_read_at_different_speeds(spark, src):
     root, out = new_landing(src), _out()
-    for i, part in enumerate(("partition % 2 = 0", "partition % 2 = 1")):  # one half of the partitions lands first
+    for i, part in enumerate(("partition % 2 = 0", "partition % 2 = 1")):  # one half of the partitions lands before a stop, the other after it
         land_part(src, root, "keyed_log", i, part)
-    log = read_table_stream(spark, root, "keyed_log", 1)
-    sc.start_mean_changes(log, out, available_now=True, partitions=range(8))
+        sc.start_mean_changes(read_table_stream(spark, root, "keyed_log", 1), out, available_now=True, partitions=range(8))
+    assert_same(sc.mean_changes_so_far(spark, out, range(8)), src, changelog.MEAN_CHANGES_SQL)
+    sc.start_mean_changes(read_table_stream(spark, root, "keyed_log", 1), out, available_now=True, partitions=range(8), input_ended=True)
     assert_same(spark.read.parquet(f"{out}/output").select("seq", "mean"), src, changelog.MEAN_CHANGES_SQL)
 
 
@@ -142,17 +147,43 @@ def test_topics_with_many_partitions_lose_no_records(spark):
     assert sorted((r["partition"], r["offset"]) for r in found) == [(0, 1), (1, 1), (1024, 0), (1025, 0)]
 
 
-def test_new_members_stream(spark, src):
-    root = new_landing(src)
-    cuts = boundaries(src, ("chat",), 3)
-    out = _out()
-    land_ranges(src, root, ("chat",), cuts, range(0, 2))
-    sm.stream_new_members(spark, root, out, max_files_per_trigger=1)
-    land_ranges(src, root, ("chat",), cuts, range(2, 3))
-    got = sm.stream_new_members(spark, root, out, max_files_per_trigger=1)
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_new_members_stream(spark, src, order):
+    root, cuts, out = new_landing(src), boundaries(src, ("chat",), 3), _out()
+    for i in order:  # in the second run the latest registrations land first
+        land_ranges(src, root, ("chat",), cuts, range(i, i + 1))
+        got = sm.stream_new_members(spark, root, out, max_files_per_trigger=1)
     assert_same(got, src, sm.NEW_MEMBERS_SQL, columns=["name", "first_seq"])
 
 
+def test_a_running_stream_takes_in_later_files(spark, src):
+    root, cuts, out = new_landing(src), boundaries(src, ("chat",), 2), _out()
+    land_ranges(src, root, ("chat",), cuts, range(0, 1))
+    query = sm.start_new_members(read_table_stream(spark, root, "chat"), out)
+    try:
+        query.processAllAvailable()
+        land_ranges(src, root, ("chat",), cuts, range(1, 2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(sm.members(spark, out), src, sm.NEW_MEMBERS_SQL)
+
+
+def test_updates_hold_only_changed_groups(spark):
+    """Made-up rows in two files: the second touches one of two groups, so only that one is emitted again."""
+    folder = _out()
+    spark.createDataFrame([("a",), ("b",)], "k string").coalesce(1).write.mode("append").parquet(folder)
+    counts = spark.readStream.schema("k string").option("maxFilesPerTrigger", 1).parquet(folder).groupBy("k").count()
+    query = start_updates(counts, "memory", options={"queryName": "changed_groups"})
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([("a",)], "k string").write.mode("append").parquet(folder)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(map(tuple, spark.table("changed_groups").collect())) == [("a", 1), ("a", 2), ("b", 1)]
+
+
 def test_occupancy_stream_with_late_rows(spark, src):
     root = new_landing(src)
     out = _out()
@@ -227,31 +258,6 @@ def test_mean_changes_replayed_batch_is_written_once(spark, src):
     assert_same(got, src, changelog.MEAN_CHANGES_SQL, columns=["seq", "mean"])
 
 
-def test_compacted_table_equals_a_full_fold(spark):
-    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-    from logtally.streaming.common import CompactedTable
-
-    schema = StructType([StructField("key", StringType()), StructField("value", IntegerType()), StructField("seq", LongType())])
-    table = CompactedTable(spark, os.path.join(_out(), "latest"), schema, ["key"], "seq", every=2)
-    # Made-up batches of latest-value changes, some keys revisited, one replayed.
-    batches = [
-        [("a", 1, 1), ("b", 2, 2)],
-        [("a", 3, 3)],
-        [("c", 4, 4), ("b", 5, 5)],
-        [("a", 6, 6)],
-        [("d", 7, 7)],
-    ]
-    folded = {}
-    for b, rows in enumerate(batches):
-        assert sorted(map(tuple, table.before(b).collect())) == sorted((k, v, s) for k, (v, s) in folded.items())
-        table.write(b, spark.createDataFrame(rows, schema))
-        table.write(b, spark.createDataFrame(rows, schema))  # a replay changes nothing
-        for k, v, s in rows:
-            folded[k] = (v, s)
-    assert sorted(map(tuple, table.before(len(batches)).collect())) == sorted((k, v, s) for k, (v, s) in folded.items())
-
-
 def test_recent_stats_stream_with_eviction(spark, src):
     from logtally.plans.weather import RECENT_STATS_EVICT_ON_MISSING_SQL
 
@@ -269,14 +275,12 @@ def test_recent_stats_stream_with_eviction(spark, src):
 
 
 def test_redelivered_copies_are_set_aside(spark, src):
-    root = new_landing(src)
-    cuts = boundaries(src, ("keyed_log",), 2)
-    out = _out()
-    land_ranges(src, root, ("keyed_log",), cuts, range(0, 2))
-    sc.stream_mean_changes(spark, root, out, max_files_per_trigger=1)
-    land_part(src, root, "keyed_log", 9, "seq % 4 = 0")  # copies of records already counted
-    got = sc.stream_mean_changes(spark, root, out, max_files_per_trigger=1)
-    assert_same(got, src, changelog.MEAN_CHANGES_SQL, columns=["seq", "mean"])
+    root, cuts, out = new_landing(src), boundaries(src, ("readings",), 2), _out()
+    land_ranges(src, root, ("readings",), cuts, range(0, 2))
+    ss.stream_alerts(spark, root, out_dir=out, max_files_per_trigger=1)
+    land_part(src, root, "readings", 9, "seq % 4 = 0")  # copies of readings already counted
+    got = ss.stream_alerts(spark, root, out_dir=out, max_files_per_trigger=1)
+    assert_same(got, src, sensors.ALERT_FAN_OUT_SQL, columns=["seq", "recipient", "mean"])
     stale = spark.read.parquet(os.path.join(out, "stale"))
     assert stale.count() > 0 and stale.where("seq % 4 <> 0").count() == 0
 
@@ -291,17 +295,20 @@ def _land_unevenly(src, root, parts, which):
 def test_deliveries_of_logs_that_arrive_at_different_speeds(spark, src):
     parts, root, out = {"subscriptions": 2, "publications": 3, "controls": 1}, new_landing(src), _out()
     _land_unevenly(src, root, parts, "first")
-    sp.stream_deliveries(spark, root, out_dir=out, max_files_per_trigger=1, input_ended=False)
+    sp.stream_deliveries(spark, root, out_dir=out, max_files_per_trigger=1)
     _land_unevenly(src, root, parts, "second")
     got = sp.stream_deliveries(spark, root, out_dir=out, max_files_per_trigger=1)
+    assert_same(got, src, sp.DELIVERIES_AND_DEAD_LETTERS_SQL)
+    got = sp.stream_deliveries(spark, root, out_dir=out, max_files_per_trigger=1, input_ended=True)  # what waited is written now
     assert_same(got, src, sp.DELIVERIES_AND_DEAD_LETTERS_SQL, columns=["pub_seq", "sub_seq", "topic", "subscriber", "value"])
 
 
 def test_answers_from_logs_that_arrive_at_different_speeds(spark, src):
-    parts, root = {"chat": 2, "telemetry": 1}, new_landing(src)
+    parts, root, out = {"chat": 2, "telemetry": 3}, new_landing(src), _out()
     _land_unevenly(src, root, parts, "first")
+    sd.stream_answer_log(spark, root, out_dir=out, max_files_per_trigger=1)
     _land_unevenly(src, root, parts, "second")
-    got = sd.stream_answer_log(spark, root, out_dir=_out(), max_files_per_trigger=1)
+    got = sd.stream_answer_log(spark, root, out_dir=out, max_files_per_trigger=1)
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in dialog.answer_log(spark, src).collect()}
 
 
