@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from logtally.operators import ordered
 
+SUBSCRIPTIONS_PER_RANGE = 10_000
+
 
 def assign_worker(subs: DataFrame) -> DataFrame:
     """Worker 2 for an even key, worker 1 for an odd one (negative keys included)."""
@@ -44,16 +46,24 @@ def release_times(pubs: DataFrame, controls: DataFrame, rows_per_bucket: int = o
     return gate.where(F.col("_pub")).select("seq", "topic", "value", release.alias("release_seq"))
 
 
-def deliveries(released: DataFrame, subs: DataFrame) -> DataFrame:
+def deliveries(released: DataFrame, subs: DataFrame, range_size: int = SUBSCRIPTIONS_PER_RANGE, rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
     """One row per released publication and subscription to its topic made before the release.
 
-    An equi-join on topic with a residual condition; the output is as large
-    as the number of deliveries, and adaptive execution splits a hot topic's
-    partition on the publication side.
+    A topic's subscriptions are numbered in order of seq and cut into ranges of
+    ``range_size``. A publication reaches the first so many of them, so it joins
+    the ranges up to that number by topic and range. A topic with very many
+    subscriptions is then as many groups as it has ranges, not one.
     """
-    r = released.where(F.col("release_seq").isNotNull()).select(F.col("seq").alias("pub_seq"), "topic", "value", "release_seq")
-    s = subs.select(F.col("seq").alias("sub_seq"), "topic", "subscriber")
-    joined = r.join(s, "topic").where(F.col("sub_seq") < F.col("release_seq"))
+    r = released.where(F.col("release_seq").isNotNull()).select(F.col("seq").alias("pub_seq"), "topic", "value", F.col("release_seq").alias("at"))
+    s = subs.select(F.col("seq").alias("sub_seq"), "topic", "subscriber", F.col("seq").alias("at"))
+    both = r.unionByName(s, allowMissingColumns=True)
+    is_sub = F.col("sub_seq").isNotNull()
+    earlier = {"earlier": F.when(is_sub, 1).otherwise(0).cast("long")}
+    numbered = ordered.materialize(ordered.running_sums(both, "at", earlier, by=["topic"], inclusive=False, rows_per_bucket=rows_per_bucket))
+    last = F.floor((F.col("earlier") - 1) / range_size)
+    reached = numbered.where(~is_sub & (F.col("earlier") > 0)).select("pub_seq", "topic", "value", F.col("earlier").alias("reaches"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("range"))
+    ranges = numbered.where(is_sub).select("sub_seq", "topic", "subscriber", "earlier", F.floor(F.col("earlier") / range_size).alias("range"))
+    joined = reached.join(ranges, ["topic", "range"]).where(F.col("earlier") < F.col("reaches"))
     return joined.select("pub_seq", "sub_seq", "topic", "subscriber", "value")
 
 

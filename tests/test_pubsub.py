@@ -46,3 +46,9 @@ def test_hand_case(spark):
     assert got == [(2, 1), (5, 6), (5, 7)]
     assert [r["seq"] for r in ps.dead_letters(rel, subs).collect()] == [3]
     assert [r["seq"] for r in ps.held(rel).collect()] == [10]
+
+
+def test_deliveries_of_a_topic_with_many_ranges_of_subscriptions(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    released = ps.release_times(read_table(spark, d, "publications"), read_table(spark, d, "controls"))
+    assert_same(ps.deliveries(released, read_table(spark, d, "subscriptions"), range_size=3, rows_per_bucket=40), d, job.DELIVERIES_SQL)
