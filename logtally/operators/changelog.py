@@ -43,6 +43,27 @@ def filter_above(log: DataFrame, threshold: int = 15) -> DataFrame:
     return records(passing).select("seq", "key", "value", "partition", "offset")
 
 
+def forwarding_audit(topic: DataFrame, forwarded: DataFrame, threshold: int = 15) -> DataFrame:
+    """Records for which a forwarded topic is wrong: lost, repeated, changed or forwarded by mistake.
+
+    Both have ``seq``, ``key`` and ``value``. The forwarded topic should hold
+    each record of ``topic`` above ``threshold`` once and unchanged, null keys
+    included. ``expected`` is 1 or 0, ``found`` how often a seq was forwarded and
+    ``changed`` how many of those differ from the record, all if there is none.
+    Equal forwarded records are counted before the join, so a record repeated
+    very often is no burden. A faultless topic gives no rows.
+    """
+    wanted = F.coalesce(F.col("value") > threshold, F.lit(False)).cast("long")
+    records = topic.dropDuplicates(["seq"]).select("seq", F.struct("key", "value").alias("sent"), wanted.alias("wanted"))
+    counted = forwarded.groupBy("seq", F.struct("key", "value").alias("got")).agg(F.count("*").alias("n"))
+    same = F.coalesce(F.col("sent.key").eqNullSafe(F.col("got.key")) & F.col("sent.value").eqNullSafe(F.col("got.value")), F.lit(False)) & F.col("sent").isNotNull()
+    n = F.coalesce("n", F.lit(0))
+    audited = records.join(counted, "seq", "full").groupBy("seq").agg(
+        F.coalesce(F.max("wanted"), F.lit(0)).alias("expected"), F.sum(n).alias("found"), F.sum(F.when(same, 0).otherwise(n)).alias("changed")
+    )
+    return audited.where("found <> expected or changed > 0")
+
+
 def latest_by_key(log: DataFrame) -> DataFrame:
     """Per non-null key, value and seq of its highest-seq record with a non-null value.
 
@@ -109,7 +130,7 @@ def running_mean_of_latest(log: DataFrame, rows_per_bucket: int = ordered.ROWS_P
 
 
 def mean_changes(log: DataFrame, rows_per_bucket: int = ordered.ROWS_PER_BUCKET) -> DataFrame:
-    """Records after which the mean of latest values differs from the mean just before; initial mean 0.
+    """Records after which the mean of latest values same from the mean just before; initial mean 0.
 
     Means compare exactly as fractions: S/N against (S - ds)/(N - dn) by cross
     multiplication in 38-digit decimals, so changes a float would hide count.

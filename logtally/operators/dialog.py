@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logtally.functions import text
 from logtally.operators import ordered
 from logtally.operators import weather as wx
+from logtally.operators.regions import composed
 
 # Names of one roster slice; a roster answer is assembled from whole slices.
 ROSTER_CHUNK = 512
@@ -132,6 +133,27 @@ def stats_as_of(intents: DataFrame, metrics_df: DataFrame, n: int = 10, rows_per
     )
 
 
+def unanswered_messages(intents: DataFrame, metrics_df: DataFrame, n: int = 10) -> DataFrame:
+    """Messages that get no useful answer, grouped by their plain form, with what was probably meant.
+
+    Unanswered are messages that no rule understands and weather questions for
+    which there is no data yet. The plain form leaves out case, spaces and
+    punctuation, so a misspelt question meets the right ones of the whole log:
+    ``meant`` is the intent of the first that was understood.
+    """
+    asked = stats_as_of(intents, metrics_df, n).where("mean_temperature is null and min_humidity is null").select("seq", F.lit(True).alias("no_data"))
+    known = intents.where("content is not null").join(asked, "seq", "left").withColumn("no_data", F.coalesce("no_data", F.lit(False)))
+    unknown = F.col("intent") == "unknown"
+    lost = unknown | F.col("no_data")
+    grouped = known.groupBy(composed(F.translate(F.lower("content"), " ?!.,", "")).alias("plain")).agg(
+        F.count_if(lost).alias("messages"),
+        F.count_if("no_data").alias("no_data"),
+        F.count_distinct(F.when(lost, F.col("chat_id"))).alias("chats"),
+        F.min_by("intent", F.when(~unknown, F.col("seq"))).alias("meant"),
+    )
+    return grouped.where("messages > 0")
+
+
 def render_weather_reply(stats: DataFrame) -> DataFrame:
     """Reply text for weather questions from :func:`stats_as_of` rows, or a no-data reply."""
     is_t = F.col("intent") == "temperature"

@@ -82,7 +82,7 @@ def cities_without_region(population: DataFrame, regions: DataFrame) -> DataFram
 
 
 @F.pandas_udf(StringType())
-def _composed(names: pd.Series) -> pd.Series:
+def composed(names: pd.Series) -> pd.Series:
     """Unicode form NFC, for which Spark has no function."""
     return names.map(lambda name: unicodedata.normalize("NFC", name), na_action="ignore")
 
@@ -91,7 +91,7 @@ def plain_name(name: Column) -> Column:
     """A city name without case, outer spaces, a bracketed tail or a choice of Unicode form."""
     trimmed = F.trim(name)
     bare = F.when(trimmed.endswith(")"), F.trim(F.regexp_replace(trimmed, r"(?s)\(.*", ""))).otherwise(trimmed)
-    return _composed(F.lower(bare))
+    return composed(F.lower(bare))
 
 
 def match_repairs(population: DataFrame, regions: DataFrame) -> DataFrame:

@@ -152,3 +152,25 @@ def answer_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     replies = dl.answer_log(_intents(spark, data_dir), _metrics(spark, data_dir))
     write_table(replies, out_dir)
     return spark.read.parquet(out_dir)
+
+
+def unanswered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the bot fails to answer, how often, and what was probably meant."""
+    return dl.unanswered_messages(_intents(spark, data_dir), _metrics(spark, data_dir))
+
+
+UNANSWERED_MESSAGES_SQL = (
+    "with stats as ("
+    + STATS_AS_OF_SQL
+    + "), "
+    + INTENTS_BODY
+    + """, forms as (
+  select i.*, translate(nfc_normalize(lower(content)), ' ?!.,', '') as plain,
+    coalesce(s.seq is not null and s.mean_temperature is null and s.min_humidity is null, false) as lacks
+  from intents i left join stats s on s.seq = i.seq where content is not null
+)
+select plain, count(*) filter (intent = 'unknown' or lacks) as messages, count(*) filter (lacks) as no_data,
+  count(distinct chat_id) filter (intent = 'unknown' or lacks) as chats, arg_min(intent, seq) filter (intent <> 'unknown') as meant
+from forms group by plain having messages > 0
+"""
+)

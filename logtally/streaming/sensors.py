@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from logtally.operators import sensors as sn
@@ -35,26 +36,19 @@ def alerts_batch(fresh: DataFrame, tail: DataFrame, admitted: DataFrame, n: int,
     return deliveries, new_tail, admitted_now
 
 
-def stream_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    n: int = 10,
-    threshold: float = 19,
-    cap: int = 10,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Read readings as a stream and deliver each alert to the admitted senders known at that point.
+def start_alerts(readings: DataFrame, out_dir: str, n: int = 10, threshold: float = 19, cap: int = 10, available_now: bool = False) -> StreamingQuery:
+    """Start delivering each alert of a stream of readings to the admitted senders known at that point.
 
     State per batch version: the last ``n - 1`` readings, the admitted senders
     (at most ``cap``) and the highest seq processed; all three are tiny.
-    Readings at or below that seq are copies and are skipped.
+    Readings at or below that seq are copies and are skipped. The query runs until
+    it is stopped, or to the end of the present input with ``available_now``.
     """
+    spark = readings.sparkSession
     paths = JobPaths(spark, "alerts", out_dir)
     tail_state = VersionedState(spark, f"{paths.state}/tail", TAIL_SCHEMA)
     adm_state = VersionedState(spark, f"{paths.state}/admitted", ADMITTED_SCHEMA)
     mark_state = VersionedState(spark, f"{paths.state}/mark", MARK_SCHEMA)
-    readings = read_table_stream(spark, data_dir, "readings", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         mark = high_mark(mark_state, batch_id)
@@ -71,5 +65,19 @@ def stream_alerts(
         advance_mark(mark_state, batch_id, mark, fresh)
         fresh.unpersist()
 
-    run_batches(readings, process, paths.checkpoint)
+    return run_batches(readings, process, paths.checkpoint, available_now)
+
+
+def stream_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 10,
+    threshold: float = 19,
+    cap: int = 10,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read the readings that have landed so far as a stream; return all alert deliveries."""
+    paths = JobPaths(spark, "alerts", out_dir)
+    start_alerts(read_table_stream(spark, data_dir, "readings", max_files_per_trigger), paths.root, n, threshold, cap, available_now=True)
     return read_output(spark, paths.output, DELIVERY_SCHEMA).select("seq", "recipient", "mean")

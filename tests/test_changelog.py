@@ -78,3 +78,13 @@ def test_approx_distinct_keys_within_2_percent(spark, data_root):
     got = job.approx_distinct_keys(spark, d).first()["approx_keys"]
     exact = duck_rows(d, job.APPROX_DISTINCT_KEYS_SQL)[0][0]
     assert abs(got - exact) <= 0.02 * exact
+
+
+def test_audit_finds_every_kind_of_fault(spark):
+    """Made-up topics: one record forwarded right, and one each lost, repeated, changed, too low and unknown."""
+    schema = "seq long, key string, value int"
+    topic = spark.createDataFrame([(1, "a", 20), (2, "a", 20), (3, None, 20), (4, "a", 20), (5, "a", 15), (5, "a", 15), (6, "a", None), (7, "a", 16)], schema)
+    forwarded = spark.createDataFrame([(1, "a", 20), (3, None, 20), (3, None, 20), (4, "b", 20), (5, "a", 15), (7, "a", 16), (7, "a", 17), (9, "a", 20)], schema)
+    found = {r["seq"]: (r["expected"], r["found"], r["changed"]) for r in cl.forwarding_audit(topic, forwarded).collect()}
+    assert found == {2: (1, 0, 0), 3: (1, 2, 0), 4: (1, 1, 1), 5: (0, 1, 0), 7: (1, 2, 1), 9: (0, 1, 1)}
+    assert cl.forwarding_audit(topic, topic.where("value > 15").distinct()).count() == 0

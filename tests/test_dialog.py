@@ -9,6 +9,7 @@ from logtally.plans import dialog as job
 from logtally.sources import read_table
 
 CASES = [
+    ("unanswered_messages", job.unanswered_messages, job.UNANSWERED_MESSAGES_SQL, ["plain", "messages", "no_data", "chats", "meant"]),
     ("message_intents", job.message_intents, job.MESSAGE_INTENTS_SQL, ["seq", "chat_id", "intent", "city", "name"]),
     ("registered_names", job.registered_names, job.REGISTERED_NAMES_SQL, ["name", "first_seq", "n_registrations"]),
     ("seen_before", job.seen_before, job.SEEN_BEFORE_SQL, ["seq", "chat_id", "name", "seen"]),
