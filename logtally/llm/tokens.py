@@ -32,7 +32,7 @@ from logtally.session import scratch_path
 MAGIC = b"IDPLANE1"
 CHUNK = 1 << 16  # ids in a chunk
 END = 0  # id that closes each document
-FILE_BYTES = 256 << 20  # of text whose ids go into a file; less if there would be too few files to use all cores
+FILE_DOCUMENTS = 100_000  # whose ids go into a file; fewer if there would be too few files to use all cores
 
 GAP = "\0"
 
@@ -60,8 +60,7 @@ class Encoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.has_added = re.compile("|".join(added) or "(?!)").search
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = re.compile(f"[{WHITE}]*[{LETTERS}]+(?![^{WHITE}{MARKS}])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.known: dict[str, bytes] = {}
         self.limit = limit
@@ -102,7 +101,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > self.limit:
             self.known.clear()
-        cut = [None if self.has_added(text) else self.pieces(text) for text in texts]
+        cut = [None if any(token in text for token in self.added) else self.pieces(text) for text in texts]
         self.learn(set().union(*filter(None, cut)).difference(self.known))
         return [
             self.ids(self.tokenizer, text) if pieces is None else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
@@ -238,8 +237,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, pla
             writer.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "first": pa.array([first], pa.int64()), "n_tokens": [n_tokens]})
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(4 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // FILE_BYTES))
+    parts = max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-docs.count() // FILE_DOCUMENTS))
     ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     files = settled(ordered.mapInArrow(write, "path string, first bigint, n_tokens bigint"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
