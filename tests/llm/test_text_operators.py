@@ -6,10 +6,13 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from logtally.llm import contamination, quality, simhash, substrings
+from logtally.llm.common import window_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
@@ -193,3 +196,28 @@ def test_repeated_passages_go(docs, block_bytes):
     found = [(r["doc_id"], r["n_words"], sum(s["until"] - s["since"] for s in r["spans"]), hashlib.md5(r["text"].encode()).hexdigest()) for r in substrings.remove_repeats(docs, block_bytes=block_bytes).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_equal_seeds_of_other_words_remove_nothing(monkeypatch):
+    # Made-up texts of few words, and a hash so short that most seeds equal those of other words.
+    monkeypatch.setattr(substrings, "window_hashes", lambda values, width: window_hashes(values, width) % np.uint64(50))
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["a", "b", "c", "d"], 40)) for _ in range(30)]
+    texts[20] = texts[19]
+    blocks = [pa.table({"doc_id": range(i, i + 10), "text": texts[i : i + 10], "text_hash": range(10), "block": [i // 10] * 10}) for i in (0, 10, 20)]
+    width, edges = 4, np.array([25], np.uint64)
+    seeds = pa.concat_tables([substrings.index(b, width, edges) for b in blocks])
+    found = pa.concat_tables([substrings.nearest_sources(seeds.filter(pc.equal(seeds["part"], part)), 3) for part in (0, 1)])
+    claims = pa.concat_tables([substrings.factor(b, found.filter(pc.equal(found["block"], i)), width) for i, b in enumerate(blocks)])
+    confirmed = pa.concat_tables([substrings.confirm(b, claims.filter(pc.equal(claims["source"], i)), width) for i, b in enumerate(blocks)])
+    left = [row for i, b in enumerate(blocks) for row in substrings.without_factors(b, confirmed.filter(pc.equal(confirmed["block"], i)), width).to_pylist()]
+    earlier, n_removed = set(), 0
+    for text, row in zip(texts, left, strict=True):
+        words = text.split()
+        windows = [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
+        repeated = {j for i, window in enumerate(windows) if window in earlier for j in range(i, i + width)}
+        removed = {i for span in row["spans"] for i in range(span["since"], span["until"])}
+        assert removed <= repeated
+        n_removed += len(removed)
+        earlier.update(windows)
+    assert n_removed > 0
