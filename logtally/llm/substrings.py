@@ -30,6 +30,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +48,14 @@ OUT_ARROW = [pa.int64(), pa.int64(), pa.list_(pa.struct([("since", pa.int64()),
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Values byte plane by byte plane, which a shuffle compresses better."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Values compressed byte plane by byte plane, as their high bytes are much alike."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
-def unpacked(data: list[bytes], kind: type) -> np.ndarray:
-    """The values of several ``packed`` arrays, one after another."""
+def unpacked(data: list[bytes], kind: type) -> list[np.ndarray]:
     size = np.dtype(kind).itemsize
-    arrays = [np.frombuffer(d, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for d in data]
-    return np.concatenate([np.empty(0, kind), *arrays])
+    planes = [np.frombuffer(zstandard.decompress(d), np.uint8).reshape(size, -1) for d in data]
+    return [p.T.copy().view(kind).ravel() for p in planes]
 
 
 def in_order(block: pa.Table) -> pa.Table:
@@ -95,7 +95,7 @@ def joined(factors: np.ndarray) -> np.ndarray:
 
 
 def factors_in(rows: pa.Table) -> np.ndarray:
-    return unpacked(rows.column("factors").to_pylist(), np.int32).reshape(-1, 4)
+    return np.concatenate([np.empty(0, np.int32), *unpacked(rows.column("factors").to_pylist(), np.int32)]).reshape(-1, 4)
 
 
 def as_factors(*columns: np.ndarray | int) -> np.ndarray:
@@ -115,10 +115,14 @@ def index(block: pa.Table, width: int, edges: np.ndarray) -> pa.Table:
     own = joined(as_factors(places[repeats], number, source[repeats], 1))
 
     cuts = np.searchsorted(distinct, edges)
-    sent = [(part, packed(s), packed(p)) for part, (s, p) in enumerate(zip(np.split(distinct, cuts), np.split(places[first].astype(np.int32), cuts), strict=True)) if len(s)]
-    sent = [(number, *row, b"") for row in sent] + [(number, number % (len(edges) + 1), b"", b"", packed(own.ravel()))]
+    parts = zip(np.split(distinct, cuts), np.split(places[first].astype(np.int32), cuts), strict=True)
+    # Seeds are in order, so the steps between them are smaller numbers.
+    sent = [(number, part, packed(np.diff(s, prepend=np.uint64(0))), packed(p), None) for part, (s, p) in enumerate(parts) if len(s)]
+    if len(own):
+        sent.append((number, number % (len(edges) + 1), None, None, packed(own.ravel())))
     kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    return pa.table([pa.array(c, k) for c, k in zip(zip(*sent, strict=True), kinds, strict=True)], ["block", "part", "seeds", "places", "factors"])
+    columns = zip(*sent, strict=True) if sent else [()] * len(kinds)
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["block", "part", "seeds", "places", "factors"])
 
 
 def nearest_sources(rows: pa.Table, n_sources: int) -> pa.Table:
@@ -126,11 +130,13 @@ def nearest_sources(rows: pa.Table, n_sources: int) -> pa.Table:
 
     Blocks from ``n_sources`` on are no source for others.
     """
-    rows = rows.sort_by("block")
+    own = [(r["block"], r["factors"]) for r in rows.select(["block", "factors"]).to_pylist() if r["factors"]]
+    rows = rows.filter(rows.column("seeds").is_valid()).sort_by("block")
     blocks = rows.column("block").to_numpy()
-    sent = rows.column("seeds").to_pylist()
-    row = np.repeat(np.arange(len(blocks)), [len(s) // 8 for s in sent])
-    seeds, places = unpacked(sent, np.uint64), unpacked(rows.column("places").to_pylist(), np.int32)
+    sent = [np.cumsum(steps, dtype=np.uint64) for steps in unpacked(rows.column("seeds").to_pylist(), np.uint64)]
+    row = np.repeat(np.arange(len(sent)), np.array([len(s) for s in sent], np.int64))
+    seeds = np.concatenate([np.empty(0, np.uint64), *sent])
+    places = np.concatenate([np.empty(0, np.int32), *unpacked(rows.column("places").to_pylist(), np.int32)])
     order = np.argsort(seeds, kind="stable")
     seeds, places, row = seeds[order], places[order], row[order]
     at = np.arange(len(seeds))
@@ -140,9 +146,8 @@ def nearest_sources(rows: pa.Table, n_sources: int) -> pa.Table:
     found = found[np.argsort(row[found], kind="stable")]
     factors = as_factors(places[found], blocks[row[source[found]]], places[source[found]], 1)
     ends = np.searchsorted(row[found], np.arange(1, len(blocks)))
-    own = rows.column("factors").to_pylist()
-    out = [(b, packed(f.ravel())) for b, f in zip(blocks.tolist(), np.split(factors, ends), strict=True) if len(f)]
-    return factor_rows(out + [(b, f) for b, f in zip(blocks.tolist(), own, strict=True) if f])
+    found_rows = zip(blocks.tolist(), np.split(factors, ends), strict=True) if len(blocks) else ()
+    return factor_rows(own + [(b, packed(f.ravel())) for b, f in found_rows if len(f)])
 
 
 def factor_rows(rows: list[tuple[int, bytes]]) -> pa.Table:
@@ -193,7 +198,7 @@ def confirm(block: pa.Table, claims: pa.Table, width: int) -> pa.Table:
     out = []
     for number, data, text in zip(*(claims.column(c).to_pylist() for c in ("block", "factors", "text")), strict=True):
         if text is not None:
-            factors = unpacked([data], np.int32).reshape(-1, 4)
+            factors = unpacked([data], np.int32)[0].reshape(-1, 4)
             data = packed(equal_parts(factors, text.split(), passages(words, factors[:, 2], factors[:, 3], width), width).ravel())
         out.append((number, data))
     return factor_rows(out)
