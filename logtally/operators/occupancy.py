@@ -7,6 +7,8 @@ an exit. Rows repeating all five values are one move (a resent line).
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,3 +118,81 @@ def validate_moves(moves: DataFrame) -> DataFrame:
     for name, test in reversed(_move_reasons()):
         reason = F.when(test, F.lit(name)).otherwise(reason)
     return distinct_moves(moves).select(*MOVE_KEYS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def crowded_spells(moves: DataFrame, min_cars: int, last_round: int = LAST_ROUND) -> DataFrame:
+    """Unbroken spells of rounds in which a segment holds at least ``min_cars`` cars, with their peak and car rounds.
+
+    After the sums per round, a segment has at most ``last_round`` rows, which bounds the windows.
+    """
+    m = distinct_moves(moves).where(F.col("round").between(1, last_round))
+    into = F.struct(F.col("to_segment").alias("segment"), F.col("n").alias("change"))
+    out = F.struct(F.col("from_segment").alias("segment"), (-F.col("n")).alias("change"))
+    ends = m.select("road_id", "round", F.inline(F.array(into, out))).where(F.col("segment").isNotNull())
+    changes = ends.groupBy("road_id", "segment", "round").agg(F.coalesce(F.sum("change"), F.lit(0)).alias("change"))
+    by_round = Window.partitionBy("road_id", "segment").orderBy("round")
+    # The cars stay as they are until the round before the next change.
+    levels = changes.select(
+        "road_id",
+        "segment",
+        F.col("round").alias("first_round"),
+        (F.lead("round", 1, last_round + 1).over(by_round) - 1).alias("last_round"),
+        F.sum("change").over(by_round).alias("cars"),
+    )
+    by_first = Window.partitionBy("road_id", "segment").orderBy("first_round")
+    crowded = levels.where(F.col("cars") >= min_cars)
+    begins = F.coalesce(F.lag("last_round").over(by_first) + 1 != F.col("first_round"), F.lit(True))
+    numbered = crowded.withColumn("begins", begins.cast("int")).withColumn("spell", F.sum("begins").over(by_first))
+    return numbered.groupBy("road_id", "segment", "spell").agg(
+        F.min("first_round").alias("first_round"),
+        F.max("last_round").alias("last_round"),
+        F.max("cars").alias("peak"),
+        F.sum(F.col("cars") * (F.col("last_round") - F.col("first_round") + 1)).alias("car_rounds"),
+    ).drop("spell")
+
+
+def with_jams(spells: pa.Table) -> pa.Table:
+    """Number the jams of one road: spells on neighbouring segments belong together if at most one round lies between their ends."""
+    spells = spells.sort_by([("segment", "ascending"), ("first_round", "ascending")])
+    segment, first, last = (spells.column(c).to_numpy().astype(np.int64) for c in ("segment", "first_round", "last_round"))
+    # Spells of a segment don't overlap, so those that touch a spell of the next segment are neighbours in this order.
+    row = segment * (last.max() + 3)
+    row_before = (segment - 1) * (last.max() + 3)
+    since = np.searchsorted(row + last, row_before + first - 1, "left")
+    until = np.searchsorted(row + first, row_before + last + 1, "right")
+    jam = list(range(len(segment)))
+
+    def top(i: int) -> int:
+        while jam[i] != i:
+            jam[i] = i = jam[jam[i]]
+        return i
+
+    for i, touching in enumerate(map(range, since.tolist(), until.tolist())):
+        for j in touching:
+            jam[top(j)] = top(i)
+    return spells.append_column("jam", pa.array([top(i) for i in jam], pa.int32()))
+
+
+def traffic_jams(moves: DataFrame, min_cars: int = 3, last_round: int = LAST_ROUND) -> DataFrame:
+    """Connected stretches of road and time in which every segment holds at least ``min_cars`` cars.
+
+    Cells (segment, round) touch if both numbers differ by at most one. Each
+    jam has its extent, the smallest segment of its first round, the most cars
+    in a cell and the sum of cars over its cells. A road is put together in one
+    task from its spells, at most half of ``last_round`` for each segment,
+    however many moves it has.
+    """
+    if min_cars < 1:
+        raise ValueError("min_cars must be at least 1, or empty segments would count as crowded")
+    spells = crowded_spells(moves, min_cars, last_round)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spells.schema)
+    jams = spells.groupBy("road_id").applyInArrow(with_jams, f"{columns}, jam int").groupBy("road_id", "jam")
+    return jams.agg(
+        F.min("first_round").alias("first_round"),
+        F.min(F.struct("first_round", "segment"))["segment"].alias("start_segment"),
+        F.max("last_round").alias("last_round"),
+        F.min("segment").alias("min_segment"),
+        F.max("segment").alias("max_segment"),
+        F.max("peak").alias("peak"),
+        F.sum("car_rounds").alias("car_rounds"),
+    ).drop("jam")

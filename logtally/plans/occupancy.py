@@ -107,3 +107,38 @@ after_round as (
 spent as (select road_id, segment, sum(cars)::bigint as car_rounds from after_round group by all)
 select road_id, segment, cars_in, car_rounds, car_rounds / cars_in as mean_rounds from entered join spent using (road_id, segment)
 """
+
+
+def traffic_jams(spark: SparkSession, data_dir: str, min_cars: int = 3) -> DataFrame:
+    """Traffic jams with their extent, peak and size, to find where and when roads clog."""
+    return oc.traffic_jams(_moves(spark, data_dir), min_cars)
+
+
+# Every crowded cell follows its neighbours to the first cell of its jam.
+TRAFFIC_JAMS_SQL = """with recursive mv as (select distinct road_id, round, from_segment, to_segment, n from moves where round between 1 and 1000),
+ends as (
+  select road_id, to_segment as segment, round, n as d from mv where to_segment is not null
+  union all
+  select road_id, from_segment, round, -n from mv where from_segment is not null
+),
+per_round as (select road_id, segment, round, sum(d) as d from ends group by all),
+spine as (select road_id, segment, unnest(range(1, 1001)) as round from (select distinct road_id, segment from ends)),
+cars as (
+  select road_id, segment, round, sum(coalesce(d, 0)) over (partition by road_id, segment order by round) as cars
+  from spine left join per_round using (road_id, segment, round)
+),
+cells as (select *, row_number() over (order by road_id, round, segment) as cell from cars where cars >= 3),
+touching as (
+  select a.cell, b.cell as other from cells a join cells b
+  on a.road_id is not distinct from b.road_id and abs(a.segment - b.segment) <= 1 and abs(a.round - b.round) <= 1
+),
+reached as (
+  select cell, cell as other from cells
+  union
+  select r.cell, t.other from reached r join touching t on r.other = t.cell
+),
+jams as (select cell, min(other) as jam from reached group by cell)
+select any_value(road_id) as road_id, min(round)::bigint as first_round, arg_min(segment, cell)::int as start_segment, max(round)::bigint as last_round,
+  min(segment)::int as min_segment, max(segment)::int as max_segment, max(cars)::bigint as peak, sum(cars)::bigint as car_rounds
+from cells join jams using (cell) group by jam
+"""
