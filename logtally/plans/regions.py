@@ -221,6 +221,11 @@ ENRICH_BOOKINGS_SQL = MATCHED_CTE + """
 select b.timestamp, b.value, m.region, m.population from bookings b join matched m on b.value = m.id
 """
 
+DAILY_REGION_BOOKINGS_SQL = MATCHED_CTE + """
+select m.region, make_date((epoch_us(b.timestamp) // 86400000000)::int) as day, count(*) as bookings
+from bookings b join matched m on b.value = m.id where b.timestamp is not null group by all
+"""
+
 
 def booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per region in 30-second windows sliding every 5 seconds."""

@@ -15,6 +15,7 @@ from logtally.sources import read_table_stream
 from logtally.sources.keyed import encode_int
 from logtally.streaming import bookings as sb
 from logtally.streaming import changelog as sc
+from logtally.streaming import daily
 from logtally.streaming import dialog as sd
 from logtally.streaming import members as sm
 from logtally.streaming import occupancy as so
@@ -45,6 +46,29 @@ def test_booking_counts_resume_after_stop(spark, src):
     assert_same(got, src, sql, columns=["region", "window_start", "window_end", "bookings"])
 
 
+def test_daily_bookings_follow_files_and_city_tables(spark, src):
+    root, out = new_landing(src, ("cities_population",)), _out()
+    table, columns = os.path.join(out, "output"), ["region", "day", "bookings"]
+    # An earlier city file, made up for the test: many cities have no region yet.
+    land_part(src, root, "cities_regions", 0, "region < 'M'")
+    land_part(src, root, "bookings", 0, "value % 3 = 0")
+    land_part(src, root, "bookings", 1, "value % 3 = 1")
+    sql = regions.DAILY_REGION_BOOKINGS_SQL
+    earlier = sql.replace("from bookings b", "from (select * from bookings where value % 3 in (0, 1)) b").replace("from cities_regions where", "from cities_regions where region < 'M' and")
+    assert_same(daily.daily_region_bookings(spark, root, out, max_files_per_trigger=1), src, earlier, columns=columns)
+    land_part(src, root, "cities_regions", 0, "true")
+    land_part(src, root, "bookings", 2, "value % 3 = 2 or value is null")
+    land_part(src, root, "bookings", 0, "value % 3 = 0")  # lands again under its name
+    assert_same(daily.daily_region_bookings(spark, root, out), src, sql)
+    n_written = spark.read.parquet(table).count()
+    assert_same(daily.daily_region_bookings(spark, root, out), src, sql)
+    assert spark.read.parquet(table).count() == n_written
+    # With the earlier regions again, days disappear that have no bookings left.
+    land_part(src, root, "cities_regions", 0, "region < 'M'")
+    left = {tuple(row) for row in daily.daily_region_bookings(spark, root, out).collect()}
+    assert left and all(region < "M" for region, _, _ in left)
+
+
 def test_a_watermark_drops_late_bookings_only(spark, src):
     """A booking that lands after a file with much later ones is dropped with a watermark and counted without."""
     root = new_landing(src, ("cities_population", "cities_regions"))
