@@ -94,3 +94,16 @@ def test_document_shards(spark, folder, texts):
     for r in rows:
         slots.setdefault(r["shard"], []).append(r["slot"])
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+
+
+def test_quality_verdicts(spark, folder, texts):
+    rows = {r["doc_id"]: r for r in queries.quality_verdicts(spark, folder).collect()}
+    assert sorted(rows) == list(range(len(texts)))
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        windows = [tuple(words[j : j + 8]) for j in range(len(words) - 7)]
+        repeats = {k for j, window in enumerate(windows) if windows.count(window) > 1 for k in range(j, j + 8)}
+        row = rows[i]
+        assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeats))
+        assert row["base_failed"] == (len(words) < 20 or 100 * len(repeats) > 30 * len(words))
+        assert row["kept"] in ((False,) if row["base_failed"] else (True, False))
