@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from logtally.llm.common import free_name, settled
 
 MAX_SOURCES = 100_000  # the driver and every task hold a table of the sources
-LENGTH_PENALTY = 0.01  # lets the share of long documents give way where the cap leaves no room
+LENGTH_PENALTY = 0.1  # lets the share of long documents give way where the cap leaves no room
 # Offsets from rates that are tried to close the gap between words taken and a target, how often, and when it is closed.
 OFFSETS = [0.0, *(sign * 2.0**-k for k in range(14) for sign in (1, -1))]
 ROUNDINGS, CLOSE = 8, 0.001
@@ -149,10 +149,14 @@ def solve_rates(light: DataFrame, plan: Plan, rounds: int = 40) -> None:
         own = np.maximum(bend, 1e-3 * target[free])
         step_slope = -(length_gap - (cross / own) @ gap) / max(length_bend - (cross / own) @ cross, 1e-9 * length_bend)
         step = np.zeros(len(tilt))
-        step[free] = np.clip(-(gap + cross * step_slope) / own, -2, 2)
-        scale = 1.0
-        while (found := state(tilt + scale * step, slope + scale * step_slope))[0] > dual + 1e-12 * abs(dual) and scale > 1e-3:
-            scale /= 2
+        step[free] = -(gap + cross * step_slope) / own
+        # Shortened as a whole, for only then does it keep pointing downhill.
+        scale = 2 / max(2, np.abs(step).max(), abs(step_slope))
+        smallest = scale / 1000
+        while (found := state(tilt + scale * step, slope + scale * step_slope))[0] > dual - 1e-12 * abs(dual) and scale > smallest:
+            scale /= 4
+        if found[0] >= dual:
+            break  # as low as floating-point sums can tell
         tilt, slope = tilt + scale * step, slope + scale * step_slope
         dual, gap, bend, cross, length_gap, length_bend = found
     plan.tilt, plan.slope = tilt, slope
@@ -174,6 +178,8 @@ def solve_rounding(light: DataFrame, plan: Plan) -> None:
         best = miss.argmin(axis=1)
         gap = miss[np.arange(len(miss)), best]
         plan.steps.append((most, np.array(OFFSETS)[best]))
+        if (gap == most).all():
+            break
 
 
 def with_copies(docs: DataFrame, size: str, source: str, key: list[str], weights: list[float], cap: int = 3) -> DataFrame:

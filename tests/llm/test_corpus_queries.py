@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from logtally.llm import queries
+from logtally.llm import mixture, queries
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -107,3 +107,39 @@ def test_quality_verdicts(spark, folder, texts):
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(words), sum(map(len, words)), len(repeats))
         assert row["base_failed"] == (len(words) < 20 or 100 * len(repeats) > 30 * len(words))
         assert row["kept"] in ((False,) if row["base_failed"] else (True, False))
+
+
+def test_source_mix(spark, folder, texts):
+    rows = {r["doc_id"]: r for r in queries.source_mix(spark, folder).collect()}
+    sizes = {i: len(words_of(text)) for i, text in enumerate(texts)}
+    assert {i: r["size"] for i, r in rows.items()} == sizes
+    source_size = [sum(n for i, n in sizes.items() if i % 2 == source) for source in (0, 1)]
+    total = sum(source_size)
+    first = min(total * 5 / 7, 3 * source_size[0])
+    second = min(total * 2 / 7 if first < 3 * source_size[0] else total - first, 3 * source_size[1])
+    taken = [0, 0]
+    for i, r in rows.items():
+        assert r["source_size"] == source_size[i % 2]
+        assert r["target"] == pytest.approx((first, second)[i % 2])
+        assert 0 <= r["taken"] <= 3 * sizes[i]
+        taken[i % 2] += r["taken"]
+    assert all(abs(got - wanted) <= max(sizes.values()) / 2 for got, wanted in zip(taken, (first, second), strict=True))
+
+
+def test_rates_of_few_documents_settle_soon(monkeypatch):
+    """Sums over the documents are counted here, as each is a Spark job."""
+    rng = np.random.default_rng(5)
+    for n_sources in (1, 2, 5):
+        for n in (1, 3, 15, 60):
+            number, size, calls = rng.integers(0, n_sources, n), rng.lognormal(4, 2, n).astype(int), []
+
+            def sums(light, plan, terms, number=number, size=size, calls=calls):
+                calls.append(1)
+                return np.stack([np.bincount(number, v, len(plan.names)) for v in terms(number, size, size)], axis=1)
+
+            monkeypatch.setattr(mixture, "sums_by_source", sums)
+            totals = np.bincount(number, size, n_sources)
+            targets = mixture.source_targets({str(i): int(t) for i, t in enumerate(totals)}, [5, 2, 1], 3)
+            plan = mixture.Plan(list(targets), totals.astype(float), np.array(list(targets.values())), 3)
+            mixture.solve_rates(None, plan)
+            assert len(calls) <= 40
