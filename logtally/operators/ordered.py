@@ -63,7 +63,7 @@ def _bucketed(df: DataFrame, order: str, by: Sequence[str], rows_per_bucket: int
     n = df.count()
     if n <= rows_per_bucket:
         # Made from the order column, so that joins on it stay equi-joins.
-        zero = F.coalesce(F.col(order) - F.col(order), F.lit(0)).cast("long")
+        zero = F.coalesce(F.pmod(F.hash(order), F.lit(1)), F.lit(0)).cast("long")
         return df.withColumns({BUCKET: zero, SPLIT: F.lit(False)}), False
     buckets = min(-(-n // rows_per_bucket), MOST_BUCKETS)
     ranges = df.repartitionByRange(buckets, *by, order)

@@ -40,26 +40,30 @@ def merged_messages(subs: DataFrame, pubs: DataFrame, controls: DataFrame) -> Da
     return s.unionByName(p).unionByName(c)
 
 
-def broker_batch(rows: DataFrame, subs_before: DataFrame, held: DataFrame, gate: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(output rows, still-held publications, last gate switch) for one batch of new messages.
+def release_batch(rows: DataFrame, held: DataFrame, gate: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(publications with their release, last gate switch) for one batch of new messages.
 
     The stored gate state enters as a switch placed before everything, and
     publications held from earlier batches (made while the gate was on) are
     released at this batch's first switch-off, if any.
     """
-    subs_b = rows.where(F.col("kind") == "sub").select(*SUBS_SCHEMA.fieldNames())
     pubs_b = rows.where(F.col("kind") == "pub").select(*HELD_SCHEMA.fieldNames())
     ctl_b = rows.where(F.col("kind") == "ctl").select("seq", "is_on")
     start = gate.select(F.lit(-(2**62)).cast("long").alias("seq"), "is_on")
     released = ps.release_times(held.unionByName(pubs_b), start.unionByName(ctl_b))
-    subs_all = subs_before.unionByName(subs_b)
+    return released, gate.unionByName(ctl_b).orderBy(F.col("seq").desc()).limit(1)
+
+
+def broker_batch(rows: DataFrame, subs_before: DataFrame, held: DataFrame, gate: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(output rows, still-held publications, last gate switch) for one batch of new messages."""
+    released, last_switch = release_batch(rows, held, gate)
+    subs_all = subs_before.unionByName(rows.where(F.col("kind") == "sub").select(*SUBS_SCHEMA.fieldNames()))
     delivered = ps.deliveries(released, subs_all)
     first = subs_all.groupBy("topic").agg(F.min("seq").alias("_first"))
     out_now = released.where(F.col("release_seq").isNotNull()).join(first, "topic", "left")
     dead = out_now.where(F.col("_first").isNull() | (F.col("_first") >= F.col("release_seq"))).select(
         F.col("seq").alias("pub_seq"), F.lit(None).cast("long").alias("sub_seq"), "topic", F.lit(None).cast("string").alias("subscriber"), "value"
     )
-    last_switch = gate.unionByName(ctl_b).orderBy(F.col("seq").desc()).limit(1)
     return delivered.unionByName(dead), ps.held(released), last_switch
 
 
