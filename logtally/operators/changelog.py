@@ -176,7 +176,7 @@ def watermark_delays(
     late = F.greatest(F.lit(0), F.coalesce(F.unix_micros("_top") - F.unix_micros("ts"), F.lit(0)))
     seconds = F.call_function("div", late + 999_999, F.lit(1_000_000)).alias("delay_seconds")
     per_second = ordered.materialize(seen.groupBy(seconds).agg(F.count(F.lit(1)).alias("n")))
-    total = F.lit(per_second.agg(F.sum("n")).first()[0])
+    total = F.lit(per_second.agg(F.sum("n")).first()[0]).cast("long")
     kept = ordered.running_sums(per_second, "delay_seconds", {"_kept": F.col("n")}, rows_per_bucket=rows_per_bucket)
     shares = kept.withColumn("kept_permille", F.explode(F.array(*[F.lit(k) for k in kept_permille])))
     enough = shares.where(F.col("_kept") * 1000 >= total * F.col("kept_permille"))

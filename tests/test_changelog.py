@@ -42,6 +42,12 @@ def test_running_mean_split_into_buckets(spark, data_root, rpb):
     assert_same(cl.watermark_delays(log, rows_per_bucket=rpb), d, job.WATERMARK_DELAYS_SQL)
 
 
+def test_watermark_delays_of_millions_of_records(spark):
+    """A thousand times the number of records does not fit 32 bits. Every 20th record is 10 seconds late."""
+    log = spark.range(2_200_000).selectExpr("id as seq", "timestamp_seconds(id - if(id % 20 = 19, 11, 0)) as ts")
+    assert sorted(map(tuple, cl.watermark_delays(log).collect())) == [(900, 0, 110_000), (990, 10, 0), (999, 10, 0), (1000, 10, 0)]
+
+
 def test_publish_keeps_keys_together(spark, data_root):
     d = os.path.join(data_root, "odd")
     out = job.keyed_log_publish(spark, d, n_partitions=3)
