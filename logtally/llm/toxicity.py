@@ -3,15 +3,17 @@
 A word's vector is the sum of hashed embeddings of the word and of its stems,
 so that inflected forms share what is learned. Filters over one, two and three
 neighbouring words run along the whole text, each keeps its highest answer, and
-a logistic layer turns those into a score. The network is trained in numpy on a
-bounded sample of labelled documents and then scores every document on the
-executors. A second sample sets where a score of 0.5 lies and a threshold for
-each language; languages are never an input of the score.
+a logistic layer turns those into a score. Every labelled text counts: three in
+four train the network, in tasks that each learn from their own texts and whose
+networks are averaged between rounds, and the others set where a score of 0.5
+lies and a threshold for each language. Languages are never an input of the score.
 """
 
 from __future__ import annotations
 
-import re
+import struct
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,13 +30,24 @@ DIM = 12  # numbers in a word's vector
 FILTERS = 8  # filters of each width
 WIDTHS = (1, 2, 3)  # words that a filter spans
 STEMS = (4, 5)  # first characters that make a word's stems
+PACKED = struct.Struct(f"={len(STEMS) + 1}i")  # a word's hashed embeddings as bytes
 PIECE = 1 << 15  # words scored at a time
-MAX_ROWS = 3_000  # labelled documents of either class to train on, and as many of all to calibrate on
+ROUNDS = 4  # after each, the networks of all tasks are averaged
+TASK_TEXTS = 2_000  # texts that a task learns from in a round, at least
+STEPS = 400  # steps of training at least, however few the texts
+CUTS = 100  # cuts between answers are placed in steps of one by this number
 
 
 def features(word: bytes) -> tuple[int, ...]:
     """Hashed embeddings of a word: the whole of it and its stems, in lower case and without marks around it."""
-    plain = re.sub(r"^[\W_]+|[\W_]+$", "", word.decode(errors="replace").lower())
+    plain = word.decode(errors="replace").lower()
+    if not plain.isalnum():
+        since, until = 0, len(plain)
+        while since < until and not plain[since].isalnum():
+            since += 1
+        while since < until and not plain[until - 1].isalnum():
+            until -= 1
+        plain = plain[since:until]
     return tuple(xxhash.xxh32_intdigest(f"{n}{plain[:n]}") % BUCKETS for n in (*STEMS, 1000))
 
 
@@ -48,7 +61,7 @@ class WordFeatures(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        value = self[word] = np.array(features(word), np.int32).tobytes()
+        value = self[word] = PACKED.pack(*features(word))
         return value
 
     def of(self, text: bytes) -> np.ndarray:
@@ -67,6 +80,33 @@ class Network:
     shift: float = 0.0  # moved so that a score of 0.5 separates best
     thresholds: dict[str | None, float] = field(default_factory=dict)  # by language
 
+    @classmethod
+    def untrained(cls, seed: int = 1) -> Network:
+        rng = np.random.default_rng(seed)
+        return cls(
+            rng.normal(0, 0.3, (BUCKETS, DIM)).astype(np.float32),
+            [rng.normal(0, 0.3, (w, DIM, FILTERS)).astype(np.float32) for w in WIDTHS],
+            np.full(len(WIDTHS) * FILTERS, 0.3, np.float32),
+            -1.0,
+        )
+
+    @classmethod
+    def constant(cls, bias: float) -> Network:
+        """Gives every text the same answer."""
+        net = cls.untrained()
+        return cls(net.vectors, net.filters, np.zeros_like(net.weights), bias)
+
+    def to_rows(self) -> np.ndarray:
+        """All weights as rows of ``DIM`` numbers, the vectors first."""
+        values = np.concatenate([self.vectors.ravel(), *[f.ravel() for f in self.filters], self.weights, [self.bias]])
+        return np.pad(values, (0, -len(values) % DIM)).astype(np.float32).reshape(-1, DIM)
+
+    @classmethod
+    def from_rows(cls, rows: np.ndarray) -> Network:
+        ends = np.cumsum([BUCKETS * DIM, *[w * DIM * FILTERS for w in WIDTHS], len(WIDTHS) * FILTERS, 1])
+        vectors, *filters, weights, bias, _ = [part.copy() for part in np.split(rows.ravel(), ends)]
+        return cls(vectors.reshape(BUCKETS, DIM), [f.reshape(w, DIM, FILTERS) for w, f in zip(WIDTHS, filters, strict=True)], weights, float(bias[0]))
+
     def pool(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Highest answer of each filter over a text, at least 0, and the word where its window begins (-1: none)."""
         best = np.zeros(len(WIDTHS) * FILTERS, np.float32)
@@ -109,27 +149,33 @@ class Adam:
         self.values[rows] -= self.rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, batch: int = 32, seed: int = 1) -> Network:
-    """Fit a network to texts (rows of word features) by gradient descent on batches that hold both classes equally."""
+def turns(texts: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """``n`` of the texts in random order; none has its next turn before all others had theirs."""
+    return np.concatenate([rng.permutation(texts) for _ in range(-(-n // len(texts)))])[:n]
+
+
+def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS, batch: int = 32, seed: int = 1, net: Network | None = None) -> Network:
+    """Fit a network to texts (rows of word features) by gradient descent on batches that hold both classes equally.
+
+    Takes at least ``steps`` steps, and as many as it needs to learn from every text. Goes on from ``net`` if given, and changes it.
+    """
     rng = np.random.default_rng(seed)
-    net = Network(
-        rng.normal(0, 0.3, (BUCKETS, DIM)).astype(np.float32),
-        [rng.normal(0, 0.3, (w, DIM, FILTERS)).astype(np.float32) for w in WIDTHS],
-        np.full(len(WIDTHS) * FILTERS, 0.3, np.float32),
-        -1.0,
-    )
-    classes = [np.flatnonzero(labels == c) for c in (0, 1)]
-    if not all(map(len, classes)):
-        return Network(net.vectors, net.filters, np.zeros_like(net.weights), -3.0 if len(classes[0]) or not len(labels) else 3.0)
+    net = net or Network.untrained(seed)
+    classes = [(c, np.flatnonzero(labels == c)) for c in (0, 1) if (labels == c).any()]
+    if not classes:
+        return net
+    each = batch // len(classes)
+    steps = max(steps, *[-(-len(own) // each) for _, own in classes])
+    order = [(c, turns(own, steps * each, rng).reshape(steps, each)) for c, own in classes]
     bias = np.array([net.bias], np.float32)
     for_vectors, for_weights, for_bias = Adam(net.vectors, 0.02), Adam(net.weights, 0.02), Adam(bias, 0.02)
     for_filters = [Adam(f, 0.01) for f in net.filters]
-    for _ in range(steps):
+    for step in range(steps):
         slope, slope_bias = np.zeros_like(net.weights), 0.0
         slope_filters = [np.zeros_like(f) for f in net.filters]
         touched, slopes = [], []
-        for label in (0, 1):
-            for i in rng.choice(classes[label], batch // 2):
+        for label, chosen in order:
+            for i in chosen[step]:
                 words = texts[i]
                 best, where = net.pool(words)
                 error = (1 / (1 + np.exp(-(best @ net.weights + net.bias))) - label) / batch
@@ -156,54 +202,101 @@ def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, batch:
     return net
 
 
-def best_cut(answers: np.ndarray, labels: np.ndarray) -> float:
-    """The cut between answers that leaves the fewest on the wrong side, halfway to the next answer."""
-    order = np.argsort(answers)
-    ordered, toxic = answers[order], labels[order]
-    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum((toxic == 0)[::-1])[::-1], [0]])
-    edges = np.concatenate([[ordered[0] - 2], (ordered[1:] + ordered[:-1]) / 2, [ordered[-1] + 2]])
-    return float(np.median(edges[wrong == wrong.min()]))
-
+def best_cut(counts: dict[int, np.ndarray]) -> float:
+    """The cut between answers that leaves the fewest on the wrong side, halfway to the next answer.
 
-def chosen(labels: DataFrame, max_rows: int) -> DataFrame:
-    """The labelled ids to learn from and to calibrate on: (``doc_id``, ``toxic``, ``pick``, ``check``).
-
-    At most ``max_rows`` of either class to learn from and as many of all to
-    check, picked by a hash of the id. Texts are not needed for this.
+    ``counts`` has the numbers of harmless and toxic texts by answer, in steps of 1 / ``CUTS``.
     """
-    picked = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("pick"))
-    picked = picked.withColumn("check", F.pmod("pick", F.lit(4)) == 0)
-    kinds = [picked.where(kind).orderBy("pick", "doc_id").limit(max_rows) for kind in ("check", "not check and toxic = 0", "not check and toxic = 1")]
-    return kinds[0].union(kinds[1]).union(kinds[2])
+    answers = np.array(sorted(counts))
+    harmless, toxic = np.array([counts[a] for a in answers.tolist()]).T
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(harmless[::-1])[::-1], [0]])
+    edges = np.concatenate([[answers[0] - 2 * CUTS], (answers[1:] + answers[:-1]) / 2, [answers[-1] + 2 * CUTS]])
+    return float(np.median(edges[wrong == wrong.min()])) / CUTS
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Network:
-    """Train and calibrate on the ``docs`` (``doc_id``, ``text``, ``lang``) that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
+def train_round(texts: DataFrame, net: Network, steps: int, seed: int) -> Network:
+    """Let every task go on from ``net`` with its own ``texts`` (``text``, ``toxic``) and average what they learned.
 
-    The ids are chosen from the labels alone, at most ``3 * max_rows``, and sent
-    to every task, so one scan finds their texts and no text is shuffled. The
-    chosen texts reach the driver whole. Labels without a text are passed over,
-    and without any label of one class every text gets the same score.
+    A word's vector is averaged over the tasks that changed it, so that rare words keep what one task learned.
+    """
+    before = net.to_rows()
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, words = Network.from_rows(before), WordFeatures()
+        for batch in batches:
+            if len(batch):
+                own = train([words.of(text) for text in utf8(batch.column(0))], np.array(batch.column(1).to_pylist()), steps, seed=seed, net=own)
+        after = own.to_rows()
+        changed = np.flatnonzero((after != before).any(axis=1))
+        values = pa.ListArray.from_arrays(np.arange(0, DIM * len(changed) + 1, DIM, dtype=np.int32), after[changed].ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(changed, pa.int32()), values], ["row", "values"])
+
+    learned = texts.select("text", "toxic").mapInArrow(learn, "row int, values array<float>")
+    means = learned.groupBy("row").agg(*[F.avg(F.col("values")[i]) for i in range(DIM)]).collect()
+    after = before.copy()
+    for row, *values in means:
+        after[row] = values
+    return Network.from_rows(after)
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Network:
+    """Train and calibrate on all ``docs`` (``doc_id``, ``text``, ``lang``) that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
+
+    A hash of the id decides whether a text trains or calibrates, and in which
+    round it trains. Each round reads and joins only its own texts; few texts are
+    gone over in every round. The driver sees counts and weights, never texts.
+    Labels without a text are passed over, and without any label of one class
+    every text gets the same score.
     """
-    ids = F.broadcast(chosen(labels, max_rows))
-    rows = docs.select("doc_id", "text", "lang").where("text is not null").join(ids, "doc_id").select("text", "toxic", "lang", "check", "pick").collect()
-    words, learn, held = WordFeatures(), [], []
-    for text, toxic, lang, check, _ in sorted(rows, key=lambda row: (row["pick"], row["text"])):
-        (held if check else learn).append((words.of(text.encode()), toxic, lang))
-    net = train([s[0] for s in learn], np.array([s[1] for s in learn], int))
-    if held:
-        answers, marks = np.array([net.answer(s[0]) for s in held]), np.array([s[1] for s in held])
-        if 0 < marks.sum() < len(marks):
-            net.shift = best_cut(answers, marks)
-            languages = np.array([s[2] or "" for s in held])
-            for language in np.unique(languages):
-                own = languages == language
-                if min(marks[own].sum(), (1 - marks[own]).sum()) >= 10:
-                    cut = best_cut(answers[own], marks[own]) - net.shift
-                    net.thresholds[str(language)] = float(1 / (1 + np.exp(-cut)))
+    pick = F.xxhash64(F.col("doc_id").cast("string"))
+    check = F.pmod(pick, F.lit(4)) == 0
+
+    def labelled(which: Column) -> DataFrame:
+        # A merge join at every size: the labels never have to fit into a task's memory.
+        marks = labels.where(F.col("toxic").isin(0, 1) & which).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        return docs.where(F.col("text").isNotNull() & which).select("doc_id", "text", "lang").join(marks.hint("merge"), "doc_id")
+
+    found = dict(labelled(~check).groupBy("toxic").count().collect())
+    if len(found) < 2:
+        return Network.constant(3.0 if 1 in found else -3.0)
+    n = sum(found.values())
+    parts = min(ROUNDS, max(1, n // TASK_TEXTS))
+    tasks = max(1, n // parts // TASK_TEXTS)
+    net = Network.untrained()
+    for i in range(ROUNDS):
+        own = F.pmod(F.shiftright(pick, 2), F.lit(parts)) == i % parts
+        net = train_round(labelled(~check & own).coalesce(tasks), net, STEPS // ROUNDS if parts == 1 else 1, seed=i)
+    calibrate(net, labelled(check))
     return net
 
 
+def calibrate(net: Network, texts: DataFrame) -> None:
+    """Set where a score of 0.5 lies, and the threshold of each language with at least ten ``texts`` of either class."""
+    answer = F.floor(answers(net) * CUTS).alias("answer")
+    counted = texts.select("lang", "toxic", answer).groupBy(F.coalesce("lang", F.lit("")), "answer").agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1))
+    languages: dict[str, dict[int, np.ndarray]] = defaultdict(dict)
+    together: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(2, int))
+    for language, at, *counts in counted.collect():
+        languages[language][at] = np.array(counts)
+        together[at] += counts
+    if together and min(sum(together.values())) > 0:
+        net.shift = best_cut(together)
+        for language, own in sorted(languages.items()):
+            if min(sum(own.values())) >= 10:
+                net.thresholds[language] = float(1 / (1 + np.exp(net.shift - best_cut(own))))
+
+
+def answers(net: Network, text: str = "text") -> Column:
+    """The network's answer to a text column before calibration; higher is more toxic."""
+    shared = SparkContext.getOrCreate().broadcast(net)
+
+    def run(texts: pa.Array) -> pa.Array:
+        words = WordFeatures()
+        return pa.array([shared.value.answer(words.of(t)) for t in utf8(texts)], pa.float64())
+
+    return F.arrow_udf(run, "double")(F.col(text))
+
+
 def toxicity(net: Network, text: str = "text") -> Column:
     """Score from 0 to 1 for a text column, of the whole text however long it is.
 

@@ -161,6 +161,16 @@ def test_toxicity_without_labels_still_scores(spark):
         assert frame.limit(0).select(toxicity.toxicity(net)).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made-up texts of one word each: three in four change the vector of their word, the others only calibrate."""
+    words = [f"{i * 7919 % 99_991:05}" for i in range(10_000)]
+    docs = spark.createDataFrame([(i, word, "en", i % 2) for i, word in enumerate(words)], "doc_id long, text string, lang string, toxic int")
+    trained = docs.where("pmod(xxhash64(string(doc_id)), 4) <> 0").select("text").collect()
+    assert 7_000 < len(trained) < 8_000
+    moved = (toxicity.fit(docs.drop("toxic"), docs).vectors != toxicity.train([], np.array([])).vectors).any(axis=1)
+    assert np.mean([moved[toxicity.features(row.text.encode())[-1]] for row in trained]) > 0.98
+
+
 def test_toxicity_ranks_held_out_documents(spark, data_root):
     """Of a toxic and a harmless document that were not learned from, the toxic one scores higher nine times in ten."""
     folder = os.path.join(data_root, "sf0.1")
