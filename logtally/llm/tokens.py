@@ -18,14 +18,16 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.common import SLICE, settled
+from logtally.llm.common import settled
 from logtally.llm.files import create, open_file, spread
 from logtally.session import scratch_path
 
@@ -34,6 +36,8 @@ CHUNK = 1 << 16  # ids in a chunk
 END = 0  # id that closes each document
 FILE_DOCUMENTS = 100_000  # whose ids go into a file; fewer if there would be too few files to use all cores
 
+PORTION = 1 << 21  # bytes of text that are encoded together; a longer text is not cut
+
 GAP = "\0"
 
 # Unicode white space. A token never reaches from other characters into white space that follows.
@@ -43,50 +47,67 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS, MARKS = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", ".,;:!?$#%&*"
 
 
-class Encoder:
-    """Encodes texts piece by piece and remembers frequent pieces.
+def ends_with(characters: str) -> np.ndarray:
+    """For every two bytes, whether UTF-8 text that ends with them can end with one of the ``characters``."""
+    found = np.zeros((256, 256), bool)
+    for character in re.findall(f"[{characters}]", "".join(map(chr, range(0x3001)))):
+        *before, last = character.encode()
+        found[before[-1] if before else slice(None), last] = True
+    return found
+
 
-    A piece is white space and the characters up to the next white space, or up
-    to a mark that follows a plain word. Byte-level tokenizers split there in any case, so the ids are those of the
-    whole text. New pieces are encoded together, with ``GAP`` between them,
-    which no token of the vocabulary joins to anything else. Most are plain words;
-    nothing inside those can be split, so they go to the vocabulary's merges at once.
+class Encoder:
+    """Encodes texts piece by piece and remembers pieces.
+
+    A piece begins with each text, with the white space that follows other
+    characters and with each mark that follows a letter or digit. Byte-level
+    tokenizers split there in any case, so the ids are those of the whole text.
+    Only the different pieces of many texts are looked up. New ones are encoded
+    together, with ``GAP`` between them, which no token of the vocabulary joins
+    to anything else. Most are plain words; nothing inside those can be split,
+    so they go to the vocabulary's merges at once.
     A text that holds one of the tokenizer's added tokens is encoded as a whole,
     because those are looked for before anything is split.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = re.compile(f"[{WHITE}]*[{LETTERS}]+(?![^{WHITE}{MARKS}])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.known: dict[str, bytes] = {}
         self.limit = limit
         (self.gap,) = self.ids(self.tokenizer, GAP)
         shown = self.tokenizer.id_to_token(self.gap)
         if any(shown in token for token in self.tokenizer.get_vocab() if token != shown):
             raise ValueError(f"{path} has tokens that hold the character {GAP!r}")
+        self.is_white, self.is_mark = np.zeros((2, 256), bool)
+        self.is_white[list(b"\t\n\v\f\r ")] = self.is_mark[list(MARKS.encode())] = True
+        self.after_white, self.after_letter = ends_with(WHITE), ends_with(LETTERS)
         self.is_word = re.compile(f" ?[{LETTERS.removeprefix('0-9')}]+").fullmatch
         self.merges = Tokenizer(self.tokenizer.model)
-        self.merges.pre_tokenizer = pre_tokenizers.Split(shown, "isolated")
-        # How the vocabulary writes each character of a plain word.
+        self.merges.pre_tokenizer = pre_tokenizers.Split(shown, "merged_with_previous")
+        # How the vocabulary writes each byte of a plain word.
         written = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.written = {ord(c): written(c)[0][0] for c in map(chr, range(0x250)) if c == GAP or self.is_word(f" {c}")} | {ord(" "): written(" ")[0][0]}
+        self.written = np.zeros(256, "<u2")
+        for character in map(chr, range(0x250)):
+            self.written[list(character.encode())] = list(map(ord, written(character)[0][0]))
 
     @staticmethod
     def ids(tokenizer, text: str) -> np.ndarray:
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
+        words = list(filter(self.is_word, pieces))
+        joined = np.frombuffer(GAP.join(words).encode(), np.uint8)
+        self.learn_together(words, self.merges, self.written[joined].tobytes().decode("utf-16-le"))
         # Trailing white space, a leading apostrophe ('tis) and the gap itself would be split differently next to a gap.
-        alone = {p for p in pieces if GAP in p or p[0] == "'" or p.isspace()}
+        others = set(pieces).difference(words)
+        alone = {p for p in others if GAP in p or p[0] == "'" or p[-1].isspace()}
         for piece in alone:
             self.known[piece] = self.ids(self.tokenizer, piece).tobytes()
-        words = list(filter(self.is_word, pieces))
-        self.learn_together(words, self.merges, GAP.join(words).translate(self.written))
-        others = list(pieces - alone - set(words))
+        others = list(others - alone)
         self.learn_together(others, self.tokenizer, GAP.join(others))
 
     def learn_together(self, pieces: list[str], tokenizer, joined: str) -> None:
@@ -98,15 +119,54 @@ class Encoder:
                 self.known[piece] = data[since:end]
                 since = end + 4
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def edges(self, data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where the pieces of the UTF-8 ``data`` begin, and its end; ``texts`` has the same for the texts."""
+        white, mark = self.is_white[data], self.is_mark[data]
+        at = np.flatnonzero((white | mark)[1:] & ~white[:-1]) + 1
+        before = data[at - 2], data[at - 1]
+        edge = np.zeros(len(data) + 1, bool)
+        edge[at] = np.where(mark[at], self.after_letter[before], ~self.after_white[before])
+        edge[texts] = True
+        return np.flatnonzero(edge)
+
+    def encode(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
+        """The ids of each text; a null has none."""
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string()).fill_null("")
+        if not len(texts):
+            return []
+        whole = np.zeros(len(texts), bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        cut = pc.if_else(pa.array(whole), "", texts) if whole.any() else texts
+        _, offsets, data = cut.buffers()
+        starts = np.frombuffer(offsets, np.int64)[cut.offset : cut.offset + len(cut) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]]
+        starts = starts - starts[0]
+        edges = self.edges(data, starts)
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
+
         if len(self.known) > self.limit:
             self.known.clear()
-        cut = [None if any(token in text for token in self.added) else self.pieces(text) for text in texts]
-        self.learn(set().union(*filter(None, cut)).difference(self.known))
-        return [
-            self.ids(self.tokenizer, text) if pieces is None else np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
-            for text, pieces in zip(texts, cut, strict=True)
-        ]
+        different = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn([piece for piece in different if piece not in self.known])
+        found = [self.known[piece] for piece in different]
+        ids, lengths = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+        # Put the ids of all pieces in a row: each id's place among those of the different pieces.
+        which = pieces.indices.to_numpy()
+        ends = np.append(0, np.cumsum(lengths[which]))
+        shift = (np.cumsum(lengths) - lengths)[which] - ends[:-1]
+        ids = ids[np.arange(ends[-1]) + np.repeat(shift, lengths[which])]
+        out = np.split(ids, ends[np.searchsorted(edges, starts[1:-1])])
+        for i in np.flatnonzero(whole).tolist():
+            out[i] = self.ids(self.tokenizer, texts[i].as_py())
+        return out
+
+
+def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs (first, one past the last) of neighbouring texts, of about ``PORTION`` bytes each or a longer text."""
+    reached = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // PORTION
+    return pairwise([0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(texts)])
 
 
 @cache
@@ -224,10 +284,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, pla
         writer = path = None
         n_tokens = first = 0
         for batch in batches:
-            for since in range(0, len(batch), SLICE):
-                some = batch.slice(since, SLICE)
-                texts = [text or "" for text in some.column(1).to_pylist()]
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder_for(tokenizer).encode(texts), strict=True):
+            for since, end in portions(batch.column(1)):
+                some = batch.slice(since, end - since)
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder_for(tokenizer).encode(some.column(1)), strict=True):
                     if writer is None:
                         path, file = create(folder, ".ids")
                         writer, first = Writer(file, plane_bits), doc_id

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,43 @@ def test_leading_apostrophes_are_encoded_as_in_the_text_alone():
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_are_encoded_as_the_tokenizer_encodes_them_whole():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder = Tokenizer.from_file(path), tokens.Encoder(path)
+    # Made up for the test: letters, marks and all kinds of white space in any order.
+    parts = [*"aest''  \t\n\r.,!$*(-_07\0\x1c\x85\xa0éßÀ×÷ɏɐжщ漢あ　\u1680\u2003\u2028\u200b😀", " the", "'ll ", "<|endoftext|>"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(parts, size)) for size in rng.integers(0, 30, 4000)]
+    column = pa.array(["before", *texts, None])
+    for text, ids in zip([*texts, ""], encoder.encode(column.slice(1)), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_repeated_words_are_looked_up_once_for_many_texts():
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, piece):
+            self.looked_up += 1
+            return super().__getitem__(piece)
+
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.known = Counted()
+    ids = encoder.encode(["one two three. " * 100] * 50)
+    assert len(ids) == 50 and {len(i) for i in ids} == {401}
+    assert encoder.known.looked_up <= 10
+
+
+def test_portions_cover_all_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "PORTION", 10)
+    texts = pa.array(["a" * n for n in (3, 4, 5, 50, 0, 1, 9)] + [None, ""])
+    found = list(tokens.portions(texts))
+    assert [i for since, end in found for i in range(since, end)] == list(range(len(texts)))
+    assert len(found) > 2 and all(end - since == 1 or sum(len(t or "") for t in texts.slice(since + 1, end - since - 1).to_pylist()) <= 10 for since, end in found)
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
     pages = [(i, f"http://h/{i}" if i % 4 else None, text) for i, text in enumerate([*TEXTS, TEXTS[0], TEXTS[0], "a\r\n\r\nb"])]
