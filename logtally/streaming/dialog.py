Chat bot stream: read what each message says once per batch

Symptom: stream_answer_log went back to the stored messages for every kind of reply and again for the state it keeps, so chat rules and weather payloads were worked out several times per batch.
Evidence: Each branch of the replies was joined to the batch's own messages to drop replies to stored names. Stored names never get a reply, so the join removed nothing. Spark's event log showed 12 scans of the cached messages, now 5, for 331,140 input rows, although the files themselves were read once.
Fix: The join is gone. Intents and weather values are kept for the length of the batch, and both the replies and the next state use them. Replies are the same as before, also for repeated messages and ones without text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 758 -> 728 s, shuffle 3.09 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.75 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 542 -> 570 MB; at 6 GB of input CPU 1929 -> 1675 s, shuffle 18.47 -> 13.80 GB, spill 9.66 -> 10.62 GB, read 27.27 -> 14.58 GB, longest task 151 -> 176 s, peak JVM execution memory of a task 597 -> 570 MB; with hot keys, at 1 GB of input CPU 910 -> 695 s, shuffle 2.66 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.62 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 542 -> 570 MB.

@@ -46,10 +46,16 @@ def _as_registrations(names: DataFrame) -> DataFrame:
     """Stored names as register messages at their first seq."""
     none_s = F.lit(None).cast("string")
     return names.select(
-        F.col("first_seq").alias("seq"), F.lit(None).cast("long").alias("chat_id"), F.lit("register").alias("intent"), none_s.alias("city"), "name", none_s.alias("content")
+        F.col("first_seq").alias("seq"), F.lit(None).cast("long").alias("chat_id"), F.lit("register").alias("intent"), none_s.alias("city"), "name"
     )
 
 
+def read_messages(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The intents of the chat messages among ``rows`` and the values of the weather messages."""
+    intents = dl.message_intents(rows.where(F.col("kind") == "chat").select("seq", "chat_id", "content")).drop("content")
+    return intents, wx.read_metrics(rows.where(F.col("kind") == "tel"))
+
+
 class Bot:
     """The state of a chat bot below ``out_dir``: recent weather values, registered names and messages that wait for the slower log."""
 
@@ -59,24 +65,26 @@ class Bot:
         self.names = AppendLog(spark, f"{self.paths.state}/names", NAMES_SCHEMA)
         self.merge = InOrder(spark, f"{self.paths.state}/order", MESSAGE_SCHEMA, ["chat", "tel"])
 
-    def answer(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Replies to the questions among ``rows``, and the intents and weather values that these rows hold.
+    def answer(self, intents: DataFrame, metrics: DataFrame, batch_id: int) -> DataFrame:
+        """Replies to the questions among ``intents``, given the state before the batch and these weather values.
 
         The batch jobs answer them over these rows plus the state, which has everything that an answer can use.
+        Names in the state come back as registrations, which get no reply, so all replies are to new messages.
         """
-        intents = dl.message_intents(rows.where(F.col("kind") == "chat").select("seq", "chat_id", "content"))
-        metrics = wx.read_metrics(rows.where(F.col("kind") == "tel"))
         all_metrics = _as_metrics(self.buffers.before(batch_id)).unionByName(metrics)
         all_intents = _as_registrations(self.names.before(batch_id)).unionByName(intents)
-        return dl.answer_log(all_intents, all_metrics, self.n).join(intents.select("seq"), "seq", "left_semi"), intents, metrics
+        return dl.answer_log(all_intents, all_metrics, self.n).where(F.col("seq").isNotNull())
 
     def process(self, batch: DataFrame | None, batch_id: int) -> None:
-        replies, intents, metrics = self.answer(self.merge.release(batch, batch_id, self.paths.root), batch_id)
-        write_batch(replies, self.paths.output, batch_id)
+        # The replies and the next state both need what the messages say, so each text is read once for both.
+        intents, metrics = (said.persist() for said in read_messages(self.merge.release(batch, batch_id, self.paths.root)))
+        write_batch(self.answer(intents, metrics, batch_id), self.paths.output, batch_id)
         values = self.buffers.before(batch_id).unionByName(wx.metric_values(metrics).select(*BUFFER_SCHEMA.fieldNames()))
         self.buffers.write(batch_id, wx.last_n_values(values.dropDuplicates(["city", "metric", "seq"]), self.n))
         names = dl.registered_names(intents).select("name", "first_seq")
         self.names.append(batch_id, names.join(self.names.before(batch_id), "name", "left_anti"))
+        for said in (intents, metrics):
+            said.unpersist()
 
 
 def start_answers(chat: DataFrame, telemetry: DataFrame, out_dir: str, n: int = 10, available_now: bool = False, input_ended: bool = False) -> StreamingQuery:
@@ -101,7 +109,7 @@ def answers_so_far(spark: SparkSession, out_dir: str, n: int = 10) -> DataFrame:
     bot = Bot(spark, out_dir, n)
     written = read_output(spark, bot.paths.output, REPLY_SCHEMA).select(*REPLY_SCHEMA.fieldNames())
     ahead = bot.merge.ahead()
-    return written if ahead.isEmpty() else written.unionByName(bot.answer(ahead, LATEST)[0].select(*written.columns))
+    return written if ahead.isEmpty() else written.unionByName(bot.answer(*read_messages(ahead), LATEST).select(*written.columns))
 
 
 def stream_answer_log(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None, max_files_per_trigger: int | None = None, input_ended: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from streams import boundaries, land_part, land_ranges, new_landing
 
+from logtally.operators.dialog import HELP_TEXT, UNKNOWN_TEXT
 from logtally.plans import changelog, dialog, occupancy, regions, sensors
 from logtally.sources import read_table_stream
 from logtally.sources.keyed import encode_int
@@ -245,6 +246,43 @@ def test_answer_log_stream_matches_batch(spark, src):
     assert got == want
 
 
+def test_replies_and_state_read_each_message_once(spark, monkeypatch):
+    # Made-up chat and weather messages: a repeated one, one without text and a nameless registration.
+    said = [
+        (1, 7, "Hi, my name is Ada!"), (2, 8, "Who did you talk to?"), (2, 8, "Who did you talk to?"), (3, 8, None), (4, 9, "Hi, my name is Ada"),
+        (5, 9, "Hi, my name is ?"), (7, 9, "Have you ever talked to Ada?"), (8, None, "What is the average temperature in Milan?"),
+    ]
+    payload = '{"sensordatavalues": [{"value_type": "temperature", "value": "12.5"}]}'
+    rows = [("chat", seq, chat_id, text, None, None) for seq, chat_id, text in said]
+    rows += [("tel", 6, None, None, "/smartcity/Milan", payload), ("tel", 9, None, None, "/smartcity/Milan", None), ("chat", 10, 7, "/start", None, None)]
+    plans, write = [], sd.write_batch
+
+    def keep_plan(df, output, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, output, batch_id)
+
+    monkeypatch.setattr(sd, "write_batch", keep_plan)
+    out = _out()
+    bot = sd.Bot(spark, out, 10)
+    bot.process(spark.createDataFrame(rows, sd.MESSAGE_SCHEMA), 0)
+    # Replies come from what was found in the messages, with no way back to their text.
+    assert len(plans) == 1 and "InMemoryRelation" not in plans[0]
+    replies = {r["seq"]: (r["chat_id"], r["intent"], r["reply"]) for r in sd.answers_so_far(spark, out).collect()}
+    assert replies == {
+        2: (8, "roster", "I talked to Ada."), 3: (8, "unknown", UNKNOWN_TEXT), 7: (9, "membership", "Yes, I talked to Ada."),
+        8: (None, "temperature", "The average temperature in Milan is 12.5."), 10: (7, "help", HELP_TEXT),
+    }
+    assert [tuple(r) for r in bot.names.before(1).collect()] == [("Ada", 1)]
+    assert [tuple(r) for r in bot.buffers.before(1).collect()] == [("Milan", "temperature", 6, 12.5)]
+
+
+def test_messages_without_a_place_in_the_log_get_no_reply(spark):
+    # Made-up messages that wait for the weather log.
+    out = _out()
+    sd.Bot(spark, out, 10).process(spark.createDataFrame([("chat", None, 7, "/start", None, None), ("chat", 1, 7, "/start", None, None)], sd.MESSAGE_SCHEMA), 0)
+    assert [r["seq"] for r in sd.answers_so_far(spark, out).collect()] == [1]
+
+
 def _drop_last_commit(out):
     """Made-up crash: the batch's outputs were written but Spark never recorded its commit."""
     commits = os.path.join(out, "checkpoint", "commits")
