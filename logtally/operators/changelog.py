Key value history: cut the log once and find where periods end without a join

Symptom: key_value_history shuffled every record seven times, about five times the size of the log it reads.
Evidence: The comparison with the previous value and the count of changes each cut the log into ranges and then dealt it out by key. Spark's event log then showed three more shuffles of nearly all rows, one to group the periods and two to join each period to the next.
Fix: The log is cut once and both scans use that cut. The record that starts a period also ends the one before it, so grouping finds both ends and the join is gone. Totals of earlier ranges are broadcast when running sums are put together; they have at most two rows per range, and there are at most 10,000 ranges at any log size.
Effect: at 1 GB of input CPU 658 -> 389 s, shuffle 2.55 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3175 -> 1658 s, shuffle 13.18 -> 7.71 GB, spill 2.88 -> 3.37 GB, read 2.20 -> 2.20 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 2013 -> 2013 MB; with hot keys, at 1 GB of input CPU 668 -> 379 s, shuffle 2.51 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -147,19 +147,23 @@ def value_history(log: DataFrame, rows_per_bucket: int = ordered.ROWS_PER_BUCKET
     """Per key, the periods [from_seq, to_seq) in which its value stayed the same.
 
     Each valid record is compared with the one before it of its key; a running
-    count of changes numbers the periods. A period ends where the next begins,
-    and the current one has no ``to_seq``.
+    count of changes numbers the periods. The record that starts a period also
+    ends the one before it, so it counts towards both, and the current one has
+    no ``to_seq``.
     """
-    recs = valid_records(log).select("seq", "key", "value")
+    recs = ordered.cut(valid_records(log).select("seq", "key", "value"), "seq", ["key"], rows_per_bucket)
     prev = ordered.materialize(ordered.previous(recs, "seq", ["value"], by=["key"], rows_per_bucket=rows_per_bucket))
-    starts = F.when(F.col("prev_value").eqNullSafe(F.col("value")), 0).otherwise(1)
-    numbered = ordered.running_sums(prev, "seq", {"period": starts}, by=["key"], rows_per_bucket=rows_per_bucket)
-    periods = numbered.groupBy("key", "period").agg(
-        F.first("value").alias("value"), F.min("seq").alias("from_seq"), F.count(F.lit(1)).alias("records")
+    marked = prev.withColumn("starts", F.when(F.col("prev_value").eqNullSafe(F.col("value")), 0).otherwise(1)).drop("prev_value")
+    numbered = ordered.running_sums(marked, "seq", {"latest": F.col("starts")}, by=["key"], rows_per_bucket=rows_per_bucket)
+    touched = numbered.withColumn("period", F.explode(F.sequence(F.col("latest") - F.col("starts"), "latest"))).where("period > 0")
+    inside = F.col("period") == F.col("latest")
+    periods = touched.groupBy("key", "period").agg(
+        F.max(F.when(inside, F.col("value"))).alias("value"),
+        F.min(F.when(inside, F.col("seq"))).alias("from_seq"),
+        F.min(F.when(~inside, F.col("seq"))).alias("to_seq"),
+        F.count_if(inside).alias("records"),
     )
-    periods = ordered.materialize(periods)
-    following = periods.select("key", (F.col("period") - 1).alias("period"), F.col("from_seq").alias("to_seq"))
-    return periods.join(following, ["key", "period"], "left").select("key", "value", "from_seq", "to_seq", "records")
+    return periods.select("key", "value", "from_seq", "to_seq", "records")
 
 
 def watermark_delays(

@@ -57,8 +57,11 @@ def _bucketed(df: DataFrame, order: str, by: Sequence[str], rows_per_bucket: int
     and ``order``, and the partition number becomes the bucket. The result is
     checkpointed, because cuts are placed by sampling and every later step must
     see the same ones. ``_split`` marks rows of keys that reach over a cut: those
-    that are the last key of one bucket and the first of the next.
+    that are the last key of one bucket and the first of the next. A log that
+    :func:`cut` has prepared stays as it is.
     """
+    if SPLIT in df.columns:
+        return df, not df.where(SPLIT).isEmpty()
     by = list(by)
     n = df.count()
     if n <= rows_per_bucket:
@@ -87,6 +90,19 @@ def assign_buckets(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_b
     return _bucketed(df, order, by, rows_per_bucket)[0].drop(SPLIT)
 
 
+def cut(df: DataFrame, order: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``df`` cut into buckets for several scans by the same key and ``order``, which then don't each shuffle it to cut it anew.
+
+    :func:`rolling` and :func:`previous` hand the cut on to the next scan.
+    """
+    return _bucketed(df, order, by, rows_per_bucket)[0]
+
+
+def _columns(df: DataFrame) -> list[str]:
+    """The columns of ``df`` without those of its cut."""
+    return [c for c in df.columns if c not in (BUCKET, SPLIT)]
+
+
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, matching null keys to each other (a null key is a key like any other here).
 
@@ -173,22 +189,24 @@ def rolling(
     with the halo of rows preceding the bucket.
     """
     by = list(by)
-    cols = list(df.columns)
+    cols = _columns(df)
     part = [*by, BUCKET]
+    passing = [] if SPLIT in df.columns else [BUCKET, SPLIT]
     a, split = _bucketed(df, order, by, rows_per_bucket)
     b = _partitioned(a, order, by, dedup)
     w = Window.partitionBy(*part).orderBy(order)
     main = b.select(*cols, BUCKET, SPLIT, F.row_number().over(w).alias("_pos"), *[e.alias(k) for k, e in aggs(w).items()])
     if n <= 1 or not split:
         # Every key sits in one bucket, so every frame is complete after the one window.
-        return main.drop("_pos", BUCKET, SPLIT)
-    done = main.where(~F.col(SPLIT) | (F.col("_pos") >= n)).drop("_pos", BUCKET, SPLIT)
+        return main.drop("_pos", *passing)
+    done = main.where(~F.col(SPLIT) | (F.col("_pos") >= n)).drop("_pos", *passing)
     a = a.where(SPLIT)
     heads = _edge_rows(a, order, by, n - 1, cols, True, dedup).select(*cols, BUCKET, F.lit(False).alias("_halo"))
     cand = _edge_rows(a, order, by, n - 1, cols, False, dedup)
     halo = _halo(cand, order, by, n - 1, cols).withColumn("_halo", F.lit(True))
     small = heads.unionByName(halo)
-    fixed = small.select(*cols, "_halo", *[e.alias(k) for k, e in aggs(w).items()]).where(~F.col("_halo")).drop("_halo")
+    fixed = small.select(*cols, BUCKET, F.lit(True).alias(SPLIT), "_halo", *[e.alias(k) for k, e in aggs(w).items()])
+    fixed = fixed.where(~F.col("_halo")).drop("_halo", *passing)
     return done.unionByName(fixed)
 
 
@@ -234,7 +252,7 @@ def carry(
     carry several fields together.
     """
     by = list(by)
-    cols = list(df.columns)
+    cols = _columns(df)
     part = [*by, BUCKET]
     a, split = _bucketed(df, order, by, rows_per_bucket)
     a = a.withColumn("_v", value)
@@ -270,7 +288,7 @@ def running_sums(
     of the key; ``inclusive=False`` leaves the row itself out.
     """
     by = list(by)
-    cols = list(df.columns)
+    cols = _columns(df)
     part = [*by, BUCKET]
     a, split = _bucketed(df, order, by, rows_per_bucket)
     a = a.select(*cols, BUCKET, SPLIT, *[c.alias(f"_d_{k}") for k, c in sums.items()])
@@ -287,7 +305,8 @@ def running_sums(
     groups = src.groupBy(*part).agg(*[F.sum(f"_d_{k}").alias(f"_g_{k}") for k in sums])
     gw = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = groups.select(*part, *[F.coalesce(F.sum(f"_g_{k}").over(gw), F.lit(0)).alias(f"_o_{k}") for k in sums])
-    out = _join_keys(local, offsets, part, "left")
+    # At most two rows for each bucket, so this never costs a shuffle of all rows.
+    out = _join_keys(local, F.broadcast(offsets), part, "left")
     return out.select(*cols, *[(F.col(f"_l_{k}") + F.coalesce(f"_o_{k}", F.lit(0))).alias(k) for k in sums])
 
 
@@ -295,11 +314,12 @@ def running_max(
     df: DataFrame, order: str, value: str, name: str, inclusive: bool = True, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Add ``name``: the largest non-null ``value`` up to each row of the whole log (null before any)."""
+    cols = _columns(df)
     a, split = _bucketed(df, order, (), rows_per_bucket)
     w = Window.partitionBy(BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = a.select(*df.columns, BUCKET, F.max(value).over(w).alias("_local"))
+    local = a.select(*cols, BUCKET, F.max(value).over(w).alias("_local"))
     if not split:
-        return local.select(*df.columns, F.col("_local").alias(name))
+        return local.select(*cols, F.col("_local").alias(name))
     earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = a.groupBy(BUCKET).agg(F.max(value).alias("_top")).select(BUCKET, F.max("_top").over(earlier).alias("_before"))
-    return local.join(carried, BUCKET).select(*df.columns, F.greatest("_local", "_before").alias(name))
+    return local.join(carried, BUCKET).select(*cols, F.greatest("_local", "_before").alias(name))

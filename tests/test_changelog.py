@@ -42,6 +42,20 @@ def test_running_mean_split_into_buckets(spark, data_root, rpb):
     assert_same(cl.watermark_delays(log, rows_per_bucket=rpb), d, job.WATERMARK_DELAYS_SQL)
 
 
+@pytest.mark.parametrize("rpb", [3, 1000])
+def test_value_history_cuts_the_log_once_and_joins_no_periods(spark, monkeypatch, rpb):
+    # Made-up log: a repeated record, a null key, a null value and a value that comes back.
+    rows = [(1, "a", 5), (2, "a", 5), (2, "a", 5), (3, None, 5), (4, "a", None), (5, "a", 7), (6, "b", 0), (7, "a", 5), (8, "a", 5), (9, "a", 5)]
+    log = spark.createDataFrame(rows, "seq long, key string, value int")
+    cuts, by_range = [], type(log).repartitionByRange
+    monkeypatch.setattr(type(log), "repartitionByRange", lambda df, *cols: cuts.append(cols) or by_range(df, *cols))
+    history = cl.value_history(log, rows_per_bucket=rpb)
+    assert {tuple(r) for r in history.collect()} == {("a", 5, 1, 5, 2), ("a", 7, 5, 7, 1), ("a", 5, 7, None, 3), ("b", 0, 6, None, 1)}
+    assert len(cuts) == (rpb < len(rows))
+    assert "SortMergeJoin" not in cl.value_history(log)._jdf.queryExecution().executedPlan().toString()
+    assert cl.value_history(log.limit(0), rows_per_bucket=rpb).isEmpty()
+
+
 def test_watermark_delays_of_millions_of_records(spark):
     """A thousand times the number of records does not fit 32 bits. Every 20th record is 10 seconds late."""
     log = spark.range(2_200_000).selectExpr("id as seq", "timestamp_seconds(id - if(id % 20 = 19, 11, 0)) as ts")

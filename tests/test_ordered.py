@@ -103,6 +103,21 @@ def test_previous_matches_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("rpb", [3, 20, 1000])
+def test_scans_of_a_log_cut_once_match_scans_that_cut_it(spark, rpb):
+    sdf, _ = _log(spark, 7)
+
+    def scan(log):
+        before = ordered.previous(log, "seq", ["v"], by=["k"], rows_per_bucket=rpb)
+        return ordered.running_sums(before, "seq", {"t": F.coalesce("prev_v", F.lit(0))}, by=["k"], rows_per_bucket=rpb)
+
+    got = scan(ordered.cut(sdf, "seq", ["k"], rpb))
+    assert got.columns == ["seq", "k", "v", "prev_v", "t"]
+    assert sorted(map(str, got.collect())) == sorted(map(str, scan(sdf).collect()))
+    last = [ordered.carry(log.dropDuplicates(["seq"]), "seq", F.col("v"), "c", by=["k"], rows_per_bucket=rpb) for log in (ordered.cut(sdf, "seq", ["k"], rpb), sdf)]
+    assert sorted(map(str, last[0].collect())) == sorted(map(str, last[1].collect()))
+
+
 @pytest.mark.parametrize("by", [(), ("k",)])
 def test_buckets_are_even_however_seq_is_spread(spark, by):
     # A dense burst, a sparse stretch and one seq far away from all others; key "hot" holds most rows.
