@@ -32,20 +32,32 @@ def slot_counts(rows: DataFrame, keys: list[str], slide_s: int = 5) -> DataFrame
 
 
 def windows_from_slots(per_slot: DataFrame, key: str = "region", size_s: int = 30, slide_s: int = 5) -> DataFrame:
-    """Expand (key, slot, n) counts into the ``size_s / slide_s`` windows covering each slot and sum."""
+    """Rows per key in the windows of ``size_s / slide_s`` slots, from (key, slot, n) counts above zero.
+
+    Going through a key's windows in order, the count only changes where a slot
+    comes in or drops out, so it is a running sum of these changes. It is taken
+    per block of successive slots, which bounds what is summed in one place, and
+    only slot counts are shuffled. A slot near the start of a block also has
+    windows that begin in the block before it, and goes to both.
+    """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     k = size_s // slide_s
-    expanded = per_slot.select(key, "n", F.explode(F.sequence(F.col("slot") - (k - 1), F.col("slot"))).alias("start_slot"))
-    return (
-        expanded.groupBy(key, "start_slot")
-        .agg(F.sum("n").alias("bookings"))
-        .select(
-            key,
-            F.timestamp_micros(F.col("start_slot") * F.lit(slide_s * MICROS)).alias("window_start"),
-            F.timestamp_micros((F.col("start_slot") * F.lit(slide_s) + F.lit(size_s)) * F.lit(MICROS)).alias("window_end"),
-            "bookings",
-        )
+    length = F.lit(100 * k).cast("long")  # about one slot in a hundred goes to two blocks
+    first, last = F.col("slot") - (k - 1), F.col("slot")
+    blocks = F.sequence(first - F.pmod(first, length), last - F.pmod(last, length), length)
+    placed = per_slot.select(key, "slot", "n", F.explode(blocks).alias("block")).repartition(key, "block")
+    comes_in, drops_out = F.greatest(first, F.col("block")), F.least(last + 1, F.col("block") + length)
+    changes = placed.select(key, "block", F.stack(F.lit(2), comes_in, F.col("n"), drops_out, -F.col("n")).alias("start_slot", "change"))
+    in_order = Window.partitionBy(key, "block").orderBy("start_slot")
+    bookings = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = changes.select(key, "start_slot", F.lead("start_slot").over(in_order).alias("next_change"), bookings.alias("bookings"))
+    alike = counted.where("next_change > start_slot and bookings > 0")
+    return alike.select(key, "bookings", F.explode(F.sequence(F.col("start_slot"), F.col("next_change") - 1)).alias("start_slot")).select(
+        key,
+        F.timestamp_micros(F.col("start_slot") * F.lit(slide_s * MICROS)).alias("window_start"),
+        F.timestamp_micros((F.col("start_slot") * F.lit(slide_s) + F.lit(size_s)) * F.lit(MICROS)).alias("window_end"),
+        "bookings",
     )
 
 

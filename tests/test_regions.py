@@ -1,8 +1,10 @@
 import os
+from collections import Counter
 
 import pytest
 from compare import assert_same, duck_rows
 
+from logtally.operators.bookings import windows_from_slots
 from logtally.plans import regions as job
 from logtally.streaming.bookings import run_region_job
 
@@ -64,3 +66,20 @@ def test_forecast_beats_repeating_the_day_before(spark, data_root):
     before = {(region, hour): n for region, hour, n in duck_rows(d, job.MATCHED_CTE + repeated)}
     error = sum((r["forecast"] - r["bookings"]) ** 2 for r in rows)
     assert rows and error <= sum((before.get((r["region"], r["hour_start"]), 0) - r["bookings"]) ** 2 for r in rows)
+
+
+@pytest.mark.parametrize("size_s", [5, 30])
+def test_windows_match_brute_force_and_shuffle_only_slots(spark, size_s):
+    # Made-up counts: neighbours, lone slots, slots before 1970, a repeated one, one without a time and one without a region.
+    slots = [-601, -600, -596, -1, 0, 1, 4, 5, 99, 100, 595, 599, 600, 604, 605, 605, 10**8]
+    rows = [(region, slot, n) for region in ("north", "south") for n, slot in enumerate(slots, 1)] + [("north", None, 1), (None, 3, 2)]
+    windows = windows_from_slots(spark.createDataFrame(rows, "region string, slot long, n long"), "region", size_s, 5)
+    want = Counter()
+    for region, slot, n in rows:
+        for start in range(slot - size_s // 5 + 1, slot + 1) if slot is not None else ():
+            want[region, start] += n
+    expected = {(region, 5 * start, 5 * start + size_s, n) for (region, start), n in want.items()}
+    got = [tuple(r) for r in windows.selectExpr("region", "unix_seconds(window_start)", "unix_seconds(window_end)", "bookings").collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    # The plan is printed from the result down, so windows made after the shuffle stand before it.
+    assert "Generate explode" in windows._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
